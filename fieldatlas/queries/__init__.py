@@ -6,3 +6,25 @@ space and returns what it reads back; to keep the output, call the job behind it
 Where SQL can state a query's result, `<QUERY>_SQL` beside it does so in DuckDB's dialect, over the
 same tables. It is the plain definition that the tests hold the query to, and Spark never runs it.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query of this package by its name: the public functions that take a `data_dir`."""
+    found = {}
+    for entry in pkgutil.iter_modules(__path__):
+        module = importlib.import_module(f"{__name__}.{entry.name}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            if not name.startswith("_") and "data_dir" in inspect.signature(function).parameters:
+                found[name] = function
+    return found

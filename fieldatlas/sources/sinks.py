@@ -15,10 +15,11 @@ from fieldatlas.storage import holds_only_spark_output, literal_glob
 
 logger = logging.getLogger(__name__)
 
-# RFC 4180 quoting. Spark's defaults would trim values and treat a backslash as an escape.
+# RFC 4180 quoting. Spark's defaults would trim values, and take backslash and NUL for escapes.
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -131,5 +132,10 @@ def _read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
             return F.coalesce(cell, F.lit(""))
         return cell.cast(field.dataType)
 
-    cells = spark.read.options(**_CSV_DIALECT).csv(path, multiLine=True, mode="FAILFAST")
+    header = spark.read.text(path).first()
+    names = header.value.split(",") if header else schema.names
+    reader = spark.read.schema(T.StructType([T.StructField(n, T.StringType()) for n in names]))
+    cells = reader.options(**_CSV_DIALECT).csv(
+        path, multiLine=True, enforceSchema=False, mode="FAILFAST"
+    )
     return cells.select(*(typed(field).alias(field.name) for field in schema))
