@@ -102,9 +102,8 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--data", required=True, help="the folder that holds the tables")
         if has_inventory:
             options.add_argument("-o", "--output", required=True, help="its folder or table name")
-            options.add_argument(
-                "-f", "--format", type=Format.named, default="jsonl", help="jsonl, csv, parquet, table"
-            )
+            names = ", ".join(format.value for format in Format)
+            options.add_argument("-f", "--format", type=Format.named, default="jsonl", help=names)
         return options
 
     extract = command("extract", _extract, has_inventory=True)

@@ -44,7 +44,8 @@ def with_json_object(rows: DataFrame, text: str) -> DataFrame:
     json = F.col("json")
     opening, closing = (F.try_variant_get(json, path, "bigint") for path in ("$[0]", "$[2]"))
     whole = F.when((opening == closing) & has_object(json), json)
-    return rows.withColumn("json", F.try_parse_json(sealed)).withColumn("json", computed_once(whole))
+    parsed = rows.withColumn("json", F.try_parse_json(sealed))
+    return parsed.withColumn("json", computed_once(whole))
 
 
 def member(json: Column, path: str = "", data_type: str = "variant") -> Column:

@@ -46,6 +46,7 @@ def is_turtle() -> Column:
     return F.col("field_name").startswith(_TURTLE_PREFIX) & (F.col("view_name") == "")
 
 
-def words(text: Column | str) -> Column:
-    """The lower-case runs of letters in `text`, in any script."""
-    return F.regexp_extract_all(F.lower(or_blank(text)), F.lit(r"[\p{L}\p{M}]+"), 0)
+def words(text: Column | str, numbers: bool = False) -> Column:
+    """The lower-case runs of letters in `text`, in any script, and optionally those of digits."""
+    pattern = r"[\p{L}\p{M}]+" + (r"|\p{N}+" if numbers else "")
+    return F.regexp_extract_all(F.lower(or_blank(text)), F.lit(pattern), 0)

@@ -37,9 +37,13 @@ def is_held_out() -> Column:
     return F.md5(F.col("field_name").cast("binary")) < "4"
 
 
-def _score_held_out(inventory: DataFrame, name: str, label: Column, *more_clues: Column) -> DataFrame:
+def _score_held_out(
+    inventory: DataFrame, name: str, label: Column, *more_clues: Column
+) -> DataFrame:
     definitions = materialize(_definitions(inventory, label, *more_clues), "definitions")
-    hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=_N_FEATURES, binary=True)
+    hashing = HashingTF(
+        inputCol="clues", outputCol="features", numFeatures=_N_FEATURES, binary=True
+    )
     examples = hashing.transform(definitions).withColumn("target", F.col("label").cast("double"))
     training, held_out = examples.where(~is_held_out()), examples.where(is_held_out())
 
@@ -48,7 +52,7 @@ def _score_held_out(inventory: DataFrame, name: str, label: Column, *more_clues:
         scored = held_out.withColumn("score", F.lit(base_rate))
     else:
         learner = LogisticRegression(
-            labelCol="target", regParam=1e-4, standardization=False, maxIter=25, tol=1e-4
+            labelCol="target", regParam=1e-3, standardization=False, maxIter=15
         )
         # Rounding hides the order in which partial gradients happened to be added up.
         score = F.round(vector_to_array("probability")[1], 6)
@@ -77,7 +81,9 @@ def _definitions(inventory: DataFrame, label: Column, *more_clues: Column) -> Da
         .groupBy("field_name")
         .agg(F.collect_set("clue").alias("clues"))
     )
-    labelled = inventory.groupBy("field_name").agg(label.alias("label"), F.count("*").alias("n_rows"))
+    labelled = inventory.groupBy("field_name").agg(
+        label.alias("label"), F.count("*").alias("n_rows")
+    )
     reach = _clues("reach", F.array(F.floor(F.log2("n_rows"))))
     return labelled.join(gathered.hint("merge"), "field_name").select(
         "field_name", "label", F.concat("clues", reach).alias("clues")

@@ -57,7 +57,7 @@ def recommend_fields(events: DataFrame, before: date | None = None, k: int = 10)
 
 
 def _habits(events: DataFrame) -> DataFrame:
-    """Per user, context and name: `n_uses`, and `n_queries`, which counts a query at its first name."""
+    """Uses per user, context and name. `n_queries` counts each query once, at its first name."""
     contexts = F.array(F.xxhash64(*PAIR), F.lit(_EVERYWHERE))
     return (
         distinct_queries(events, "user_id", *PAIR)

@@ -78,7 +78,7 @@ def _add_long_baskets(counts: DataFrame, items: DataFrame) -> DataFrame:
 
     often, seldom = items.where("often_long"), items.where(~F.col("often_long"))
     partners = as_side(often, "field_b").select("basket", "field_b")
-    paired = salted_join(as_side(often, "field_a"), partners, "basket", F.xxhash64("field_a"))
+    paired = salted_join(as_side(often, "field_a"), partners, "basket")
     occurrences = (
         paired.where(F.col("field_a") < F.col("field_b")),
         known_pairs("field_a", "field_b", items),
@@ -86,7 +86,7 @@ def _add_long_baskets(counts: DataFrame, items: DataFrame) -> DataFrame:
     )
     combined = counts
     for found in occurrences:
-        combined = combined.unionByName(found.select(*_PAIR_KEY, F.col("weight").alias("n_queries")))
+        combined = combined.union(found.select(*_PAIR_KEY, "weight"))
     return combined.groupBy(*_PAIR_KEY).agg(F.sum("n_queries").alias("n_queries"))
 
 

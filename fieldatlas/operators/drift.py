@@ -14,6 +14,7 @@ from fieldatlas.storage import cached
 
 ADDED, REMOVED, RETYPED = "added", "removed", "retyped"
 _COUNTS = ("n_added", "n_removed", "n_retyped")
+_CHANGE = ("change", "old_type", "new_type")
 
 # A baseline describes a single spec, which has a few hundred paths.
 _MAX_BASELINE_PATHS = 100_000
@@ -108,9 +109,7 @@ def change_history(specs: DataFrame) -> DataFrame:
     return (
         ranked.join(previous.hint("merge"), ["server_name", "rank"])
         .select("*", F.inline(_differences(F.col("previous_types"), F.col("types"))))
-        .select(
-            "spec_id", "api_path", "server_name", "previous_spec_id", "change", "old_type", "new_type"
-        )
+        .select("spec_id", "api_path", "server_name", "previous_spec_id", *_CHANGE)
     )
 
 
@@ -122,7 +121,8 @@ def _types() -> Column:
     """A spec's paths as a map to their types. Should dotted names collide, the first counts."""
     paths, types = F.col("paths.api_path"), F.col("paths.api_type")
     unique = F.array_distinct(paths)
-    first_types = F.transform(unique, lambda p: F.get(types, F.array_position(paths, p).cast("int") - 1))
+    places = F.transform(unique, lambda path: F.array_position(paths, path).cast("int"))
+    first_types = F.transform(places, lambda place: F.element_at(types, place))
     collides = F.array_size(unique) < F.array_size(paths)
     return F.map_from_arrays(unique, F.when(collides, first_types).otherwise(types))
 
@@ -131,7 +131,10 @@ def _differences(old_types: Column, new_types: Column) -> Column:
     def difference(path: Column, old: Column, new: Column) -> Column:
         change = F.when(old.isNull(), ADDED).when(new.isNull(), REMOVED).otherwise(RETYPED)
         described = F.struct(
-            path.alias("api_path"), change.alias("change"), old.alias("old_type"), new.alias("new_type")
+            path.alias("api_path"),
+            change.alias("change"),
+            old.alias("old_type"),
+            new.alias("new_type"),
         )
         return F.when(~old.eqNullSafe(new), described)
 

@@ -14,7 +14,7 @@ from fieldatlas.operators.joins import lookup
 from fieldatlas.storage import materialize
 
 # Words that say nothing about what a field means.
-_FILLER_WORDS = ("a", "an", "of", "the", "v", "value")
+_FILLER_WORDS = ("a", "an", "of", "the", "value")
 
 
 def match_equivalent_fields(inventory: DataFrame) -> DataFrame:
@@ -27,6 +27,7 @@ def match_equivalent_fields(inventory: DataFrame) -> DataFrame:
     `sql and name`, `sql`, `name`, `indirect`, or `canonical` for the proposal itself.
     """
     definitions = materialize(_definitions(inventory), "definitions")
+    definitions = definitions.dropna(subset=["subject", "name_key"])
     links = definitions.where(F.col("sql_key").isNotNull()).select("name_key", "sql_key").distinct()
     roots = components(links.toDF("source", "target")).toDF("name_key", "root")
     members = lookup(definitions, roots, ["name_key"], "left").withColumn(
@@ -62,7 +63,8 @@ def match_equivalent_fields(inventory: DataFrame) -> DataFrame:
 def _definitions(inventory: DataFrame) -> DataFrame:
     """One row per field where it is defined: imports and join aliases are the same definition."""
     view = F.coalesce(F.nullif("original_view", F.lit("")), "view_name")
-    variant = F.struct(F.isnotnull("sql").alias("has_sql"), "times_used", "category", "field_type", "sql")
+    has_sql = F.isnotnull("sql").alias("has_sql")
+    variant = F.struct(has_sql, "times_used", "category", "field_type", "sql")
     defined = (
         inventory.where(~is_turtle() & (view != ""))
         .groupBy(
@@ -73,7 +75,8 @@ def _definitions(inventory: DataFrame) -> DataFrame:
     )
     subject = F.try_element_at(words(F.regexp_replace("field_name", r"\.[^.]*\z", "")), F.lit(-1))
     spaced = F.regexp_replace(short_name(), r"(?<=\p{Ll})(?=\p{Lu})", " ")
-    name_words = F.sort_array(F.array_except(words(spaced), F.lit(list(_FILLER_WORDS))))
+    fillers = F.lit(list(_FILLER_WORDS))
+    name_words = F.sort_array(F.array_except(words(spaced, numbers=True), fillers))
     sql = F.trim(F.regexp_replace("variant.sql", r"\s+", " "))
 
     def key(kind: str, text: Column) -> Column:
@@ -83,7 +86,7 @@ def _definitions(inventory: DataFrame) -> DataFrame:
     keyed = defined.withColumn("subject", subject).withColumns(
         {"name_key": key("name", F.array_join(name_words, " ")), "sql_key": key("sql", sql)}
     )
-    return keyed.dropna(subset=["subject", "name_key"]).drop("variant")
+    return keyed.drop("variant")
 
 
 def _evidence() -> Column:

@@ -42,7 +42,7 @@ def parse_lines(lines: DataFrame, extracted_at: str | None = None) -> DataFrame:
     defaults = {a.column: a.default_value() for a in ATTRIBUTES}
     defaults["extracted_at"] = F.lit(extracted_at or run_time())
     typed = [
-        F.coalesce(_value(a).try_cast(a.data_type.simpleString()), defaults[a.column]).alias(a.column)
+        F.coalesce(_value(a).try_cast(a.data_type), defaults[a.column]).alias(a.column)
         for a in ATTRIBUTES
     ]
     return checked.select(*lines.columns, "reason", *typed)

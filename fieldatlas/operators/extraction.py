@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fieldatlas.functions.aggregates import total
 from fieldatlas.functions.json_values import only_text
-from fieldatlas.layout import FIELD_COLUMNS, GRAIN, PAIR, RECORD_COLUMNS
+from fieldatlas.layout import GRAIN, PAIR, RECORD_COLUMNS
 from fieldatlas.operators.documents import STRICT, Reading
 from fieldatlas.operators.records import (
     field_records,
@@ -26,6 +26,8 @@ from fieldatlas.operators.validation import check_documents, is_valid
 # The reading that `resolve_project` needs.
 WITH_FIELD_PROJECT = Reading(extra_keys=("project_name",))
 
+COPIES_PER_TASK = 100
+
 
 def listed_documents(
     listing: DataFrame,
@@ -38,20 +40,27 @@ def listed_documents(
     return check_documents(listed_responses(listing, responses, model, explore), reading)
 
 
-def listed_records(
-    documents: DataFrame, columns: Collection[str] = FIELD_COLUMNS, placeholders: bool = False
-) -> DataFrame:
-    """The documents' records, once for each time their pair is listed, numbered by `copy`."""
-    copies = F.when(is_record(), F.col("n_listed")).otherwise(1)
-    records = field_records(documents, columns, placeholders)
-    return records.withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+def repeat_as_listed(records: DataFrame, spread: bool = False) -> DataFrame:
+    """Each record once for every time that its pair is listed.
+
+    Ask to `spread` them if some pair is listed more than `COPIES_PER_TASK` times. That costs a
+    shuffle, but no task then has to write all the copies.
+    """
+    copies = F.col("n_listed")
+    if spread:
+        offsets = F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_TASK))
+        shares = records.withColumn("_done", F.explode(offsets))
+        records = shares.repartition("fetch_id", "position", "_done")
+        copies = F.least(copies - F.col("_done"), F.lit(COPIES_PER_TASK))
+    return records.withColumn("_done", F.explode(F.sequence(F.lit(1), copies))).drop("_done")
 
 
 def extract_fields(
     documents: DataFrame, extracted_at: str | None = None, keep: Collection[str] = ()
 ) -> DataFrame:
     """Whole records without seen-in columns, followed by the documents' columns named in `keep`."""
-    return stamp_metadata(listed_records(documents), extracted_at).select(*RECORD_COLUMNS, *keep)
+    records = stamp_metadata(field_records(documents), extracted_at)
+    return repeat_as_listed(records).select(*RECORD_COLUMNS, *keep)
 
 
 def extraction_status(documents: DataFrame) -> DataFrame:
@@ -62,7 +71,7 @@ def extraction_status(documents: DataFrame) -> DataFrame:
 def resolve_project(documents: DataFrame) -> DataFrame:
     """Attribute each record to the project that its field names, else to its explore's."""
     own = F.nullif(only_text(F.col("field.project_name")), F.lit(""))
-    resolved = listed_records(documents, ["field_name"]).select(
+    resolved = repeat_as_listed(field_records(documents, ["field_name"])).select(
         F.coalesce(own, "project_name").alias("project_name"),
         *PAIR,
         "field_name",

@@ -46,7 +46,8 @@ def distances(start: str, edges: DataFrame, stride_budget: int = 20_000_000) ->
     search turns out to be deep, it doubles its stride whenever the longer jumps number at most
     `stride_budget`, and otherwise goes on with the stride that it has.
     """
-    jumps = edges.where(F.col("target") != start).select("source", "target", F.lit(1).alias("depth"))
+    onward = edges.where(F.col("target") != start)
+    jumps = onward.select("source", "target", F.lit(1).alias("depth"))
     neighbours = jumps.where(F.col("source") == start).select("target", "depth").distinct()
     reached = GrowingTable("reached")
     frontier = reached.add(neighbours)
@@ -87,7 +88,7 @@ def components(edges: DataFrame, edges_per_merge: int = _EDGES_PER_MERGE) -> Dat
 def _extend(paths: DataFrame, longest: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Shortest paths up to twice the depth of `longest`: each begins with one of those."""
     heads = longest.select(*within, "source", F.col("target").alias("via"), "depth")
-    tails = paths.select(*within, F.col("source").alias("via"), "target", F.col("depth").alias("rest"))
+    tails = paths.withColumnsRenamed({"source": "via", "depth": "rest"})
     joined = heads.join(tails, [*within, "via"]).select(
         *within, "source", "target", (F.col("depth") + F.col("rest")).alias("depth")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # Only the heaviest keys are salted, which bounds their broadcast. Any key beyond them holds less
 # than one part in `_MAX_HOT_KEYS` of the rows and is joined unsalted.
 _MAX_HOT_KEYS = 10_000
-_MAX_SALTS = 4096
+_MIN_SHARES = 128
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -27,29 +27,36 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: Column, rows_per_salt: int = 1000
+    rows: DataFrame, table: DataFrame, key: str, rows_per_salt: int = 500
 ) -> DataFrame:
     """An inner join for keys whose output is far larger than their input.
 
     Adaptive execution judges a partition by its input and so misses these. Here the `rows` of a
-    frequent key are dealt out by the number `spread_by`, and its `table` rows go to every share.
-    Neither side is ever broadcast.
+    frequent key are dealt out into shares, and its `table` rows go to every share. Dealing them in
+    turn, unlike a hash, also splits identical rows, and unlike a random number it gives the same
+    shares on a retry. `rows` is counted straight away, and neither side is ever broadcast.
     """
-    shares = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(_MAX_SALTS))
     hot_keys = F.broadcast(
         rows.groupBy(key)
         .count()
         .where(F.col("count") > rows_per_salt)
         .orderBy(F.desc("count"), key)
         .limit(_MAX_HOT_KEYS)
-        .select(key, shares.alias("_salt"))
+        .withColumnRenamed("count", "_n_rows")
     )
-    n_salts = F.coalesce("_salt", F.lit(1))
-    dealt = lookup(rows, hot_keys, [key], "left").withColumn("_salt", F.pmod(spread_by, n_salts))
+    if hot_keys.isEmpty():
+        return lookup(rows, table.hint("merge"), [key])
+
+    n_shares = max(_MIN_SHARES, 4 * rows.sparkSession.sparkContext.defaultParallelism)
+    n_salts = F.least(F.ceil(F.coalesce("_n_rows", F.lit(1)) / rows_per_salt), F.lit(n_shares))
+    hot = lookup(rows, hot_keys, [key]).repartition(n_shares)
+    dealt = hot.withColumn("_salt", F.spark_partition_id() % n_salts).drop("_n_rows")
+    ordinary = lookup(rows, hot_keys, [key], "left_anti").withColumn("_salt", F.lit(0))
     copied = lookup(table, hot_keys, [key], "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))
     )
-    return lookup(dealt, copied.hint("merge"), [key, "_salt"]).drop("_salt")
+    joined = lookup(ordinary.union(dealt), copied.hint("merge"), [key, "_salt"])
+    return joined.drop("_salt", "_n_rows")
 
 
 def stack_sides(**sides: DataFrame) -> DataFrame:

@@ -78,7 +78,7 @@ def removable_fields(inventory: DataFrame) -> DataFrame:
     """For each dead definition, how far it is from a used one that needs it, if any does."""
     usage = inventory.groupBy("field_name").agg(F.sum("times_used").alias("usage"))
     dead = materialize(usage.where(F.col("usage") == 0).select("field_name"), "dead-fields")
-    references = sql_references(inventory).select("field_name", F.col("target_field").alias("target"))
+    references = sql_references(inventory).withColumnRenamed("target_field", "target")
     to_dead = references.join(dead.toDF("target"), "target", "left_semi")
 
     # All used names become one start node, "". It is never a target, as those contain a dot,

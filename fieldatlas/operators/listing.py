@@ -30,7 +30,9 @@ def enumerate_pairs(listing: DataFrame) -> DataFrame:
     return entries.select(*(or_blank(name).alias(name) for name in names))
 
 
-def filter_pairs(rows: DataFrame, model: str | None = None, explore: str | None = None) -> DataFrame:
+def filter_pairs(
+    rows: DataFrame, model: str | None = None, explore: str | None = None
+) -> DataFrame:
     """Keep rows with exactly these names. A filter that is None or "" keeps everything."""
     for column, name in zip(PAIR, (model, explore), strict=True):
         if name:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldatlas.layout import PAIR, RECORD_SCHEMA
-from fieldatlas.operators.extraction import listed_records
 from fieldatlas.operators.records import (
     as_requested,
+    field_records,
     is_first_of_response,
     stamp_metadata,
 )
@@ -25,7 +25,6 @@ OUTCOME_SCHEMA = T.StructType(
         T.StructField("fetch_id", T.LongType()),
         T.StructField("fetched_at", T.TimestampNTZType()),
         T.StructField("n_listed", T.LongType()),
-        T.StructField("copy", T.LongType()),
         T.StructField("position", T.IntegerType()),
         T.StructField("reason", T.StringType()),
         T.StructField("status", T.StringType()),
@@ -37,10 +36,10 @@ REQUESTED_PAIR = ("model_name", "requested_explore")
 
 
 def outcome_rows(documents: DataFrame, extracted_at: str | None = None) -> DataFrame:
-    """The outcome rows of checked documents. Records repeat `n_listed` times, if that is given."""
+    """The outcome rows of checked documents. `n_listed` is 1 unless the documents have it."""
     if "n_listed" not in documents.columns:
         documents = documents.withColumn("n_listed", F.lit(1).cast("long"))
-    rows = stamp_metadata(listed_records(documents, placeholders=True), extracted_at)
+    rows = stamp_metadata(field_records(documents, placeholders=True), extracted_at)
     return rows.select(*OUTCOME_SCHEMA.names)
 
 
@@ -54,5 +53,5 @@ def failures_in(outcomes: DataFrame) -> DataFrame:
 
 def responses_in(outcomes: DataFrame) -> DataFrame:
     """One row per response, under its requested names."""
-    heads = as_requested(outcomes.where(is_first_of_response() & (F.col("copy") == 1)))
-    return heads.select(*PAIR, "fetch_id", "fetched_at", "n_listed", "status", "reason")
+    heads = as_requested(outcomes.where(is_first_of_response()))
+    return heads.select(*PAIR, "fetch_id", "status", "reason")

@@ -36,7 +36,7 @@ def pick_attributes(responses: DataFrame, keys: Mapping[str, str]) -> DataFrame:
 
 
 def array_sizes(responses: DataFrame) -> DataFrame:
-    """The lengths of each response's four field arrays and of its joins; null if it is no object."""
+    """The lengths of each response's four field arrays and its joins; null if it is no object."""
     json = F.col("json")
     paths = {f"n_{name}": f"fields.{name}" for name in FIELD_ARRAYS} | {"n_joins": "joins"}
     return jv.with_json_object(responses, "payload").select(

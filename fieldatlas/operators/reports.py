@@ -64,7 +64,9 @@ def dimension_groups(inventory: DataFrame) -> DataFrame:
     """
     group = (*PAIR, "dimension_group")
     counted = F.sort_array(F.collect_list(F.struct("field_name", "count")))
-    repeated = F.transform(counted, lambda m: F.array_repeat(m["field_name"], m["count"].cast("int")))
+    repeated = F.transform(
+        counted, lambda member: F.array_repeat(member["field_name"], member["count"].cast("int"))
+    )
     return (
         inventory.where(F.col("dimension_group").isNotNull())
         .groupBy(*group, "field_name")

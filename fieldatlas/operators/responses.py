@@ -34,7 +34,7 @@ def attach_responses(pairs: DataFrame, responses: DataFrame) -> DataFrame:
 def listed_responses(
     listing: DataFrame, responses: DataFrame, model: str | None = None, explore: str | None = None
 ) -> DataFrame:
-    """One row per distinct listed pair that passes the filters, with `n_listed` and its response."""
+    """Each distinct listed pair that passes the filters, with `n_listed` and its response."""
     return attach_responses(
         filter_pairs(listed_pairs(listing), model, explore), filter_pairs(responses, model, explore)
     )

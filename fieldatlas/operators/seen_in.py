@@ -73,7 +73,7 @@ def enrich_seen_in(records: DataFrame, key: str = "field_name", lists: bool = Tr
     """
     plain = records.drop(*SEEN_IN_COLUMNS)
     if lists:
-        enriched = salted_join(plain, seen_in_summary(plain, key), key, F.xxhash64(*PAIR))
+        enriched = salted_join(plain, seen_in_summary(plain, key), key)
     else:
         enriched = with_seen_in_counts(plain, key)
     upgraded = pad_seen_in(enriched).withColumn("schema_version", F.lit(SCHEMA_VERSION))

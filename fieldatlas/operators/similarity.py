@@ -30,7 +30,8 @@ def near_duplicate_explores(inventory: DataFrame, threshold: float = 0.8) -> Dat
     members = lookup(names, sets.select("set_id", "size", "example.*"), PAIR).drop(*PAIR)
     shared = _rank_shared_names(materialize(members, "set-members"))
 
-    similar = _overlaps(_candidates(shared, threshold), shared).where(F.col("similarity") >= threshold)
+    overlaps = _overlaps(_candidates(shared, threshold), shared)
+    similar = overlaps.where(F.col("similarity") >= threshold)
     identical = (
         explores.groupBy("set_id", "size")
         .count()
@@ -66,7 +67,6 @@ def _candidates(shared: DataFrame, threshold: float) -> DataFrame:
         larger.toDF("field_name", "set_b", "size_b", "rank_b"),
         smaller.toDF("field_name", "set_a", "size_a", "rank_a"),
         "field_name",
-        spread_by=F.xxhash64("set_b"),
     )
     size_a, size_b = F.col("size_a"), F.col("size_b")
     ordered = (size_a < size_b) | ((size_a == size_b) & (F.col("set_a") < F.col("set_b")))
@@ -102,7 +102,7 @@ def _expand_to_explores(similar: DataFrame, explores: DataFrame) -> DataFrame:
         return explores.select(F.col("set_id").alias(f"set_{side}"), F.struct(*PAIR).alias(side))
 
     half = similar.join(owners("a"), "set_a")
-    pairs = salted_join(half, owners("b"), "set_b", spread_by=F.xxhash64("a"))
+    pairs = salted_join(half, owners("b"), "set_b")
     first, second = F.least("a", "b"), F.greatest("a", "b")
     return pairs.where((F.col("set_a") != F.col("set_b")) | (F.col("a") < F.col("b"))).select(
         first["model_name"].alias("model_a"),

@@ -44,7 +44,9 @@ def field_usage(inventory: DataFrame, events: DataFrame) -> DataFrame:
         field_uses(in_known_explore(events), *PAIR, "user_id", "ran_at")
         .groupBy(*_FIELD_KEY)
         .agg(
-            F.count("*").alias("n_queries"), F.count_distinct("user_id").alias("n_users"), _last_use()
+            F.count("*").alias("n_queries"),
+            F.count_distinct("user_id").alias("n_users"),
+            _last_use(),
         )
     )
     return stored.join(logged, _FIELD_KEY, "full").select(

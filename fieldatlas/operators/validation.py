@@ -155,15 +155,13 @@ def _violation(path: Column, value: Column, field_name: Column | None = None) ->
 
 def _key_violations(values: Column, origin: Origin, *path: Column) -> Column:
     name = jv.only_text(values["name"]) if origin is Origin.FIELD else None
-    return F.array(
-        *(
-            F.when(
-                _is_rejected(values, attribute),
-                _violation(F.concat_ws(".", *path, F.lit(attribute.key)), values[attribute.key], name),
-            )
-            for attribute in attributes_from(origin)
-        )
-    )
+
+    def of_key(attribute: Attribute) -> Column:
+        key_path = F.concat_ws(".", *path, F.lit(attribute.key))
+        finding = _violation(key_path, values[attribute.key], name)
+        return F.when(_is_rejected(values, attribute), finding)
+
+    return F.array(*map(of_key, attributes_from(origin)))
 
 
 def _array_violations(array: Column, index: Column) -> Column:

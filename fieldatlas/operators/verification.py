@@ -34,7 +34,9 @@ CRITICAL_COLUMNS = (
 _FIELD_KEY = (*PAIR, "field_name")
 
 
-def verify_presence(expected: DataFrame, actual: DataFrame, key: Sequence[str] = GRAIN) -> DataFrame:
+def verify_presence(
+    expected: DataFrame, actual: DataFrame, key: Sequence[str] = GRAIN
+) -> DataFrame:
     """Keys that are `missing` from the actual rows, or `extra` among them."""
     issue = F.when(F.col("n_actual") == 0, "missing").when(F.col("n_expected") == 0, "extra")
     found = _occurrences(expected, actual, key).select(*key, issue.alias("issue"))
@@ -78,7 +80,8 @@ def field_findings(expected: DataFrame, actual: DataFrame) -> DataFrame:
     by_name = _occurrences(expected, actual, ["field_name"]).select(
         "field_name", F.explode(F.array_compact(issues)).alias("issue")
     )
-    by_value = verify_values(expected, actual, key=["field_name"]).withColumn("issue", F.lit("value"))
+    cells = verify_values(expected, actual, key=["field_name"])
+    by_value = cells.withColumn("issue", F.lit("value"))
     return by_name.unionByName(by_value, allowMissingColumns=True)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fieldatlas.functions.aggregates import or_zero, total
 from fieldatlas.layout import RECORD_COLUMNS
 from fieldatlas.operators.documents import STRICT, Reading
-from fieldatlas.operators.extraction import listed_documents
+from fieldatlas.operators.extraction import COPIES_PER_TASK, listed_documents, repeat_as_listed
 from fieldatlas.operators.outcomes import failures_in, outcome_rows, records_in, responses_in
 from fieldatlas.operators.records import is_first_of_response, is_record
 from fieldatlas.operators.seen_in import enrich_seen_in
@@ -25,15 +25,20 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Extraction:
-    """What a run did. Pairs count as often as they are listed."""
+    """What a run did.
+
+    The numbers count a pair as often as it is listed. `pairs` has each one once with its status,
+    `failures` the failed ones among them, and `records` the rows before seen-in was added.
+    """
 
     n_pairs: int
     n_failed: int
     n_rows: int
     n_definitions: int
     written: bool
+    pairs: DataFrame = field(repr=False)
     failures: DataFrame = field(repr=False)
-    outcomes: DataFrame = field(repr=False)
+    records: DataFrame = field(repr=False)
 
 
 def run_extraction(
@@ -61,9 +66,13 @@ def run_extraction(
     outcomes = materialize(outcome_rows(documents, extracted_at), "outcomes")
     failures = _record_failures(failures_in(outcomes), output, format, failures_path)
     figures = _figures(outcomes)
-    inventory = enrich_seen_in(records_in(outcomes).select(*RECORD_COLUMNS), lists=lists)
+    spread = figures.pop("most_listed") > COPIES_PER_TASK
+    records = repeat_as_listed(records_in(outcomes), spread).select(*RECORD_COLUMNS)
+    inventory = enrich_seen_in(records, lists=lists)
     written = write_inventory(inventory, output, format, figures["n_rows"] == 0, **sink_options)
-    extraction = Extraction(**figures, written=written, failures=failures, outcomes=outcomes)
+    extraction = Extraction(
+        **figures, written=written, pairs=responses_in(outcomes), failures=failures, records=records
+    )
     logger.info("%s: %s", output, extraction)
     return extraction
 
@@ -76,14 +85,12 @@ def run_acceptance(
     A model is accepted if none of its explores failed, its rows came back exactly as the responses
     gave them, and no grain key occurs twice.
     """
-    outcomes = run_extraction(listing, responses, output, extracted_at=extracted_at).outcomes
+    run = run_extraction(listing, responses, output, extracted_at=extracted_at)
     reloaded = read_inventory(listing.sparkSession, output)
     compared = [column for column in RECORD_COLUMNS if column != "extracted_at"]
-    checks = reconcile_by_model(records_in(outcomes), reloaded, compared)
-    coverage = (
-        responses_in(outcomes)
-        .groupBy("model_name")
-        .agg(F.count("*").alias("n_pairs"), F.count_if(~is_valid()).alias("n_failed"))
+    checks = reconcile_by_model(run.records, reloaded, compared)
+    coverage = run.pairs.groupBy("model_name").agg(
+        F.count("*").alias("n_pairs"), F.count_if(~is_valid()).alias("n_failed")
     )
     figures = coverage.join(checks, "model_name", "full")
     return figures.withColumns({name: or_zero(name) for name in figures.columns[1:]}).withColumn(
@@ -91,7 +98,9 @@ def run_acceptance(
     )
 
 
-def _record_failures(failures: DataFrame, output: str, format: Format, path: str | None) -> DataFrame:
+def _record_failures(
+    failures: DataFrame, output: str, format: Format, path: str | None
+) -> DataFrame:
     beside_output = f"{output.rstrip('/')}_failures"
     if format is Format.TABLE and not path:
         failures.write.saveAsTable(beside_output, mode="overwrite")
@@ -100,11 +109,11 @@ def _record_failures(failures: DataFrame, output: str, format: Format, path: str
 
 
 def _figures(outcomes: DataFrame) -> dict[str, int]:
-    once_per_pair = is_first_of_response() & (F.col("copy") == 1)
     figures = outcomes.agg(
-        total(F.when(once_per_pair, F.col("n_listed"))).alias("n_pairs"),
+        total(F.when(is_first_of_response(), F.col("n_listed"))).alias("n_pairs"),
         total(F.when(~is_valid(), F.col("n_listed"))).alias("n_failed"),
-        F.count_if(is_record()).alias("n_rows"),
+        total(F.when(is_record(), F.col("n_listed"))).alias("n_rows"),
         F.count_distinct(F.when(is_record(), F.col("field_name"))).alias("n_definitions"),
+        or_zero(F.max("n_listed")).alias("most_listed"),
     )
     return figures.first().asDict()

@@ -35,7 +35,9 @@ class RefreshedInventory:
         rows = pad_seen_in(inventory).withColumn("requested_explore", F.col("explore_name"))
         self._table.replace_all(rows)
 
-    def merge(self, listing: DataFrame, responses: DataFrame, extracted_at: str | None = None) -> None:
+    def merge(
+        self, listing: DataFrame, responses: DataFrame, extracted_at: str | None = None
+    ) -> None:
         """Replace the explores with a valid document, keep the failed, and delete the unlisted."""
         documents = listed_documents(listing, responses).drop("n_listed")
         outcomes = materialize(outcome_rows(documents, extracted_at), "outcomes")

@@ -33,7 +33,9 @@ def run_reload(
     """
     damaged = F.col("reason").isNotNull()
     parsed = parse_lines(lines, extracted_at)
-    parsed = materialize(parsed.withColumn("line_text", F.when(damaged, F.col("line_text"))), "lines")
-    quarantine = write_report(parsed.where(damaged).select(*lines.columns, "reason"), quarantine_path)
+    text_if_damaged = F.when(damaged, F.col("line_text"))
+    parsed = materialize(parsed.withColumn("line_text", text_if_damaged), "lines")
+    set_aside = parsed.where(damaged).select(*lines.columns, "reason")
+    quarantine = write_report(set_aside, quarantine_path)
     records = filter_pairs(parsed.where(~damaged), model, explore)
     return Reload(records.select("line_id", *INVENTORY_COLUMNS), quarantine)

@@ -8,18 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldatlas.layout import INVENTORY_COLUMNS, PAIR
+from fieldatlas.operators.extraction import COPIES_PER_TASK, repeat_as_listed
 from fieldatlas.operators.listing import listed_pairs
-from fieldatlas.operators.outcomes import (
-    OUTCOME_SCHEMA,
-    failures_in,
-    outcome_rows,
-    records_in,
-    responses_in,
-)
+from fieldatlas.operators.outcomes import OUTCOME_SCHEMA, outcome_rows, records_in, responses_in
 from fieldatlas.operators.records import run_time
 from fieldatlas.operators.responses import attach_responses
 from fieldatlas.operators.seen_in import pad_seen_in
-from fieldatlas.operators.validation import check_documents
+from fieldatlas.operators.validation import check_documents, failures
 from fieldatlas.sources.commits import CommitLog
 from fieldatlas.storage import materialize_parts
 
@@ -58,7 +53,9 @@ class ResumableExtraction:
         slices = materialize_parts(attach_responses(pending, responses), slice_of_pair, "pending")
         due = slices[:max_slices]
         for requests in due:
-            self._log.append(outcome_rows(check_documents(requests), extracted_at))
+            spread = not requests.where(F.col("n_listed") > COPIES_PER_TASK).isEmpty()
+            outcomes = outcome_rows(check_documents(requests), extracted_at)
+            self._log.append(repeat_as_listed(outcomes, spread))
         logger.info("Extracted %d of %d unfinished slices", len(due), len(slices))
         return len(due) == len(slices)
 
@@ -68,7 +65,7 @@ class ResumableExtraction:
 
     def finished(self) -> DataFrame:
         """Every finished pair with its status."""
-        return responses_in(self._log.read())
+        return responses_in(self._log.read()).distinct()
 
     def failures(self) -> DataFrame:
-        return failures_in(self._log.read())
+        return failures(self.finished())

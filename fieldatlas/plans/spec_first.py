@@ -74,10 +74,10 @@ def extract_supported(
         return _extract(listing.limit(0), responses, None, frozenset(), extracted_at)
 
     types = {path.api_path: path.api_type for path in spec.paths}
-    unsupported = frozenset(path for path, kind in baseline.types.items() if types.get(path) != kind)
+    unsupported = frozenset(path for path, _ in baseline.types.items() - types.items())
     for path in sorted(unsupported & baseline.columns.keys()):
         column = baseline.columns[path]
-        logger.warning("Spec %d does not support %s: %s gets its default", spec.spec_id, path, column)
+        logger.warning("Spec %d does not support %s, which feeds %s", spec.spec_id, path, column)
     return _extract(listing, responses, spec.spec_id, unsupported, extracted_at)
 
 

@@ -68,7 +68,8 @@ claims AS (
     SELECT model_name, explore_name, projects, {text("doc", "$.name")} AS own_name,
         {text("doc", "$.model_name")} AS own_model, {text("doc", "$.project_name")} AS own_project
     FROM responses
-    LEFT JOIN (SELECT model_name, explore_name, list(project_name) AS projects FROM pairs GROUP BY ALL)
+    LEFT JOIN (
+        SELECT model_name, explore_name, list(project_name) AS projects FROM pairs GROUP BY ALL)
         USING (model_name, explore_name)
     WHERE is_current AND doc IS NOT NULL)
 SELECT model_name, explore_name, 'unlisted' AS issue, NULL::VARCHAR AS found
@@ -115,7 +116,8 @@ SELECT model_name, explore_name, field_name, kind, position,
         WHEN 'filters' THEN {text("item", "$.condition")} END AS value
 FROM details
 UNION ALL
-SELECT model_name, explore_name, field_name, 'map_layer', 0, {text("field", "$.map_layer.name")}, NULL
+SELECT model_name, explore_name, field_name, 'map_layer', 0,
+    {text("field", "$.map_layer.name")}, NULL
 FROM requested_records WHERE json_type(field, '$.map_layer') = 'OBJECT'"""
 
 _ENTRIES = """

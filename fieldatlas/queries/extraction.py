@@ -15,9 +15,23 @@ from fieldatlas.plans.extract import run_acceptance, run_extraction
 from fieldatlas.plans.resume import ResumableExtraction
 from fieldatlas.plans.spec_first import extract_supported
 from fieldatlas.queries.defaults import EXPLORE, MODEL, RUN_TIME
-from fieldatlas.queries.sql_parts import DOCUMENTS, GRAIN, INVENTORY, RECORD, enriched, through_csv, unenriched
+from fieldatlas.queries.sql_parts import (
+    DOCUMENTS,
+    GRAIN,
+    INVENTORY,
+    RECORD,
+    enriched,
+    through_csv,
+    unenriched,
+)
 from fieldatlas.sources.sinks import Format, read_inventory
-from fieldatlas.sources.tables import API_SPECS, EXPLORE_DOCS, MODEL_LISTING, SPEC_BASELINE, STORED_FIELDS
+from fieldatlas.sources.tables import (
+    API_SPECS,
+    EXPLORE_DOCS,
+    MODEL_LISTING,
+    SPEC_BASELINE,
+    STORED_FIELDS,
+)
 from fieldatlas.storage import scratch_path
 
 _CONTEXT_COLUMNS = columns_from(Origin.DOCUMENT)
@@ -122,8 +136,9 @@ FROM contexts SEMI JOIN listed USING (fetch_id)"""
 
 def flatten_explores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each extracted explore's fields in order: dimensions, measures, filters, then parameters."""
-    flat = records.project_fields(records.flatten_explores(_documents(spark, data_dir)), ["field_name"])
-    return flat.select("model_name", "explore_name", "position", "field_name")
+    flat = records.flatten_explores(_documents(spark, data_dir))
+    named = records.project_fields(flat, ["field_name"])
+    return named.select("model_name", "explore_name", "position", "field_name")
 
 
 FLATTEN_EXPLORES_SQL = f"""
@@ -207,9 +222,12 @@ def _documents(spark: SparkSession, data_dir: str, reading: Reading = STRICT) ->
     return extraction.listed_documents(*_inputs(spark, data_dir), reading=reading)
 
 
-def _extract_and_reload(spark: SparkSession, data_dir: str, format: Format, **filters: str) -> DataFrame:
+def _extract_and_reload(
+    spark: SparkSession, data_dir: str, format: Format, **filters: str
+) -> DataFrame:
     output = scratch_path(spark, "inventory")
-    run = run_extraction(*_inputs(spark, data_dir), output, format, extracted_at=RUN_TIME, **filters)
+    listing, responses = _inputs(spark, data_dir)
+    run = run_extraction(listing, responses, output, format, extracted_at=RUN_TIME, **filters)
     if not run.written:
         return spark.createDataFrame([], INVENTORY_SCHEMA)
     return read_inventory(spark, output, format)

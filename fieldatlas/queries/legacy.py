@@ -18,7 +18,9 @@ def merge_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 MERGE_FANOUT_SQL = f"""
 WITH {PAIRS}
 SELECT *, n_rows * n_models AS merged_rows, n_rows * (n_models - 1) AS surplus_rows
-FROM (SELECT project_name, explore_name, count(DISTINCT model_name) AS n_models FROM pairs GROUP BY ALL)
+FROM (
+    SELECT project_name, explore_name, count(DISTINCT model_name) AS n_models
+    FROM pairs GROUP BY ALL)
 JOIN (SELECT project_name, explore_name, count(*) AS n_rows FROM stored_fields GROUP BY ALL)
     USING (project_name, explore_name)
 WHERE n_models > 1"""

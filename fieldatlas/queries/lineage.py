@@ -80,7 +80,8 @@ edges AS (
         ON s.model_name = m.model_name AND s.explore_name = m.explore_name
             AND s.field_name = m.target),
 chains AS (
-    SELECT *, 1 AS depth, count(DISTINCT field_name) OVER (PARTITION BY model_name, explore_name) AS longest
+    SELECT *, 1 AS depth,
+        count(DISTINCT field_name) OVER (PARTITION BY model_name, explore_name) AS longest
     FROM edges
     UNION
     SELECT c.model_name, c.explore_name, c.field_name, e.target, depth + 1, longest

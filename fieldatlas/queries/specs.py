@@ -80,7 +80,8 @@ SPEC_CHANGE_HISTORY_SQL = f"""
 WITH {SPECS},
 steps AS (
     SELECT spec_id, server_name,
-        lag(spec_id) OVER (PARTITION BY server_name ORDER BY fetched_at, spec_id) AS previous_spec_id
+        lag(spec_id) OVER (PARTITION BY server_name ORDER BY fetched_at, spec_id)
+            AS previous_spec_id
     FROM snapshots WHERE is_readable QUALIFY previous_spec_id IS NOT NULL),
 earlier AS (
     SELECT s.*, api_path, api_type AS old_type

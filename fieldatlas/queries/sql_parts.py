@@ -102,7 +102,8 @@ def differing_cells(key: str) -> str:
 
 
 def _is_blank(json: str, key: str) -> str:
-    return f"""({json} -> '$.{key}')::VARCHAR IN ('null', 'false', '0', '0.0', '""', '[]', '{{}}')"""
+    blanks = ["null", "false", "0", "0.0", '""', "[]", "{}"]
+    return f"list_contains({blanks}, ({json} -> '$.{key}')::VARCHAR)"
 
 
 def _is_acceptable(json: str, attribute: Attribute) -> str:
@@ -129,7 +130,8 @@ def _rejected_keys(json: str, origin: Origin) -> str:
 
 
 def _columns(json: str, origin: Origin) -> str:
-    return ",\n        ".join(f"{typed(json, a.key, a)} AS {a.column}" for a in attributes_from(origin))
+    columns = (f"{typed(json, a.key, a)} AS {a.column}" for a in attributes_from(origin))
+    return ",\n        ".join(columns)
 
 
 # pairs: one row per listed explore.

@@ -16,7 +16,13 @@ from fieldatlas.queries.sql_parts import (
     USES,
     unenriched,
 )
-from fieldatlas.sources.tables import API_SPECS, EXPLORE_DOCS, SPEC_BASELINE, STORED_FIELDS, USAGE_EVENTS
+from fieldatlas.sources.tables import (
+    API_SPECS,
+    EXPLORE_DOCS,
+    SPEC_BASELINE,
+    STORED_FIELDS,
+    USAGE_EVENTS,
+)
 from fieldatlas.storage import scratch_path
 from fieldatlas.streaming.drift import DriftAlertStream
 from fieldatlas.streaming.inventory import SeenInStream, UpsertStream

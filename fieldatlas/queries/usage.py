@@ -11,7 +11,8 @@ from fieldatlas.sources.tables import STORED_FIELDS, USAGE_EVENTS
 
 def field_usage_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who uses each field and when last, and which queried fields the inventory lacks."""
-    return usage.field_usage(STORED_FIELDS.read(spark, data_dir), USAGE_EVENTS.read(spark, data_dir))
+    events = USAGE_EVENTS.read(spark, data_dir)
+    return usage.field_usage(STORED_FIELDS.read(spark, data_dir), events)
 
 
 FIELD_USAGE_FROM_LOG_SQL = f"""

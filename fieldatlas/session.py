@@ -6,10 +6,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from fieldatlas.storage import runs_locally
+
 # Settings that must be made before Spark starts.
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Recording a Python call site for every expression triples the time to build wide plans.
+    # Recording a Python call site for every expression doubles the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -21,8 +23,19 @@ _DEFAULT_SETTINGS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
     # Catalog text compresses more than tenfold, so few stored bytes are already a lot of work.
     "spark.sql.files.maxPartitionBytes": "32m",
-    "spark.sql.files.openCostInBytes": "512k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+}
+
+# Further defaults for a cluster.
+_CLUSTER_SETTINGS = {
+    # Shuffles start out fine-grained, and adaptive execution merges what turns out to be small.
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "16384",
+    # The streams remember every id that they have seen, which soon outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -34,7 +47,11 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    for key, value in _DEFAULT_SETTINGS.items():
+    if runs_locally(spark):
+        sizing = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    else:
+        sizing = _CLUSTER_SETTINGS
+    for key, value in (_DEFAULT_SETTINGS | sizing).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -78,7 +78,8 @@ def _requester(lookup: Lookup, schema: pa.Schema) -> Callable:
             answer = {"http_status": 200, "payload": answer}
         failed = answer.get("payload") is None
         error = (answer.get("error") or "the answer has no body") if failed else None
-        own = {"fetch_id": secrets.randbits(63), "fetched_at": datetime.now(UTC).replace(tzinfo=None)}
+        now = datetime.now(UTC).replace(tzinfo=None)
+        own = {"fetch_id": secrets.randbits(63), "fetched_at": now}
         return {**own, **answer, **pair, "error": error}
 
     def request_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

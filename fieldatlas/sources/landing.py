@@ -83,7 +83,7 @@ def read_response_files(spark: SparkSession, path: str, model: str | None = None
 
 
 def land_specs(snapshots: DataFrame, path: str) -> None:
-    """Write API spec snapshots as JSON Lines. A payload is kept as text, so a cut one is harmless."""
+    """Write API spec snapshots as JSON Lines. Payloads stay text, so a cut one does no harm."""
     snapshots = snapshots.withColumn("fetched_at", F.col("fetched_at").cast("timestamp_ntz"))
     replacing(snapshots, path).option("timestampNTZFormat", _MICROSECONDS).json(path)
 

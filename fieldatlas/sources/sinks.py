@@ -29,7 +29,7 @@ _NULLABLE = frozenset(a.column for a in ATTRIBUTES if a.kind is Kind.OPTIONAL_TE
 
 
 class Format(Enum):
-    """A kind of sink. The target of `TABLE` is a name in Spark's catalog; the others take a path."""
+    """A kind of sink. `TABLE` takes a name in Spark's catalog as its target, the others a path."""
 
     JSONL = "jsonl"
     CSV = "csv"
@@ -62,12 +62,13 @@ def write_inventory(
     `provider` chooses its data source.
     """
     format = Format.named(format)
-    if format in (Format.PARQUET, Format.TABLE) and (rows.isEmpty() if is_empty is None else is_empty):
+    is_guarded = format in (Format.PARQUET, Format.TABLE)
+    if is_guarded and (rows.isEmpty() if is_empty is None else is_empty):
         logger.warning("No rows to write: %s is left as it is", target)
         return False
 
     if format is Format.TABLE:
-        rows.write.saveAsTable(target, options.pop("provider", None), "overwrite", **options)
+        _load_table(rows, target, **options)
     elif format is Format.PARQUET:
         replacing(rows, target).options(**options).parquet(target)
     elif format is Format.JSONL:
@@ -117,6 +118,15 @@ def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
+def _load_table(rows: DataFrame, name: str, provider: str | None = None, **options: str) -> None:
+    """Truncate and load. Only a change of columns makes the table, and so its grants, anew."""
+    spark = rows.sparkSession
+    if spark.catalog.tableExists(name) and spark.table(name).dtypes == rows.dtypes:
+        rows.write.insertInto(name, overwrite=True)
+    else:
+        rows.write.saveAsTable(name, provider, "overwrite", **options)
+
+
 def _is_list(field: T.StructField) -> bool:
     return isinstance(field.dataType, T.ArrayType)
 

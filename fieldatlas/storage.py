@@ -18,6 +18,10 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SPARK_OUTPUT = "{part-*,*=*,.*.crc,_SUCCESS,_temporary,_committed_*,_started_*}"
 
 
+def runs_locally(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path that every executor can reach, kept until the application ends."""
     return f"{_scratch_root(spark, _shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
@@ -92,11 +96,10 @@ def literal_glob(path: str) -> str:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not runs_locally(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
     return Path(tempfile.gettempdir()).as_uri()
 

@@ -49,7 +49,9 @@ class UpsertStream(StreamJob):
     def _apply(self, batch: DataFrame, number: int) -> None:
         with cached(check_documents(distinct_responses(batch))) as documents:
             self._failures.append(failures(documents), number)
-            winners = _newer(documents.where(is_valid()), self._table.read(before=number))
+            versions = documents.where(is_valid()).select(*PAIR, *RESPONSE_ORDER)
+            newest = _newer(versions, self._table.read(before=number))
+            winners = documents.join(newest, "fetch_id", "left_semi")
             self._table.upsert(outcome_rows(winners, self._extracted_at), number)
 
 
@@ -88,8 +90,9 @@ class SeenInStream(StreamJob):
         changed_pairs = arrived.where(is_first_of_response()).select(*REQUESTED_PAIR)
         withdrawn = lookup(earlier, changed_pairs, REQUESTED_PAIR, "left_semi")
         names = arrived.unionByName(withdrawn).where(is_record()).select("field_name").distinct()
-        remaining = lookup(self._sightings.read().where(is_record()), names, ["field_name"], "left_semi")
-        self._summary.upsert(names.join(seen_in_summary(remaining).hint("merge"), "field_name", "left"), number)
+        current = self._sightings.read().where(is_record())
+        summary = seen_in_summary(lookup(current, names, ["field_name"], "left_semi"))
+        self._summary.upsert(names.join(summary.hint("merge"), "field_name", "left"), number)
 
 
 def _newer(arrivals: DataFrame, held: DataFrame) -> DataFrame:

@@ -31,6 +31,9 @@ class DailyUsageStream(StreamJob):
             .withColumn("day", F.col("ran_at").cast("date"))
             .withColumn("field_name", F.explode(used_names()))
             .groupBy(*self._KEY)
-            .agg(F.count("*").alias("n_queries"), F.count("dashboard_id").alias("n_dashboard_queries"))
+            .agg(
+                F.count("*").alias("n_queries"),
+                F.count("dashboard_id").alias("n_dashboard_queries"),
+            )
         )
         return counts.writeStream.outputMode("update").foreachBatch(self._counts.upsert)

@@ -8,7 +8,7 @@ from tests.builders import baseline, document, event, field, model, response, sn
 _MODELS = ("harbor_core", "Harbor_Core", "a", "a1", "007", "x/y=1 %", "")
 _EXPLORES = ("shipments", "shipments ", "z", "b", "", "Größe")
 _PROJECTS = ("harbor", "shop", "hub", "")
-_NAMES = ("v.a", "v.b", "v.c", "v.A", "w.a", "w.é", "w.é", "w.𠮷", "w.ｚ", "", "turtle::look")
+_NAMES = ("v.a", "v.b", "v.c", "v.A", "w.a", "w.é", "w.e\u0301", "w.𠮷", "w.ｚ", "", "turtle::look")
 _TEXTS = ("", " ", "NULL", ' "quoted", \\ and\r\nbroken ', "plain")
 _SQL = (None, "", "${TABLE}.x", "${a} + ${b}", "${w.a} / ${gone}", "${} ${{c}} ${c}", "${v.a}")
 _PATHS = ("", "no_slash", "/leading", "harbor/v.view", "hub/w.view", "shop/own.view", "shop/x.view")
@@ -78,7 +78,7 @@ def _payload(chance, explore_name):
     arrays = ("dimensions", "measures", "parameters")
     return document(
         explore_name if draw < 0.9 else "z",
-        fields={name: [_field_object(chance) for _ in range(chance.randrange(4))] for name in arrays},
+        fields={a: [_field_object(chance) for _ in range(chance.randrange(4))] for a in arrays},
         project_name=chance.choice(_PROJECTS),
         model_name=chance.choice((*_MODELS, 1)),
         joins=chance.choice(([], [1, {}], None)),
@@ -118,7 +118,8 @@ def _stored_fields(chance):
 
     pairs = [(m, e) for m in _MODELS for e in _EXPLORES if chance.random() < 0.6]
     pairs.append(("harbor_core", "shipments"))
-    return _with_copies(chance, [row(*pair) for pair in pairs for _ in range(chance.randrange(1, 14))])
+    rows = [row(*pair) for pair in pairs for _ in range(chance.randrange(1, 14))]
+    return _with_copies(chance, rows)
 
 
 def _legacy_fields(chance, stored_fields):

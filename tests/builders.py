@@ -117,7 +117,8 @@ def response(fetch_id, model_name, explore_name, body, hour=0):
 
 def stored(model_name, explore_name, field_name, **columns):
     (record,) = plain_reader.records(document(explore_name, field(field_name)), model_name)
-    return record | {"extracted_at": "2025-12-01T00:00:00+00:00", "schema_version": "1.0.0"} | columns
+    run = {"extracted_at": "2025-12-01T00:00:00+00:00", "schema_version": "1.0.0"}
+    return record | run | columns
 
 
 def event(query_id, names, day=0, **columns):
@@ -131,8 +132,9 @@ def spec(explore=None, fieldset=None, field_properties=None):
     array = {"type": "array", "items": {"$ref": "#/definitions/ModelExploreField"}}
     text, number = {"type": "string"}, {"type": "integer"}
     fields = {"$ref": "#/definitions/ModelExploreFieldset"}
+    own = {"name": text, "label": text, "id": text, "fields": fields}
     definitions = {
-        "ModelExplore": {"name": text, "label": text, "id": text, "fields": fields} | (explore or {}),
+        "ModelExplore": own | (explore or {}),
         "ModelExploreFieldset": {"dimensions": array, "measures": array} | (fieldset or {}),
         "ModelExploreField": {"name": text, "times_used": number} | (field_properties or {}),
     }

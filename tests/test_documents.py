@@ -15,8 +15,8 @@ from tests.comparing import assert_same_rows, rows_of, tuples_of
 
 # JSON values of every type, with the spellings that lie on either side of what is accepted.
 VALUES = (
-    *("null", "true", "false", "0", "1", "2", "-1", "0.0", "-0.0", "1.0", "3.0", "3.5", "1e0", "0e0"),
-    *("1e3", "1e30", "9223372036854775807", "9223372036854775808", "-9223372036854775808"),
+    *("null", "true", "false", "0", "1", "2", "-1", "0.0", "-0.0", "1.0", "3.0", "3.5", "1e0"),
+    *("0e0", "1e3", "1e30", "9223372036854775807", "9223372036854775808", "-9223372036854775808"),
     *('""', '" "', '"x"', '"7"', '" 7 "', '"-7"', '"3.0"', '"3.5"', '"1e3"', '"1.0"', '"0"', '"1"'),
     *('"Yes"', '"OFF"', '"on"', '"t"', '"N"', '" yes"', '"yes\\n"', '"null"', '"[]"', '"false"'),
     *("[]", "{}", '["a"]', '["a", null]', '["a", 1]', '[["a"]]', "[{}]", "[null]", '{"a": 1}'),
@@ -65,11 +65,12 @@ def inputs(spark, payloads):
 
 
 def _expected_records(documents, is_dropped):
-    return [
-        record | {"rescued": plain_reader.records(parsed, name) is None}
-        for name, parsed in documents
-        for record in plain_reader.records(plain_reader.without_keys(parsed, is_dropped), name) or ()
-    ]
+    expected = []
+    for name, parsed in documents:
+        rescued = plain_reader.records(parsed, name) is None
+        records = plain_reader.records(plain_reader.without_keys(parsed, is_dropped), name)
+        expected += [record | {"rescued": rescued} for record in records or ()]
+    return expected
 
 
 def _unstamped(records):
@@ -79,7 +80,7 @@ def _unstamped(records):
 @pytest.mark.parametrize("reading", [STRICT, LENIENT], ids=["strict", "lenient"])
 def test_every_value_at_every_key_is_read_as_in_plain_python(inputs, payloads, reading):
     parsed = [(name, json.loads(payload)) for name, payload in payloads.items()]
-    expected = _expected_records(parsed, lambda _, value: reading.nulls_as_missing and value is None)
+    expected = _expected_records(parsed, lambda _, item: reading.nulls_as_missing and item is None)
     records = extract_fields(listed_documents(*inputs, reading=reading), keep=["rescued"])
     assert_same_rows(_unstamped(records), expected)
 

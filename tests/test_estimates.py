@@ -28,13 +28,15 @@ def test_reach_is_exact_while_it_fits_the_sketch(spark, folder):
         SELECT field_name, seen_in_model_count AS approx_model_count,
             seen_in_explore_count AS approx_explore_count, total_times_used
         FROM ({seen_in.SEEN_IN_SUMMARY_SQL})"""
-    assert_same_rows(rows_of(seen_in.approx_seen_in(spark, folder)), run_sql(exact, folder).to_pylist())
+    estimates = seen_in.approx_seen_in(spark, folder)
+    assert_same_rows(rows_of(estimates), run_sql(exact, folder).to_pylist())
 
 
 def test_audiences_are_exact_while_they_fit_the_sketch(spark, folder):
     exact = f"""
         WITH {USES}
-        SELECT field_name, count(DISTINCT user_id) AS approx_users, max(ran_at)::DATE AS last_used_on
+        SELECT field_name, count(DISTINCT user_id) AS approx_users,
+            max(ran_at)::DATE AS last_used_on
         FROM uses WHERE user_id IS NOT NULL GROUP BY ALL"""
     estimates = usage.approx_field_audience(spark, folder)
     assert_same_rows(rows_of(estimates), run_sql(exact, folder).to_pylist())
@@ -43,7 +45,9 @@ def test_audiences_are_exact_while_they_fit_the_sketch(spark, folder):
 def test_large_estimates_are_close_and_ignore_order_and_repeats(spark):
     values = spark.range(2_000_000).withColumn("group", F.col("id") % 40)
     repeated = values.union(values.where("id % 3 = 0")).repartition(5)
-    once, again = (tuples_of(v.groupBy("group").agg(approx_distinct("id"))) for v in (values, repeated))
+    once, again = (
+        tuples_of(rows.groupBy("group").agg(approx_distinct("id"))) for rows in (values, repeated)
+    )
     assert once == again
     assert all(abs(estimate - 50_000) <= 2_500 for _, estimate in once)
 
@@ -67,7 +71,8 @@ def test_the_sample_has_exact_sizes_and_follows_only_the_seed(spark, folder):
     def band(size):
         return "small" if size <= 20 else "medium" if size <= 200 else "large"
 
-    sizes = Counter((r["model_name"], r["explore_name"]) for r in read_rows(folder, "stored_fields"))
+    rows = read_rows(folder, "stored_fields")
+    sizes = Counter((row["model_name"], row["explore_name"]) for row in rows)
     bands = Counter(map(band, sizes.values()))
     inventory = STORED_FIELDS.read(spark, folder)
     drawn = tuples_of(verification_sample(inventory))

@@ -39,7 +39,8 @@ SEEN_IN = ("seen_in_model_count", "seen_in_explore_count", "total_times_used", "
 
 @pytest.fixture(scope="module")
 def listing(spark):
-    models = [model(0, "a", "z", "y", "down", "silent", "bare"), model(1, "a1", "b"), model(2, "idle")]
+    explores = ("z", "y", "down", "silent", "bare")
+    models = [model(0, "a", *explores), model(1, "a1", "b"), model(2, "idle")]
     return frame(spark, "model_listing", models)
 
 
@@ -84,10 +85,20 @@ def test_extraction_enriches_reports_and_records_failures(spark, listing, respon
         ({"lists": False}, [(2, 3, 7, [])] * 3),
     ],
 )
-def test_seen_in_covers_only_the_rows_of_the_run(spark, listing, responses, tmp_path, options, expected):
+def test_seen_in_covers_only_the_run(spark, listing, responses, tmp_path, options, expected):
     output = str(tmp_path / "fields")
     run_extraction(listing, responses, output, **options)
-    assert tuples_of(read_inventory(spark, output).where("field_name = 'v.id'"), *SEEN_IN) == expected
+    shared = read_inventory(spark, output).where("field_name = 'v.id'")
+    assert tuples_of(shared, *SEEN_IN) == expected
+
+
+def test_a_pair_counts_as_often_as_it_is_listed(spark, responses, tmp_path):
+    listing = frame(spark, "model_listing", [model(0, "a", "z", *["y", "down"] * 250)])
+    output = str(tmp_path / "fields")
+    run = run_extraction(listing, responses, output)
+    assert (run.n_pairs, run.n_failed, run.n_rows) == (501, 250, 501)
+    counts = read_inventory(spark, output).groupBy("field_name", "total_times_used").count()
+    assert tuples_of(counts) == [("v.id", 501, 251), ("v.own", 0, 250)]
 
 
 def test_a_run_without_rows_leaves_the_table(spark, listing, responses, caplog):
@@ -119,7 +130,8 @@ def test_a_stopped_extraction_is_finished_without_loss_or_repeats(spark, awkward
     assert second.run(listing, responses)
     assert set(tmp_path.iterdir()) == folders
     assert_matches_sql(second.records(), RESUME_EXTRACTION_SQL, awkward_dir)
-    assert ("never_fetched", "no response") in tuples_of(second.failures(), "explore_name", "reason")
+    reasons = dict(tuples_of(second.failures(), "explore_name", "reason"))
+    assert reasons["never_fetched"] == "no response"
 
 
 def test_a_merge_replaces_keeps_and_deletes_whole_explores(spark, listing, responses, tmp_path):
@@ -146,7 +158,7 @@ def test_a_merge_replaces_keeps_and_deletes_whole_explores(spark, listing, respo
     assert ("a", "down", 5, "fetch_error", "500 server error") in tuples_of(inventory.stale())
 
 
-def test_fresh_output_passes_verification_and_each_fault_is_found(spark, listing, responses, tmp_path):
+def test_fresh_output_passes_and_each_fault_is_found(spark, listing, responses, tmp_path):
     output, tampered = str(tmp_path / "fields"), str(tmp_path / "tampered")
     run_extraction(listing, responses, output, "csv")
     listed = responses.where("model_name <> 'unlisted'")
@@ -180,12 +192,14 @@ def test_reconciling_counts_rows_without_an_equal_partner(spark):
     same, changed = stored("m", "e", "v.a"), stored("m", "e", "v.b", tags=["x", "y"])
     expected = frame(spark, "stored_fields", [same, changed])
     actual = frame(spark, "stored_fields", [same, same, changed | {"tags": ["y", "x"]}])
-    assert tuples_of(reconcile_by_model(expected, actual, RECORD_SCHEMA.names)) == [("m", 2, 3, 3, 1)]
+    figures = reconcile_by_model(expected, actual, RECORD_SCHEMA.names)
+    assert tuples_of(figures) == [("m", 2, 3, 3, 1)]
 
 
 def test_damaged_lines_are_quarantined_with_their_place_and_reason(spark, tmp_path):
     # These lines, the damaged ones too, are made up for the test.
-    texts = [json.dumps(stored(m, "e", "v.a", hidden=h)) for m, h in (("a", True), ("b", True), ("a", 1))]
+    records = [stored("a", "e", "v.a"), stored("b", "e", "v.a"), stored("a", "e", "v.a", hidden=1)]
+    texts = [json.dumps(record) for record in records]
     lines = [
         {"line_id": n, "file_name": "old.jsonl", "line_no": n + 1, "line_text": text}
         for n, text in enumerate([*texts, "  ", "{}", "{cut"])
@@ -244,6 +258,7 @@ def test_spec_driven_extraction_of_whole_tables(spark, request, tables):
     expected = []
     for name, parsed in documents:
         supported = plain_reader.without_keys(parsed, lambda path, _: path in (lost or ()))
-        expected += [row | {"spec_id": spec_id} for row in plain_reader.records(supported, name) or ()]
+        rows = plain_reader.records(supported, name) or ()
+        expected += [row | {"spec_id": spec_id} for row in rows]
     records = spec_driven_extraction(spark, folder).drop("extracted_at", "schema_version")
     assert_same_rows(rows_of(records), expected)

@@ -5,12 +5,14 @@ import time
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldatlas.operators.listing import tidy_models
 from fieldatlas.operators.profiling import pick_attributes
 from fieldatlas.operators.responses import current_responses
 from fieldatlas.sources import landing
 from fieldatlas.sources.fetch import fetch_explores
+from fieldatlas.sources.lines import read_lines
 from tests.builders import frame, model, read_rows, response
 from tests.comparing import assert_same_rows, final_plan, rows_of, tuples_of
 
@@ -110,3 +112,14 @@ def test_a_lookup_with_a_session_is_entered_and_a_later_fetch_is_current(spark,
     responses = fetch_explores(listing, Client("second"), str(tmp_path), concurrency=1)
     assert responses.count() == 2
     assert tuples_of(current_responses(responses), "payload") == [("second",)]
+
+
+def test_lines_are_numbered_per_file_across_splits(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "100"})
+    sizes = {"long.jsonl": 120, "short.jsonl": 3}
+    for name, size in sizes.items():
+        (tmp_path / name).write_text("".join(f"{number}\n" for number in range(1, size + 1)))
+    lines = read_lines(spark, str(tmp_path))
+    assert tuples_of(lines, F.substring_index("file_name", "/", -1), "line_no", "line_text") == [
+        (name, number, str(number)) for name, size in sizes.items() for number in range(1, size + 1)
+    ]

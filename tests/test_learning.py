@@ -59,7 +59,8 @@ def test_held_out_names_are_ranked_well(spark, data_dir, scale, query, label, le
 )
 def test_held_out_labels_do_not_reach_the_scores(spark, data_dir, score, column, value):
     inventory = STORED_FIELDS.read(spark, data_dir)
-    altered = inventory.withColumn(column, F.when(is_held_out(), F.lit(value)).otherwise(F.col(column)))
+    other_label = F.when(is_held_out(), F.lit(value)).otherwise(F.col(column))
+    altered = inventory.withColumn(column, other_label)
     before, after = (tuples_of(score(rows), "field_name", "score") for rows in (inventory, altered))
     assert before == after
 

@@ -17,16 +17,16 @@ from tests.comparing import tuples_of
 def test_near_duplicates_are_exactly_the_qualifying_pairs(spark, threshold):
     chance = random.Random(3)
     families = [chance.sample(range(60), size) for size in (1, 4, 5, 9, 10, 20, 40)]
-    explores = {
-        f"e{number:02}": {"everywhere"} | {str(n) for n in chance.choice(families) if chance.random() < 0.9}
-        for number in range(80)
-    }
+    explores = {}
+    for number in range(80):
+        names = {str(name) for name in chance.choice(families) if chance.random() < 0.9}
+        explores[f"e{number:02}"] = names | {"everywhere"}
     rows = [stored("m", explore, name) for explore, names in explores.items() for name in names]
     overlaps = (
         (a, b, len(explores[a] & explores[b]), len(explores[a] | explores[b]))
         for a, b in itertools.combinations(explores, 2)
     )
-    expected = [(a, b, both, both / either) for a, b, both, either in overlaps if both / either >= threshold]
+    expected = [(a, b, n, n / either) for a, b, n, either in overlaps if n / either >= threshold]
 
     found = near_duplicate_explores(frame(spark, "stored_fields", rows + rows[::5]), threshold)
     assert tuples_of(found, "explore_a", "explore_b", "n_shared", "similarity") == expected
@@ -36,13 +36,15 @@ def test_near_duplicates_are_exactly_the_qualifying_pairs(spark, threshold):
 def test_pair_counts_do_not_depend_on_which_lists_count_as_long(spark, short_basket):
     chance = random.Random(5)
     names, weights = [f"v.f{n}" for n in range(30)], [1 / (n + 1) for n in range(30)]
-    lists = [chance.choices(names, weights, k=chance.choice((0, 2, 4, 4, 6, 14))) for _ in range(250)]
+    lengths = (0, 2, 4, 4, 6, 14)
+    lists = [chance.choices(names, weights, k=chance.choice(lengths)) for _ in range(250)]
     lists += lists[:40]
     counts = Counter(p for used in lists for p in itertools.combinations(sorted(set(used)), 2))
     expected = sorted((*pair, count) for pair, count in counts.items() if count >= 10)
 
     events = [event(number, [*used, None]) for number, used in enumerate(lists)]
-    found = fields_used_together(frame(spark, "usage_events", events + events[::9]), 10, short_basket)
+    log = frame(spark, "usage_events", events + events[::9])
+    found = fields_used_together(log, 10, short_basket)
     assert tuples_of(found, "field_a", "field_b", "n_queries") == expected
 
 
@@ -55,8 +57,8 @@ def test_a_huge_list_counts_without_being_paired_up(spark):
 
 def test_equivalent_fields_are_grouped_around_the_most_used(spark):
     def defined(project, name, sql, **columns):
-        path = f"{project}/views/x.view"
-        return stored("m", "e", name, project_name=project, source_file_path=path, sql=sql, **columns)
+        origin = {"project_name": project, "source_file_path": f"{project}/views/x.view"}
+        return stored("m", "e", name, sql=sql, **origin, **columns)
 
     rows = [
         defined("shop", "shop_orders.net_total", "${TABLE}.net", times_used=9),

@@ -38,12 +38,20 @@ def test_a_lookup_in_a_fresh_aggregate_has_its_hot_partition_split(lopsided):
 def test_a_salted_join_deals_a_hot_key_out_and_loses_nothing(lopsided, settings):
     settings({"spark.sql.adaptive.skewJoin.enabled": "false"})
     two_per_key = lopsided.select("key").distinct().withColumn("side", F.explode(F.lit([1, 2])))
-    joined = salted_join(lopsided, two_per_key, "key", F.col("noise"))
+    joined = salted_join(lopsided, two_per_key, "key")
     rows = tuples_of(joined, "id", "side", "key", F.spark_partition_id())
     assert [row[:2] for row in rows] == [(n, side) for n in range(60_000) for side in (1, 2)]
     assert max(Counter(task for _, _, key, task in rows if key == "hot").values()) < 40_000 / 4
 
 
+def test_a_salted_join_splits_even_identical_rows(lopsided, settings):
+    settings({"spark.sql.adaptive.skewJoin.enabled": "false"})
+    copies = lopsided.select("key")
+    rows = tuples_of(salted_join(copies, copies.distinct(), "key"), "key", F.spark_partition_id())
+    assert len(rows) == 60_000
+    assert max(Counter(task for key, task in rows if key == "hot").values()) < 20_000 / 4
+
+
 def test_ranks_agree_with_a_window_when_a_group_spans_many_partitions(lopsided):
     window = Window.partitionBy("key")
     expected = lopsided.select(

@@ -13,7 +13,7 @@ from fieldatlas.sources.sinks import Format, read_inventory, write_inventory
 from tests.builders import frame, stored
 from tests.comparing import assert_same_rows, rows_of, tuples_of
 
-_PIECES = ("", "a", " ", '"', "\\", ",", "\n", "\r", "\t", "#", "\x00", "﻿", " ", "📦")
+_PIECES = ("", *'a "\\,#\n\r\t\x00\ufeff\u2028📦')
 TEXTS = sorted(
     {"".join(pieces) for pieces in itertools.product(_PIECES, repeat=3)}
     | {"NULL", "null", "\\N", "[]", '""""', "x" * 100_000}
@@ -32,8 +32,8 @@ def _inventory(spark, *names):
 
 def test_every_text_survives(spark, sink):
     rows = [
-        stored(text, "e", "v.a", project_name=text, sql=text or None, tags=[text], schema_version=text)
-        for text in TEXTS
+        stored(t, "e", "v.a", project_name=t, sql=t or None, tags=[t], schema_version=t)
+        for t in TEXTS
     ]
     write_inventory(frame(spark, "stored_fields", rows), *sink)
     assert_same_rows(rows_of(read_inventory(spark, *sink, RECORD_SCHEMA)), rows)
@@ -79,7 +79,8 @@ def test_other_tools_can_read_the_csv(spark, tmp_path):
     cells = []
     for part in tmp_path.glob("part-*"):
         with part.open(newline="", encoding="utf-8") as file:
-            cells += [(r["description"], json.loads(r["tags"]), r["sql"]) for r in csv.DictReader(file)]
+            for row in csv.DictReader(file):
+                cells.append((row["description"], json.loads(row["tags"]), row["sql"]))
     assert sorted(cells) == [(text, ["a", text], "") for text in TEXTS]
 
 

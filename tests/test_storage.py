@@ -13,7 +13,7 @@ SCHEMA = "key bigint, value bigint"
 
 
 def _rows(spark, keys, value):
-    return spark.range(*keys).select(F.col("id").alias("key"), F.lit(value).cast("long").alias("value"))
+    return spark.range(*keys).toDF("key").withColumn("value", F.lit(value).cast("long"))
 
 
 def test_scratch_paths_are_new_and_lie_in_the_shared_folder(spark):
