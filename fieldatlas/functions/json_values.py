@@ -53,11 +53,6 @@ def member(json: Column, path: str = "", data_type: str = "variant") -> Column:
     return F.try_variant_get(json, f"{_BODY}.{path}" if path else _BODY, data_type)
 
 
-def member_at(json: Column, path: Column) -> Column:
-    """Like `member`, for a path that differs from row to row."""
-    return F.try_variant_get(json, F.concat(F.lit(f"{_BODY}."), path), "variant")
-
-
 def has_object(json: Column, path: str = "") -> Column:
     return member(json, path, "struct<>").isNotNull()
 

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 SCHEMA_VERSION = "1.1.0"
 
 PAIR = ("model_name", "explore_name")
+FIELD_KEY = ("model_name", "explore_name", "field_name")
 GRAIN = ("project_name", "model_name", "explore_name", "field_name")
 
 # The arrays under a document's "fields" key, with the category their members normally have.

@@ -9,13 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldatlas.functions.names import pair_label
-from fieldatlas.layout import PAIR
+from fieldatlas.layout import FIELD_KEY, PAIR
 from fieldatlas.operators.joins import lookup, stack_sides
-from fieldatlas.operators.records import as_requested, field_records, is_record
+from fieldatlas.operators.records import (
+    as_requested,
+    field_records,
+    is_first_of_response,
+    is_record,
+)
+from fieldatlas.operators.usage import field_uses, last_use
 from fieldatlas.operators.validation import is_valid
 from fieldatlas.storage import materialize
 
-_FIELD_KEY = (*PAIR, "field_name")
 
 # What stays the same when a field is merely renamed.
 _SIGNATURE = ("view_name", "field_type", "sql")
@@ -23,19 +28,16 @@ _SIGNATURE = ("view_name", "field_type", "sql")
 
 def seen_in_changes(documents: DataFrame, stored: DataFrame) -> DataFrame:
     """The definitions that `gained` or `lost` explores, with their reach before and now."""
-    records = field_records(documents.where(is_valid()), ["field_name"], placeholders=True)
-    fresh = materialize(as_requested(records).select(*_FIELD_KEY, "position"), "fresh-names")
-    comparable = lookup(stored, fresh.select(*PAIR).distinct(), PAIR, "left_semi")
+    valid_pairs, fresh = _pairs_and_names(documents)
+    comparable = lookup(stored.select(*FIELD_KEY), valid_pairs, PAIR, "left_semi")
     before, now = F.col("before"), F.col("now")
 
     def explores(condition: Column) -> Column:
         return F.sort_array(F.collect_list(F.when(condition, pair_label())))
 
     return (
-        stack_sides(
-            before=comparable.select(*_FIELD_KEY), now=fresh.where(is_record()).select(*_FIELD_KEY)
-        )
-        .groupBy(*_FIELD_KEY)
+        stack_sides(before=comparable, now=fresh)
+        .groupBy(*FIELD_KEY)
         .agg(F.bool_or(before).alias("before"), F.bool_or(now).alias("now"))
         .groupBy("field_name")
         .agg(
@@ -50,11 +52,11 @@ def seen_in_changes(documents: DataFrame, stored: DataFrame) -> DataFrame:
 
 def renamed_fields(documents: DataFrame, stored: DataFrame) -> DataFrame:
     """Pair a vanished name with a new one where each is the only such name with its signature."""
-    columns = (*_FIELD_KEY, *_SIGNATURE)
+    columns = (*FIELD_KEY, *_SIGNATURE)
     fresh = materialize(as_requested(field_records(documents, columns)).select(*columns), "fresh")
     rows = stack_sides(old=stored.select(*columns), new=fresh)
     one_sided = (
-        rows.groupBy(*_FIELD_KEY)
+        rows.groupBy(*FIELD_KEY)
         .agg((F.bool_or("old") != F.bool_or("new")).alias("one_sided"))
         .where("one_sided")
     )
@@ -64,10 +66,31 @@ def renamed_fields(documents: DataFrame, stored: DataFrame) -> DataFrame:
         return F.when(F.min(name) == F.max(name), F.min(name)).alias(f"{side}_name")
 
     return (
-        lookup(rows.where(F.col("sql").isNotNull()), one_sided, _FIELD_KEY)
+        lookup(rows.where(F.col("sql").isNotNull()), one_sided, FIELD_KEY)
         .groupBy(*PAIR, *_SIGNATURE)
         .agg(sole_name("old"), sole_name("new"))
         .select(*PAIR, "old_name", "new_name")
         .dropna(subset=["old_name", "new_name"])
         .distinct()
     )
+
+
+def dashboards_at_risk(documents: DataFrame, events: DataFrame) -> DataFrame:
+    """The fields that a dashboard has queried but that their explore no longer has."""
+    valid_pairs, fresh = _pairs_and_names(documents)
+    on_dashboards = events.where(F.col("dashboard_id").isNotNull())
+    needs = (
+        field_uses(on_dashboards, *PAIR, "dashboard_id", "ran_at")
+        .groupBy("dashboard_id", *FIELD_KEY)
+        .agg(F.count("*").alias("n_queries"), last_use())
+    )
+    unmet = lookup(needs, fresh.distinct(), FIELD_KEY, "left_anti")
+    return lookup(unmet, valid_pairs, PAIR, "left_semi")
+
+
+def _pairs_and_names(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From one parse, the pairs with a valid document and the field names in those documents."""
+    records = field_records(documents.where(is_valid()), ["field_name"], placeholders=True)
+    rows = materialize(as_requested(records).select(*FIELD_KEY, "position"), "fresh-names")
+    pairs = rows.where(is_first_of_response()).select(*PAIR)
+    return pairs, rows.where(is_record()).select(*FIELD_KEY)

@@ -15,12 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldatlas.functions.aggregates import total
-from fieldatlas.layout import PAIR
+from fieldatlas.layout import FIELD_KEY, PAIR
 from fieldatlas.operators.joins import lookup, salted_join
 from fieldatlas.operators.usage import distinct_queries, in_known_explore, used_names
 from fieldatlas.storage import materialize
 
-_FIELD_KEY = (*PAIR, "field_name")
 _PAIR_KEY = (*PAIR, "field_a", "field_b")
 
 
@@ -40,7 +39,7 @@ def fields_used_together(
     )
     items = baskets.withColumn("field_name", F.explode("names")).drop("names")
     frequent = materialize(
-        items.groupBy(*_FIELD_KEY)
+        items.groupBy(*FIELD_KEY)
         .agg(
             F.sum("weight").alias("n_uses"),
             (total(F.when(F.col("is_long"), F.col("weight"))) >= min_queries).alias("often_long"),
@@ -48,7 +47,7 @@ def fields_used_together(
         .where(F.col("n_uses") >= min_queries),
         "frequent-names",
     )
-    items = lookup(items, frequent, _FIELD_KEY)
+    items = lookup(items, frequent, FIELD_KEY)
 
     counts = _count_in_short_baskets(items.where(~F.col("is_long")))
     if not baskets.where("is_long").isEmpty():
@@ -92,7 +91,7 @@ def _add_long_baskets(counts: DataFrame, items: DataFrame) -> DataFrame:
 
 def _with_lift(pairs: DataFrame, frequent: DataFrame, baskets: DataFrame) -> DataFrame:
     for side in ("field_a", "field_b"):
-        uses = frequent.select(*_FIELD_KEY, "n_uses").toDF(*PAIR, side, f"{side}_uses")
+        uses = frequent.select(*FIELD_KEY, "n_uses").toDF(*PAIR, side, f"{side}_uses")
         pairs = lookup(pairs, uses, [*PAIR, side])
     explores = baskets.groupBy(*PAIR).agg(F.sum("weight").cast("double").alias("n_all"))
     by_chance = F.col("field_a_uses").cast("double") * F.col("field_b_uses")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,15 +28,12 @@ def shortest_paths(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     The columns `within` separate independent graphs. A node on a cycle reaches itself. The known
     depth doubles with each step, so a chain of n edges takes about log2(n) steps.
     """
-    ends = [*within, "source", "target"]
-    paths = GrowingTable("paths")
-    longest = paths.add(edges.select(*ends).distinct().withColumn("depth", F.lit(1)))
+    direct = edges.select(*within, "source", "target").distinct().withColumn("depth", F.lit(1))
+    paths = GrowingTable(direct, "paths")
     depth = 1
-    while not longest.isEmpty():
-        known = paths.read()
-        found = _extend(known, longest, within).where(F.col("depth") > depth)
+    while not (longest := _at_depth(paths.last_part, depth)).isEmpty():
+        paths.add(_extend(paths.read(), longest, within).where(F.col("depth") > depth))
         depth *= 2
-        longest = paths.add(found).where(F.col("depth") == depth)
     return paths.read()
 
 
@@ -49,24 +47,22 @@ def distances(start: str, edges: DataFrame, stride_budget: int = 20_000_000) ->
     onward = edges.where(F.col("target") != start)
     jumps = onward.select("source", "target", F.lit(1).alias("depth"))
     neighbours = jumps.where(F.col("source") == start).select("target", "depth").distinct()
-    reached = GrowingTable("reached")
-    frontier = reached.add(neighbours)
+    reached = GrowingTable(neighbours, "reached")
     n_steps = level = stride = 1
-    while not frontier.isEmpty():
+    while not (frontier := _at_depth(reached.last_part, level)).isEmpty():
         visited = reached.read()
         if n_steps >= _STEPS_BEFORE_STRIDES:
             ahead = jumps.join(visited, "target", "left_anti")
-            longest = ahead.where(F.col("depth") == stride)
+            longest = _at_depth(ahead, stride)
             if _count_extensions(ahead, longest) <= stride_budget:
                 jumps, stride = materialize(_extend(ahead, longest), "jumps"), stride * 2
-        found = (
+        reached.add(
             jumps.join(frontier.select(F.col("target").alias("source")), "source", "left_semi")
             .groupBy("target")
             .agg((F.min("depth") + level).alias("depth"))
             .join(visited, "target", "left_anti")
         )
         n_steps, level = n_steps + 1, level + stride
-        frontier = reached.add(found).where(F.col("depth") == level)
     return reached.read().toDF("node", "distance")
 
 
@@ -85,6 +81,10 @@ def components(edges: DataFrame, edges_per_merge: int = _EDGES_PER_MERGE) -> Dat
         links = _small_star(_large_star(links))
 
 
+def _at_depth(paths: DataFrame, depth: int) -> DataFrame:
+    return paths.where(F.col("depth") == depth)
+
+
 def _extend(paths: DataFrame, longest: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Shortest paths up to twice the depth of `longest`: each begins with one of those."""
     heads = longest.select(*within, "source", F.col("target").alias("via"), "depth")
@@ -112,12 +112,11 @@ def _count_extensions(paths: DataFrame, longest: DataFrame) -> float:
 def _merge_in_tasks(links: DataFrame, edges_per_merge: int) -> DataFrame:
     """Replace each bounded run of links by links from its nodes to their smallest relative."""
 
-    def merge(batches: Iterator) -> Iterator:
-        import pyarrow as pa
-
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def find(node):
             while (above := parent.get(node, node)) != node:
-                parent[node] = node = parent.get(above, above)
+                parent[node] = parent.get(above, above)
+                node = parent[node]
             return node
 
         def stars(schema):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldatlas.functions.aggregates import total
@@ -127,6 +127,21 @@ def sql_permission_gaps(inventory: DataFrame) -> DataFrame:
     )
 
 
+def primary_key_gaps(inventory: DataFrame) -> DataFrame:
+    """Views with measures that have no primary key or several, so that a join can inflate them."""
+
+    def n_names(condition: Column) -> Column:
+        return F.count_distinct(F.when(condition, F.col("field_name")))
+
+    is_key, is_measure = F.col("primary_key"), F.col("category") == "measure"
+    return (
+        inventory.where((F.col("view_name") != "") & (is_key | is_measure))
+        .groupBy(*PAIR, "view_name")
+        .agg(n_names(is_key).alias("n_primary_keys"), n_names(is_measure).alias("n_measures"))
+        .where((F.col("n_primary_keys") != 1) & (F.col("n_measures") > 0))
+    )
+
+
 def usage_quantiles(inventory: DataFrame, accuracy: int = 2000) -> DataFrame:
     """The spread of `times_used` per category and type; ranks are off by at most 1/`accuracy`."""
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}

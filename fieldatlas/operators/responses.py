@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from http import HTTPStatus
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,3 +40,37 @@ def listed_responses(
     return attach_responses(
         filter_pairs(listed_pairs(listing), model, explore), filter_pairs(responses, model, explore)
     )
+
+
+def retry_plan(listing: DataFrame, responses: DataFrame) -> DataFrame:
+    """The listed pairs whose newest request failed or was never made, with the `action` to take.
+
+    That is `request` if it was never made, `retry` after a timeout, throttling or a server error,
+    `delist` if the server does not know the explore, and else `investigate`.
+    """
+    requests = responses.withColumn("answered", F.col("payload").isNotNull())
+    history = (
+        requests.select(*PAIR, *RESPONSE_ORDER, "http_status", "answered")
+        .distinct()
+        .groupBy(*PAIR)
+        .agg(
+            F.max(F.struct(*RESPONSE_ORDER, "http_status", "answered")).alias("newest"),
+            F.count("*").alias("n_requests"),
+            F.bool_or("answered").alias("answered_before"),
+        )
+    )
+    status = F.col("newest.http_status")
+    action = (
+        F.when(F.isnull("newest"), "request")
+        .when(status == HTTPStatus.NOT_FOUND.value, "delist")
+        .when(status.isNull() | (status == HTTPStatus.TOO_MANY_REQUESTS.value), "retry")
+        .when(status >= HTTPStatus.INTERNAL_SERVER_ERROR.value, "retry")
+        .otherwise("investigate")
+    )
+    return (
+        listed_pairs(listing)
+        .join(history, list(PAIR), "left")
+        .where(~F.col("newest.answered").eqNullSafe(True))
+        .select(*PAIR, action.alias("action"), status, "n_requests", "answered_before")
+        .fillna({"n_requests": 0, "answered_before": False})
+    )

@@ -6,7 +6,7 @@ Three definitions describe an explore document. Their properties give the paths
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ SNAPSHOT_ORDER = ("fetched_at", "spec_id")
 
 # The keys of a Swagger property that make up its type.
 _PROPERTY = "struct<type: variant, `$ref`: variant, items: variant>"
+_DEFINITION = f"struct<properties: map<string, {_PROPERTY}>, required: array<string>>"
 
 
 @dataclass(frozen=True)
@@ -51,9 +52,15 @@ def parse_specs(snapshots: DataFrame, names: Definitions = DEFAULT_DEFINITIONS)
     json = F.col("json")
     opened = jv.with_json_object(snapshots, "payload").withColumns(
         {
-            "explore": _properties(names.explore),
-            "fieldset": _prefixed(_properties(names.fieldset), F.lit("fields.")),
-            "field": _properties(names.field),
+            column: jv.member(json, f"definitions.{name}", _DEFINITION)
+            for column, name in asdict(names).items()
+        }
+    )
+    opened = opened.withColumns(
+        {
+            "explore": _properties(F.col("explore")),
+            "fieldset": _prefixed(_properties(F.col("fieldset")), F.lit("fields.")),
+            "field": _properties(F.col("field")),
         }
     )
     field_arrays = F.filter("fieldset", lambda a: a["api_type"] == f"array<{names.field}>")
@@ -92,11 +99,9 @@ def field_mapping(specs: DataFrame, baseline: DataFrame) -> DataFrame:
     return mapped.select(*paths.columns, "output_column")
 
 
-def _properties(definition: str) -> Column:
+def _properties(definition: Column) -> Column:
     """A definition's properties as paths; null if it has no `properties` object."""
-    json, root = F.col("json"), f"definitions.{definition}"
-    properties = jv.member(json, f"{root}.properties", f"map<string, {_PROPERTY}>")
-    required = F.transform(jv.member(json, f"{root}.required", "array<variant>"), jv.only_text)
+    required = definition["required"]
 
     def path(entry: Column) -> Column:
         return F.struct(
@@ -105,7 +110,7 @@ def _properties(definition: str) -> Column:
             F.array_contains(required, entry["key"]).eqNullSafe(True).alias("required"),
         )
 
-    return F.transform(F.map_entries(properties), path)
+    return F.transform(F.map_entries(definition["properties"]), path)
 
 
 def _prefixed(paths: Column, prefix: Column) -> Column:

@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 
 from fieldatlas.functions.aggregates import or_zero
 from fieldatlas.functions.sketches import approx_distinct
-from fieldatlas.layout import PAIR
-
-_FIELD_KEY = [*PAIR, "field_name"]
+from fieldatlas.layout import FIELD_KEY, PAIR
 
 
 def used_names() -> Column:
     return F.array_except("field_names", F.array(F.lit(None).cast("string")))
 
 
+def last_use() -> Column:
+    return F.max("ran_at").cast("date").alias("last_used_on")
+
+
 def in_known_explore(events: DataFrame) -> DataFrame:
     """The log rows that name both a model and an explore."""
     return events.where(F.col("model_name").isNotNull() & F.col("explore_name").isNotNull())
@@ -39,18 +41,18 @@ def field_uses(events: DataFrame, *columns: str) -> DataFrame:
 
 def field_usage(inventory: DataFrame, events: DataFrame) -> DataFrame:
     """For each field that is stored or queried: its stored usage, queries, users and last use."""
-    stored = inventory.groupBy(*_FIELD_KEY).agg(F.sum("times_used").alias("stored_times_used"))
+    stored = inventory.groupBy(*FIELD_KEY).agg(F.sum("times_used").alias("stored_times_used"))
     logged = (
         field_uses(in_known_explore(events), *PAIR, "user_id", "ran_at")
-        .groupBy(*_FIELD_KEY)
+        .groupBy(*FIELD_KEY)
         .agg(
             F.count("*").alias("n_queries"),
             F.count_distinct("user_id").alias("n_users"),
-            _last_use(),
+            last_use(),
         )
     )
-    return stored.join(logged, _FIELD_KEY, "full").select(
-        *_FIELD_KEY,
+    return stored.join(logged, list(FIELD_KEY), "full").select(
+        *FIELD_KEY,
         F.col("stored_times_used").isNotNull().alias("in_inventory"),
         "stored_times_used",
         or_zero("n_queries").alias("n_queries"),
@@ -62,15 +64,15 @@ def field_usage(inventory: DataFrame, events: DataFrame) -> DataFrame:
 def dashboard_lineage(inventory: DataFrame, events: DataFrame) -> DataFrame:
     """The source files that define what each dashboard queries."""
     on_dashboards = events.where(F.col("dashboard_id").isNotNull())
-    files = inventory.where(F.col("source_file_path") != "").select(*_FIELD_KEY, "source_file_path")
+    files = inventory.where(F.col("source_file_path") != "").select(*FIELD_KEY, "source_file_path")
     return (
         field_uses(on_dashboards, *PAIR, "dashboard_id", "ran_at")
-        .join(files.distinct(), _FIELD_KEY)
+        .join(files.distinct(), list(FIELD_KEY))
         .groupBy("dashboard_id", "source_file_path")
         .agg(
             F.count_distinct("field_name").alias("n_fields"),
             F.count_distinct("query_id").alias("n_queries"),
-            _last_use(),
+            last_use(),
         )
     )
 
@@ -100,9 +102,5 @@ def approx_field_audience(events: DataFrame) -> DataFrame:
         .select("user_id", "ran_at", F.explode("field_names").alias("field_name"))
         .where(F.col("field_name").isNotNull())
         .groupBy("field_name")
-        .agg(approx_distinct("user_id").alias("approx_users"), _last_use())
+        .agg(approx_distinct("user_id").alias("approx_users"), last_use())
     )
-
-
-def _last_use() -> Column:
-    return F.max("ran_at").cast("date").alias("last_used_on")

@@ -7,12 +7,14 @@ document's own row, before any unnesting, so it needs no shuffle and works on st
 from __future__ import annotations
 
 import functools
+import itertools
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldatlas.functions import json_values as jv
-from fieldatlas.layout import FIELD_ARRAYS, PAIR, Attribute, Kind, Origin, attributes_from
+from fieldatlas.layout import FIELD_ARRAYS, PAIR, Kind, Origin, attributes_from
 from fieldatlas.operators.documents import STRICT, Reading, field_objects, open_documents
 
 OK = "ok"
@@ -88,24 +90,38 @@ def violations(responses: DataFrame) -> DataFrame:
     """Every value that makes a document invalid: its `path`, `field_name` and `reason`."""
     shapes = [_violation(F.lit(path), value) for path, value in _misshapen(STRICT).items()]
     own_keys = F.when(_has_field_object(), _key_violations(F.col("explore"), Origin.DOCUMENT))
-    in_arrays = F.transform("field_arrays", _array_violations)
+    in_arrays = F.transform(_elements(), _element_violations)
     found = F.flatten(F.array_compact(F.concat(F.array(F.array(*shapes), own_keys), in_arrays)))
     return open_documents(responses).select(*PAIR, F.inline(F.array_compact(found)))
 
 
-def _is_rejected(values: Column, attribute: Attribute, allow_nulls: bool = False) -> Column:
-    value = values[attribute.key]
-    rejected = value.isNotNull() & ~_ACCEPTS[attribute.kind](value)
+def violation_summary(found: DataFrame) -> DataFrame:
+    """`violations` counted by API path and reason, which shows what loses the most explores."""
+    api_path = F.regexp_replace("path", r"\[[0-9]+\]", "[]").alias("api_path")
+    return found.groupBy(api_path, "reason").agg(
+        F.count("*").alias("n_violations"), F.count_distinct(*PAIR).alias("n_explores")
+    )
+
+
+def _is_rejected(value: Column, kind: Kind, allow_nulls: bool = False) -> Column:
+    rejected = value.isNotNull() & ~_ACCEPTS[kind](value)
     return rejected & ~F.is_variant_null(value) if allow_nulls else rejected
 
 
-def _first_rejected_key(values: Column, origin: Origin, allow_nulls: bool) -> Column:
-    return F.coalesce(
-        *(
-            F.when(_is_rejected(values, attribute, allow_nulls), attribute.key)
-            for attribute in attributes_from(origin)
-        )
-    )
+def _by_kind(holder: Column, origin: Origin) -> Iterator[tuple[Kind, Column, Column]]:
+    """An object's keys and values as arrays, kind by kind, so that a plan states each rule once."""
+    for kind in Kind:
+        keys = [attribute.key for attribute in attributes_from(origin) if attribute.kind is kind]
+        if keys:
+            yield kind, F.lit(keys), F.array(*(holder[key] for key in keys))
+
+
+def _first_rejected_key(holder: Column, origin: Origin, allow_nulls: bool) -> Column:
+    def among(kind: Kind, keys: Column, values: Column) -> Column:
+        rejected = F.transform(values, lambda value: _is_rejected(value, kind, allow_nulls))
+        return F.get(keys, F.array_position(rejected, True).cast("int") - 1)
+
+    return F.coalesce(*itertools.starmap(among, _by_kind(holder, origin)))
 
 
 def _has_field_object() -> Column:
@@ -153,23 +169,36 @@ def _violation(path: Column, value: Column, field_name: Column | None = None) ->
     return F.when(value.isNotNull(), finding)
 
 
-def _key_violations(values: Column, origin: Origin, *path: Column) -> Column:
-    name = jv.only_text(values["name"]) if origin is Origin.FIELD else None
+def _key_violations(holder: Column, origin: Origin, *path: Column) -> Column:
+    name = jv.only_text(holder["name"]) if origin is Origin.FIELD else None
+
+    def among(kind: Kind, keys: Column, values: Column) -> Column:
+        def of_key(key: Column, value: Column) -> Column:
+            finding = _violation(F.concat_ws(".", *path, key), value, name)
+            return F.when(_is_rejected(value, kind), finding)
 
-    def of_key(attribute: Attribute) -> Column:
-        key_path = F.concat_ws(".", *path, F.lit(attribute.key))
-        finding = _violation(key_path, values[attribute.key], name)
-        return F.when(_is_rejected(values, attribute), finding)
+        return F.zip_with(keys, values, of_key)
 
-    return F.array(*map(of_key, attributes_from(origin)))
+    return F.concat(*itertools.starmap(among, _by_kind(holder, origin)))
 
 
-def _array_violations(array: Column, index: Column) -> Column:
-    name = F.get(F.lit(list(FIELD_ARRAYS)), index)
+def _elements() -> Column:
+    """The elements of all four arrays: `path`, and `field` or, if it is no object, `stray`."""
+
+    def of_array(index: int, name: str) -> Column:
+        fields = F.col("field_arrays")[index]
+        untyped = jv.member(F.col("json"), f"fields.{name}", "array<variant>")
+        strays = F.when(F.exists(fields, F.isnull), untyped).otherwise(F.array())
+        return F.transform(
+            F.arrays_zip(fields.alias("field"), strays.alias("stray")),
+            lambda element, i: element.withField("path", F.format_string(f"fields.{name}[%d]", i)),
+        )
+
+    arrays = itertools.starmap(of_array, enumerate(FIELD_ARRAYS))
+    return F.flatten(F.array_compact(F.array(*arrays)))
 
-    def of_element(field: Column, position: Column) -> Column:
-        path = F.format_string("fields.%s[%d]", name, position)
-        stray = F.array(_violation(path, jv.member_at(F.col("json"), path)))
-        return F.when(field.isNull(), stray).otherwise(_key_violations(field, Origin.FIELD, path))
 
-    return F.flatten(F.transform(array, of_element))
+def _element_violations(element: Column) -> Column:
+    field, path = element["field"], element["path"]
+    no_object = F.array(_violation(path, element["stray"]))
+    return F.when(field.isNull(), no_object).otherwise(_key_violations(field, Origin.FIELD, path))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldatlas.functions.aggregates import fingerprint, or_zero, total
-from fieldatlas.layout import FIELD_ARRAYS, GRAIN, PAIR
+from fieldatlas.layout import FIELD_ARRAYS, FIELD_KEY, GRAIN, PAIR
 from fieldatlas.operators.joins import lookup, stack_sides
 from fieldatlas.operators.listing import listed_pairs
 from fieldatlas.operators.profiling import array_sizes
@@ -31,8 +31,6 @@ CRITICAL_COLUMNS = (
     "times_used",
 )
 
-_FIELD_KEY = (*PAIR, "field_name")
-
 
 def verify_presence(
     expected: DataFrame, actual: DataFrame, key: Sequence[str] = GRAIN
@@ -106,7 +104,7 @@ def verify_coverage(listing: DataFrame, actual: DataFrame) -> DataFrame:
     )
 
 
-def field_digests(rows: DataFrame, key: Sequence[str] = _FIELD_KEY) -> DataFrame:
+def field_digests(rows: DataFrame, key: Sequence[str] = FIELD_KEY) -> DataFrame:
     """Per key, `n_rows` and the `digest` of their critical columns, null if they disagree."""
     lowest, highest = F.min("digest"), F.max("digest")
     return (
@@ -132,10 +130,10 @@ def verify_report(documents: DataFrame, actual: DataFrame) -> DataFrame:
     named = F.col("field_name").isNotNull()
     names = (
         stack_sides(
-            expected=records.select(*_FIELD_KEY, digest, is_valid().alias("verifiable")),
-            actual=actual.select(*_FIELD_KEY, digest, F.lit(False).alias("verifiable")),
+            expected=records.select(*FIELD_KEY, digest, is_valid().alias("verifiable")),
+            actual=actual.select(*FIELD_KEY, digest, F.lit(False).alias("verifiable")),
         )
-        .groupBy(*_FIELD_KEY)
+        .groupBy(*FIELD_KEY)
         .agg(
             F.bool_or("verifiable").alias("verifiable"),
             F.count_if(F.col("expected") & named).alias("expected"),
@@ -170,12 +168,12 @@ def verify_responses(documents: DataFrame, stored_digests: DataFrame) -> DataFra
     Extra names are counted as the stored names less the matched ones, so an explore's stored rows
     are not copied for each of its responses.
     """
-    fresh = field_digests(critical_records(documents.where(is_valid())), ["fetch_id", *_FIELD_KEY])
-    stored = stored_digests.toDF(*_FIELD_KEY, "n_stored", "stored_digest")
+    fresh = field_digests(critical_records(documents.where(is_valid())), ["fetch_id", *FIELD_KEY])
+    stored = stored_digests.toDF(*FIELD_KEY, "n_stored", "stored_digest")
     matched = F.col("n_stored").isNotNull()
     agrees = (F.col("digest") == F.col("stored_digest")).eqNullSafe(True)
     verdicts = (
-        lookup(fresh, stored, _FIELD_KEY, "left")
+        lookup(fresh, stored, FIELD_KEY, "left")
         .groupBy("fetch_id", *PAIR)
         .agg(
             F.count_if(F.col("field_name").isNotNull() & ~matched).alias("n_missing"),

@@ -16,7 +16,7 @@ from fieldatlas.operators.responses import attach_responses
 from fieldatlas.operators.seen_in import pad_seen_in
 from fieldatlas.operators.validation import check_documents, failures
 from fieldatlas.sources.commits import CommitLog
-from fieldatlas.storage import materialize_parts
+from fieldatlas.storage import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -50,14 +50,17 @@ class ResumableExtraction:
         extracted_at = extracted_at or run_time()
 
         slice_of_pair = F.pmod(F.xxhash64(*PAIR), self._n_slices)
-        slices = materialize_parts(attach_responses(pending, responses), slice_of_pair, "pending")
-        due = slices[:max_slices]
-        for requests in due:
-            spread = not requests.where(F.col("n_listed") > COPIES_PER_TASK).isEmpty()
-            outcomes = outcome_rows(check_documents(requests), extracted_at)
-            self._log.append(repeat_as_listed(outcomes, spread))
-        logger.info("Extracted %d of %d unfinished slices", len(due), len(slices))
-        return len(due) == len(slices)
+        most_listed = dict(pending.groupBy(slice_of_pair).agg(F.max("n_listed")).collect())
+        due = sorted(most_listed)[:max_slices]
+        is_due = slice_of_pair.isin(due)
+        requests = attach_responses(pending.where(is_due), responses.where(is_due))
+        staged = materialize(requests.withColumn("slice", slice_of_pair), "pending", ["slice"])
+        for number in due:
+            documents = check_documents(staged.where(F.col("slice") == number))
+            spread = most_listed[number] > COPIES_PER_TASK
+            self._log.append(repeat_as_listed(outcome_rows(documents, extracted_at), spread))
+        logger.info("Extracted %d of %d unfinished slices", len(due), len(most_listed))
+        return len(due) == len(most_listed)
 
     def records(self) -> DataFrame:
         """The rows so far, in layout 1.1.0 with the seen-in columns still empty."""

@@ -1,13 +1,11 @@
-"""Queries on each pair's current response, whether or not the pair is listed."""
+"""Queries on the landed responses themselves."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldatlas.operators import profiling
-from fieldatlas.operators.responses import current_responses
-from fieldatlas.operators.validation import violations
+from fieldatlas.operators import profiling, responses, validation
 from fieldatlas.queries.sql_parts import DOCUMENTS, PAIRS, RESPONSES, length, text
 from fieldatlas.sources.landing import land_responses, read_responses
 from fieldatlas.sources.tables import EXPLORE_DOCS, MODEL_LISTING, SPEC_BASELINE
@@ -32,7 +30,7 @@ FROM responses WHERE is_current AND payload IS NOT NULL"""
 
 def validate_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every null or mistyped value that makes a document unusable, located by its JSON path."""
-    return violations(_current(spark, data_dir))
+    return validation.violations(_current(spark, data_dir))
 
 
 VALIDATE_FIELDS_SQL = f"""
@@ -42,6 +40,38 @@ SELECT model_name, explore_name, path, field_name,
 FROM violations JOIN responses USING (fetch_id) WHERE is_current"""
 
 
+def violation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which keys make how many explores unusable, and why: what to repair first."""
+    return validation.violation_summary(validate_fields(spark, data_dir))
+
+
+VIOLATION_SUMMARY_SQL = f"""
+SELECT regexp_replace(path, '[0-9]+', '') AS api_path, reason, count(*) AS n_violations,
+    count(DISTINCT (model_name, explore_name)) AS n_explores
+FROM ({VALIDATE_FIELDS_SQL}) GROUP BY ALL"""
+
+
+def fetch_retry_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed explores that lack a payload, and whether asking again is likely to help."""
+    listing = MODEL_LISTING.read(spark, data_dir)
+    return responses.retry_plan(listing, EXPLORE_DOCS.read(spark, data_dir))
+
+
+FETCH_RETRY_PLAN_SQL = f"""
+WITH {PAIRS}, {RESPONSES},
+history AS (
+    SELECT model_name, explore_name, count(*) AS n, count(payload) AS n_answered,
+        max(http_status) FILTER (is_current) AS http_status,
+        bool_or(is_current AND payload IS NOT NULL) AS is_answered
+    FROM responses GROUP BY ALL)
+SELECT DISTINCT model_name, explore_name,
+    CASE WHEN n IS NULL THEN 'request' WHEN http_status = 404 THEN 'delist'
+        WHEN http_status IS NULL OR http_status = 429 OR http_status >= 500 THEN 'retry'
+        ELSE 'investigate' END AS action,
+    http_status, coalesce(n, 0) AS n_requests, coalesce(n_answered, 0) > 0 AS answered_before
+FROM pairs LEFT JOIN history USING (model_name, explore_name) WHERE is_answered IS NOT TRUE"""
+
+
 def explore_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of dimensions, measures, filters, parameters and joins in each document."""
     return profiling.explore_profile(_current(spark, data_dir))
@@ -165,4 +195,4 @@ GROUP BY ALL"""
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_responses(EXPLORE_DOCS.read(spark, data_dir))
+    return responses.current_responses(EXPLORE_DOCS.read(spark, data_dir))

@@ -111,6 +111,19 @@ SELECT model_name, count(*) AS n_dimensions, count(*) - count(sql) AS n_without_
 FROM stored_fields WHERE category = 'dimension' GROUP BY ALL"""
 
 
+def primary_key_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views whose measures a join can inflate, because they have no primary key or several."""
+    return reports.primary_key_gaps(STORED_FIELDS.read(spark, data_dir))
+
+
+PRIMARY_KEY_GAPS_SQL = """
+SELECT model_name, explore_name, view_name,
+    count(DISTINCT field_name) FILTER (primary_key) AS n_primary_keys,
+    count(DISTINCT field_name) FILTER (category = 'measure') AS n_measures
+FROM stored_fields WHERE view_name <> ''
+GROUP BY ALL HAVING n_primary_keys <> 1 AND n_measures > 0"""
+
+
 def usage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of usage for each category and type, for setting clean-up thresholds."""
     return reports.usage_quantiles(STORED_FIELDS.read(spark, data_dir))

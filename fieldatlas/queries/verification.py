@@ -17,11 +17,12 @@ from fieldatlas.queries.sql_parts import (
     LABEL,
     PAIRS,
     RESPONSES,
+    USES,
     differing_cells,
     length,
 )
 from fieldatlas.sources.sinks import Format
-from fieldatlas.sources.tables import EXPLORE_DOCS, MODEL_LISTING, STORED_FIELDS
+from fieldatlas.sources.tables import EXPLORE_DOCS, MODEL_LISTING, STORED_FIELDS, USAGE_EVENTS
 from fieldatlas.storage import scratch_path
 
 
@@ -152,5 +153,21 @@ SELECT DISTINCT model_name, explore_name, old_name, new_name
 FROM vanished JOIN appeared USING (model_name, explore_name, view_name, field_type, sql)"""
 
 
+def dashboards_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboards that have queried a field which the server no longer returns for that explore."""
+    events = USAGE_EVENTS.read(spark, data_dir)
+    return changes.dashboards_at_risk(_documents(spark, data_dir), events)
+
+
+DASHBOARDS_AT_RISK_SQL = f"""
+WITH {DOCUMENTS}, {USES}
+SELECT dashboard_id, model_name, explore_name, field_name, count(*) AS n_queries,
+    max(ran_at)::DATE AS last_used_on
+FROM uses
+SEMI JOIN (FROM checked WHERE is_current AND is_valid) USING (model_name, explore_name)
+ANTI JOIN requested_records USING (model_name, explore_name, field_name)
+WHERE dashboard_id IS NOT NULL GROUP BY ALL"""
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_documents(current_responses(EXPLORE_DOCS.read(spark, data_dir)))

@@ -25,13 +25,12 @@ _DEFAULT_SETTINGS = {
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # A payload or a seen-in list can take megabytes, and the default batch holds 4,096 of them.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
 
-# Further defaults for a cluster.
-_CLUSTER_SETTINGS = {
-    # Shuffles start out fine-grained, and adaptive execution merges what turns out to be small.
-    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "16384",
-    # The streams remember every id that they have seen, which soon outgrows the heap.
+# The streams remember every id that they have seen, which on a cluster soon outgrows the heap.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -47,11 +46,16 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    if runs_locally(spark):
-        sizing = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    else:
-        sizing = _CLUSTER_SETTINGS
-    for key, value in (_DEFAULT_SETTINGS | sizing).items():
+    for key, value in (_DEFAULT_SETTINGS | _sizing(spark)).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+def _sizing(spark: SparkSession) -> dict[str, str]:
+    """On a cluster, shuffles start out fine-grained and adaptive execution merges what is small."""
+    n_cores = spark.sparkContext.defaultParallelism
+    if runs_locally(spark):
+        return {"spark.sql.shuffle.partitions": str(n_cores)}
+    initial = str(max(1024, 8 * n_cores))
+    return {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": initial, **STATE_ON_DISK}

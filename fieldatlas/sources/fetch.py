@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fieldatlas.layout import PAIR
-from fieldatlas.operators.listing import filter_pairs, listed_pairs
+from fieldatlas.operators.listing import enumerate_pairs, filter_pairs
 from fieldatlas.sources.tables import EXPLORE_DOCS
 from fieldatlas.storage import literal_glob
 
@@ -35,7 +35,13 @@ def fetch_explores(
     explore: str | None = None,
     concurrency: int = 10,
 ) -> DataFrame:
-    """Request each listed pair once, add the responses to the folder `path`, and read that back.
+    """`fetch_pairs` for the listed explores that pass the filters."""
+    pairs = filter_pairs(enumerate_pairs(listing), model, explore)
+    return fetch_pairs(pairs, lookup, path, concurrency)
+
+
+def fetch_pairs(pairs: DataFrame, lookup: Lookup, path: str, concurrency: int = 10) -> DataFrame:
+    """Request each distinct pair once, add the responses to the folder `path`, and read that back.
 
     `concurrency` tasks make one request at a time each; keep speculation off to hold that bound. A
     failed request becomes a row. If `lookup` is a context manager, each task enters it once, which
@@ -44,14 +50,15 @@ def fetch_explores(
     if concurrency < 1:
         raise ValueError("concurrency must be at least 1")
     schema = StructType.fromDDL(EXPLORE_DOCS.schema)
-    pairs = filter_pairs(listed_pairs(listing), model, explore).select(*PAIR)
     responses = (
-        pairs.repartition(concurrency, F.xxhash64(*PAIR))
+        pairs.select(*PAIR)
+        .distinct()
+        .repartition(concurrency)
         .sortWithinPartitions(*PAIR)
         .mapInArrow(_requester(lookup, to_arrow_schema(schema)), schema)
     )
     responses.write.mode("append").parquet(path)
-    return listing.sparkSession.read.schema(schema).parquet(literal_glob(path))
+    return pairs.sparkSession.read.schema(schema).parquet(literal_glob(path))
 
 
 def describe_responses(responses: DataFrame) -> DataFrame:
@@ -74,8 +81,8 @@ def _requester(lookup: Lookup, schema: pa.Schema) -> Callable:
             answer = lookup(pair["model_name"], pair["explore_name"])
         except Exception as failure:
             answer = {"error": f"{type(failure).__name__}: {failure}"}
-        if isinstance(answer, str):
-            answer = {"http_status": 200, "payload": answer}
+        if not isinstance(answer, Mapping):
+            answer = {} if answer is None else {"http_status": 200, "payload": answer}
         failed = answer.get("payload") is None
         error = (answer.get("error") or "the answer has no body") if failed else None
         now = datetime.now(UTC).replace(tzinfo=None)

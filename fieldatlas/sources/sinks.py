@@ -142,7 +142,7 @@ def _read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
             return F.coalesce(cell, F.lit(""))
         return cell.cast(field.dataType)
 
-    header = spark.read.text(path).first()
+    header = spark.read.text(path).where(F.col("_metadata.file_block_start") == 0).first()
     names = header.value.split(",") if header else schema.names
     reader = spark.read.schema(T.StructType([T.StructField(n, T.StringType()) for n in names]))
     cells = reader.options(**_CSV_DIALECT).csv(

@@ -10,9 +10,6 @@ from pyspark.sql.types import StructType
 from fieldatlas.layout import RECORD_SCHEMA
 from fieldatlas.storage import literal_glob
 
-# Bounds a micro-batch, and with it the most that one hot key can bring to a single task.
-_DEFAULT_BATCH_BYTES = 8 << 30
-
 
 @dataclass(frozen=True)
 class Table:
@@ -28,14 +25,22 @@ class Table:
         return spark.read.schema(self.schema).parquet(literal_glob(self.path(data_dir)))
 
     def stream(
-        self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        files_per_batch: int | None = None,
+        bytes_per_batch: int = 1 << 30,
     ) -> DataFrame:
-        """The table as a stream that picks up files as they land."""
+        """The table as a stream that picks up files as they land.
+
+        A batch is bounded in files or else in bytes, which also bounds what one hot key can bring
+        to a single task. Raise the bound with the size of the cluster.
+        """
         reader = spark.readStream.schema(self.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         else:
-            reader = reader.option("maxBytesPerTrigger", _DEFAULT_BATCH_BYTES)
+            reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
         # A file stream refuses the path of a single file, but takes a pattern that matches one.
         return reader.parquet(f"{literal_glob(str(data_dir))}/{{{self.name}.parquet}}")
 

@@ -6,12 +6,12 @@ import functools
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -32,40 +32,26 @@ def scratch_table(spark: SparkSession, purpose: str) -> tuple[str, str]:
     return f"{purpose}_{uuid.uuid4().hex}", scratch_path(spark, purpose)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once into a scratch table, which cuts lineage and outlives any executor."""
-    return GrowingTable(purpose).add(rows)
-
-
-def materialize_parts(rows: DataFrame, part: Column, purpose: str) -> list[DataFrame]:
-    """Like `materialize`, but cut in one pass into a table for each of the few values of `part`."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
-    rows.withColumn("part", part).write.partitionBy("part").parquet(path)
-    folders = sorted(list_paths(spark, path, "part=*"))
-    return [spark.read.schema(rows.schema).parquet(literal_glob(folder)) for folder in folders]
+    return _read_like(rows, [_store(rows, purpose, partition_by)])
 
 
 class GrowingTable:
     """A scratch table to which an iterative job adds one part per step."""
 
-    def __init__(self, purpose: str) -> None:
+    def __init__(self, first_part: DataFrame, purpose: str) -> None:
         self._purpose = purpose
-        self._parts: list[str] = []
-        self._reader: DataFrameReader | None = None
-
-    def add(self, rows: DataFrame) -> DataFrame:
-        """Store `rows` as a new part and return that part."""
-        spark = rows.sparkSession
-        path = scratch_path(spark, self._purpose)
-        rows.write.parquet(path)
-        self._parts.append(literal_glob(path))
-        self._reader = spark.read.schema(rows.schema)
-        return self._reader.parquet(self._parts[-1])
+        self._paths = [_store(first_part, purpose)]
+        self.last_part = _read_like(first_part, self._paths)
+
+    def add(self, part: DataFrame) -> None:
+        self._paths.append(_store(part, self._purpose))
+        self.last_part = _read_like(part, self._paths[-1:])
 
     def read(self) -> DataFrame:
         """All parts so far, in a single scan."""
-        return self._reader.parquet(*self._parts)
+        return _read_like(self.last_part, self._paths)
 
 
 @contextmanager
@@ -95,6 +81,16 @@ def literal_glob(path: str) -> str:
     return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
 
 
+def _store(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> str:
+    path = scratch_path(rows.sparkSession, purpose)
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return path
+
+
+def _read_like(rows: DataFrame, paths: Sequence[str]) -> DataFrame:
+    return rows.sparkSession.read.schema(rows.schema).parquet(*map(literal_glob, paths))
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:

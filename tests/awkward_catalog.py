@@ -109,6 +109,7 @@ def _stored_fields(chance):
             "explore_view_name": ("v", ""),
             "category": ("dimension", "dimension", "measure", ""),
             "dimension_group": (None, None, "", "v.created"),
+            "primary_key": (False, False, True),
             "tags": ([], ["pii", "b"], ["b", "pii"]),
             "suggest_dimension": ("", "", "v.a", "gone"),
             "suggest_explore": ("", "z"),

@@ -47,33 +47,50 @@ def _texts(value):
     return [_text(element) for element in value]
 
 
-def _rules(*groups):
-    """{JSON key: (column, conversion, default)} from groups of `key` or `key>column` words."""
-    return {
-        entry.partition(">")[0]: (entry.rpartition(">")[2], convert, default)
-        for convert, default, entries in groups
-        for entry in entries.split()
-    }
-
-
-DOCUMENT_RULES = _rules(
-    (_text, "", "project_name name>explore_name label>explore_label"),
-    (_text, "", "connection_name>explore_connection view_name>explore_view_name"),
-    (_optional_text, None, "description>explore_description group_label>explore_group_label"),
-    (_flag, False, "hidden>explore_hidden"),
-)
-
-FIELD_RULES = _rules(
-    (_text, "", "name>field_name category type>field_type label label_short description"),
-    (_text, "", "view>view_name view_label original_view source_file source_file_path scope"),
-    (_text, "", "suggest_dimension suggest_explore"),
-    (_text_or_blank, "", "field_group_label>group_label"),
-    (_optional_text, None, "sql dimension_group value_format value_format_name"),
-    (_flag, False, "is_numeric is_timeframe is_fiscal is_filter dynamic hidden primary_key"),
-    (_flag, True, "sortable can_filter"),
-    (_texts, [], "tags"),
-    (_count, 0, "times_used"),
-)
+# For each JSON key: its column, its conversion, and the default if it is missing.
+DOCUMENT_RULES = {
+    "project_name": ("project_name", _text, ""),
+    "name": ("explore_name", _text, ""),
+    "label": ("explore_label", _text, ""),
+    "description": ("explore_description", _optional_text, None),
+    "group_label": ("explore_group_label", _optional_text, None),
+    "hidden": ("explore_hidden", _flag, False),
+    "connection_name": ("explore_connection", _text, ""),
+    "view_name": ("explore_view_name", _text, ""),
+}
+
+FIELD_RULES = {
+    "name": ("field_name", _text, ""),
+    "category": ("category", _text, ""),
+    "type": ("field_type", _text, ""),
+    "is_numeric": ("is_numeric", _flag, False),
+    "is_timeframe": ("is_timeframe", _flag, False),
+    "is_fiscal": ("is_fiscal", _flag, False),
+    "is_filter": ("is_filter", _flag, False),
+    "dynamic": ("dynamic", _flag, False),
+    "label": ("label", _text, ""),
+    "label_short": ("label_short", _text, ""),
+    "description": ("description", _text, ""),
+    "view": ("view_name", _text, ""),
+    "view_label": ("view_label", _text, ""),
+    "original_view": ("original_view", _text, ""),
+    "field_group_label": ("group_label", _text_or_blank, ""),
+    "hidden": ("hidden", _flag, False),
+    "sql": ("sql", _optional_text, None),
+    "source_file": ("source_file", _text, ""),
+    "source_file_path": ("source_file_path", _text, ""),
+    "dimension_group": ("dimension_group", _optional_text, None),
+    "scope": ("scope", _text, ""),
+    "primary_key": ("primary_key", _flag, False),
+    "value_format": ("value_format", _optional_text, None),
+    "value_format_name": ("value_format_name", _optional_text, None),
+    "sortable": ("sortable", _flag, True),
+    "can_filter": ("can_filter", _flag, True),
+    "suggest_dimension": ("suggest_dimension", _text, ""),
+    "suggest_explore": ("suggest_explore", _text, ""),
+    "tags": ("tags", _texts, []),
+    "times_used": ("times_used", _count, 0),
+}
 
 
 def parse(payload):

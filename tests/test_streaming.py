@@ -8,6 +8,7 @@ from fieldatlas.operators.drift import Baseline
 from fieldatlas.queries import streams
 from fieldatlas.queries.defaults import RUN_TIME
 from fieldatlas.queries.sql_parts import DOCUMENTS
+from fieldatlas.session import STATE_ON_DISK
 from fieldatlas.sources.tables import (
     API_SPECS,
     EXPLORE_DOCS,
@@ -98,7 +99,9 @@ def test_drift_alerts(spark, run_roughly, awkward_dir):
     assert_matches_sql(job.alerts(), streams.STREAM_SCHEMA_DRIFT_SQL, awkward_dir)
 
 
-def test_daily_usage(run_roughly, awkward_dir):
+@pytest.mark.parametrize("state", [{}, STATE_ON_DISK], ids=["in_memory", "on_disk"])
+def test_daily_usage(run_roughly, awkward_dir, settings, state):
+    settings(state)
     job = run_roughly(USAGE_EVENTS, DailyUsageStream)
     assert_matches_sql(job.counts(), streams.STREAM_DAILY_FIELD_USAGE_SQL, awkward_dir)
 
