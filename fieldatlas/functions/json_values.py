@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 
 _BODY = "$[1]"
 
+_WRONG_CHARSET = (
+    "This JVM's default charset is not UTF-8, so reading JSON would damage non-ASCII text."
+    " Start Spark with LC_ALL=C.UTF-8 or with -Dfile.encoding=UTF-8."
+)
+
 # Texts that are accepted in place of a boolean, and in place of a whole number.
 _FLAG_TEXT = r"(?i)\A(true|false|t|f|yes|no|y|n|on|off|1|0)\z"
 _COUNT_TEXT = r"\A\s*([+-]?[0-9]+)(\.0+)?\s*\z"
@@ -34,16 +39,21 @@ def computed_once(value: Column) -> Column:
 def with_json_object(rows: DataFrame, text: str) -> DataFrame:
     """Add `json`: the parsed `text` column if it is exactly one JSON object, else null.
 
-    Read the result with `member`. Of a repeated key the last counts, which needs a session
-    setting. Spark's parser stops after the first value and overlooks whatever follows, so the
-    text is parsed as the middle of `[seal, text, seal]`, where the seal is the text's own hash.
+    Read the result with `member`. This guards against three habits of Spark's parser:
+
+    - It rejects a repeated key unless a session setting lets the last one count.
+    - It overlooks whatever follows the first value. The text is therefore parsed as part of
+      `[seal, text, seal, "é"]`, where the seal is its own hash, and both seals must be in place.
+    - It decodes with the JVM's default charset. If that damages the "é", the job fails.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), seal, F.lit(","), text, F.lit(","), seal, F.lit("]"))
+    sealed = F.concat(F.lit("["), seal, F.lit(","), text, F.lit(","), seal, F.lit(',"é"]'))
     json = F.col("json")
     opening, closing = (F.try_variant_get(json, path, "bigint") for path in ("$[0]", "$[2]"))
-    whole = F.when((opening == closing) & has_object(json), json)
+    decodes = F.try_variant_get(json, "$[3]", "string") == "é"
+    checked = F.when(decodes, json).otherwise(F.raise_error(_WRONG_CHARSET))
+    whole = F.when((opening == closing) & has_object(json), checked)
     parsed = rows.withColumn("json", F.try_parse_json(sealed))
     return parsed.withColumn("json", computed_once(whole))
 

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from fieldatlas.functions.aggregates import total
 from fieldatlas.layout import FIELD_KEY, PAIR
+from fieldatlas.operators import usage
 from fieldatlas.operators.joins import lookup, salted_join
-from fieldatlas.operators.usage import distinct_queries, in_known_explore, used_names
 from fieldatlas.storage import materialize
 
 _PAIR_KEY = (*PAIR, "field_a", "field_b")
@@ -30,13 +30,9 @@ def fields_used_together(
 
     `short_basket` only decides how a list is processed; the result does not depend on it.
     """
-    baskets = materialize(
-        distinct_queries(in_known_explore(events), *PAIR)
-        .groupBy(*PAIR, F.sort_array(used_names()).alias("names"))
-        .agg(F.min("query_id").alias("basket"), F.count("*").alias("weight"))
-        .withColumn("is_long", F.array_size("names") > short_basket),
-        "baskets",
-    )
+    is_long = F.array_size("names") > short_basket
+    baskets = usage.baskets(usage.in_known_explore(events), *PAIR).drop("ran_at")
+    baskets = materialize(baskets.withColumn("is_long", is_long), "baskets")
     items = baskets.withColumn("field_name", F.explode("names")).drop("names")
     frequent = materialize(
         items.groupBy(*FIELD_KEY)

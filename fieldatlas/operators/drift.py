@@ -22,8 +22,12 @@ _MAX_BASELINE_PATHS = 100_000
 
 @dataclass(frozen=True)
 class Baseline:
-    """The reviewed API paths: the type of each, and the inventory column of the mapped ones."""
+    """The reviewed API paths: the type of each, and the inventory column of the mapped ones.
 
+    Its size is checked when it is loaded, so it can be sent to every task.
+    """
+
+    table: DataFrame
     types: dict[str, str]
     columns: dict[str, str]
 
@@ -33,11 +37,19 @@ class Baseline:
         if len(rows) > _MAX_BASELINE_PATHS:
             raise ValueError(f"Over {_MAX_BASELINE_PATHS} paths cannot be the baseline of one API")
         return cls(
+            table,
             types={row.api_path: row.api_type for row in rows},
             columns={r.api_path: r.output_column for r in rows if r.output_column is not None},
         )
 
 
+def field_mapping(specs: DataFrame, baseline: Baseline) -> DataFrame:
+    """One row per readable spec and path, with the inventory column that the path feeds."""
+    paths = specs.select("spec_id", F.inline("paths"))
+    columns = F.broadcast(baseline.table.select("api_path", "output_column"))
+    return paths.join(columns, "api_path", "left").select(*paths.columns, "output_column")
+
+
 def schema_drift(specs: DataFrame, baseline: Baseline, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per readable spec and path that differs, with the version `action` it calls for.
 

@@ -92,13 +92,6 @@ def readable(specs: DataFrame) -> DataFrame:
     return specs.where(F.col("paths").isNotNull())
 
 
-def field_mapping(specs: DataFrame, baseline: DataFrame) -> DataFrame:
-    """One row per parsed spec and path, with the inventory column that the baseline maps it to."""
-    paths = specs.select("spec_id", F.inline("paths"))
-    mapped = paths.join(baseline.select("api_path", "output_column"), "api_path", "left")
-    return mapped.select(*paths.columns, "output_column")
-
-
 def _properties(definition: Column) -> Column:
     """A definition's properties as paths; null if it has no `properties` object."""
     required = definition["required"]

@@ -39,6 +39,22 @@ def field_uses(events: DataFrame, *columns: str) -> DataFrame:
     )
 
 
+def baskets(events: DataFrame, *columns: str) -> DataFrame:
+    """Merge the queries that agree in `columns` and use the same sorted `names`.
+
+    Each `basket` has an id, the `weight` of its number of queries, and their latest `ran_at`.
+    """
+    return (
+        distinct_queries(events, *columns, "ran_at")
+        .groupBy(*columns, F.sort_array(used_names()).alias("names"))
+        .agg(
+            F.min("query_id").alias("basket"),
+            F.count("*").alias("weight"),
+            F.max("ran_at").alias("ran_at"),
+        )
+    )
+
+
 def field_usage(inventory: DataFrame, events: DataFrame) -> DataFrame:
     """For each field that is stored or queried: its stored usage, queries, users and last use."""
     stored = inventory.groupBy(*FIELD_KEY).agg(F.sum("times_used").alias("stored_times_used"))
@@ -62,17 +78,23 @@ def field_usage(inventory: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def dashboard_lineage(inventory: DataFrame, events: DataFrame) -> DataFrame:
-    """The source files that define what each dashboard queries."""
+    """The source files that define what each dashboard queries.
+
+    A dashboard runs the same few queries again and again, so it is traced basket by basket.
+    """
     on_dashboards = events.where(F.col("dashboard_id").isNotNull())
     files = inventory.where(F.col("source_file_path") != "").select(*FIELD_KEY, "source_file_path")
+    key = ["dashboard_id", "source_file_path"]
+    per_basket, per_name = [*key, "basket", "weight"], [*key, "field_name"]
     return (
-        field_uses(on_dashboards, *PAIR, "dashboard_id", "ran_at")
+        baskets(on_dashboards, "dashboard_id", *PAIR)
+        .withColumn("field_name", F.explode("names"))
         .join(files.distinct(), list(FIELD_KEY))
-        .groupBy("dashboard_id", "source_file_path")
+        .groupingSets([per_basket, per_name], *per_basket, "field_name")
+        .agg(F.max("ran_at").alias("ran_at"))
+        .groupBy(*key)
         .agg(
-            F.count_distinct("field_name").alias("n_fields"),
-            F.count_distinct("query_id").alias("n_queries"),
-            last_use(),
+            F.count("field_name").alias("n_fields"), F.sum("weight").alias("n_queries"), last_use()
         )
     )
 

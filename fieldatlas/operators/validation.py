@@ -7,14 +7,13 @@ document's own row, before any unnesting, so it needs no shuffle and works on st
 from __future__ import annotations
 
 import functools
-import itertools
-from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldatlas.functions import json_values as jv
-from fieldatlas.layout import FIELD_ARRAYS, PAIR, Kind, Origin, attributes_from
+from fieldatlas.functions.json_values import computed_once
+from fieldatlas.layout import PAIR, Kind, Origin
+from fieldatlas.operators import rules
 from fieldatlas.operators.documents import STRICT, Reading, field_objects, open_documents
 
 OK = "ok"
@@ -28,15 +27,6 @@ FAILURE_SCHEMA = (
     "model_name string, explore_name string, fetch_id bigint, status string, reason string"
 )
 
-_ACCEPTS = {
-    Kind.TEXT: jv.is_text,
-    Kind.OPTIONAL_TEXT: jv.is_text_or_null,
-    Kind.TEXT_OR_BLANK: jv.is_text_or_blank,
-    Kind.FLAG: jv.is_flag,
-    Kind.COUNT: jv.is_count,
-    Kind.TEXT_LIST: jv.is_text_list,
-}
-
 
 def check_documents(responses: DataFrame, reading: Reading = STRICT) -> DataFrame:
     """Open each response and add its `status`, the `reason` for a failure, and `n_fields`.
@@ -46,12 +36,12 @@ def check_documents(responses: DataFrame, reading: Reading = STRICT) -> DataFram
     fault = F.col("fault")
     documents = (
         open_documents(responses, reading)
-        .withColumn("fault", jv.computed_once(_first_fault(reading, allow_nulls=False)))
+        .withColumn("fault", computed_once(_first_fault(reading, allow_nulls=False)))
         .withColumn("rescued", fault.isNotNull())
     )
     if reading.nulls_as_missing:
         remaining = F.when(fault.isNotNull(), _first_fault(reading, allow_nulls=True))
-        documents = documents.withColumn("fault", jv.computed_once(remaining))
+        documents = documents.withColumn("fault", computed_once(remaining))
 
     unanswered, unparsed = ~F.col("answered"), F.col("json").isNull()
     n_fields = F.when(fault.isNull(), F.array_size(field_objects())).otherwise(0)
@@ -86,61 +76,12 @@ def failures(documents: DataFrame) -> DataFrame:
     return documents.where(~is_valid()).select(*FAILURE_COLUMNS)
 
 
-def violations(responses: DataFrame) -> DataFrame:
-    """Every value that makes a document invalid: its `path`, `field_name` and `reason`."""
-    shapes = [_violation(F.lit(path), value) for path, value in _misshapen(STRICT).items()]
-    own_keys = F.when(_has_field_object(), _key_violations(F.col("explore"), Origin.DOCUMENT))
-    in_arrays = F.transform(_elements(), _element_violations)
-    found = F.flatten(F.array_compact(F.concat(F.array(F.array(*shapes), own_keys), in_arrays)))
-    return open_documents(responses).select(*PAIR, F.inline(F.array_compact(found)))
-
-
-def violation_summary(found: DataFrame) -> DataFrame:
-    """`violations` counted by API path and reason, which shows what loses the most explores."""
-    api_path = F.regexp_replace("path", r"\[[0-9]+\]", "[]").alias("api_path")
-    return found.groupBy(api_path, "reason").agg(
-        F.count("*").alias("n_violations"), F.count_distinct(*PAIR).alias("n_explores")
-    )
-
-
-def _is_rejected(value: Column, kind: Kind, allow_nulls: bool = False) -> Column:
-    rejected = value.isNotNull() & ~_ACCEPTS[kind](value)
-    return rejected & ~F.is_variant_null(value) if allow_nulls else rejected
-
-
-def _by_kind(holder: Column, origin: Origin) -> Iterator[tuple[Kind, Column, Column]]:
-    """An object's keys and values as arrays, kind by kind, so that a plan states each rule once."""
-    for kind in Kind:
-        keys = [attribute.key for attribute in attributes_from(origin) if attribute.kind is kind]
-        if keys:
-            yield kind, F.lit(keys), F.array(*(holder[key] for key in keys))
-
-
 def _first_rejected_key(holder: Column, origin: Origin, allow_nulls: bool) -> Column:
     def among(kind: Kind, keys: Column, values: Column) -> Column:
-        rejected = F.transform(values, lambda value: _is_rejected(value, kind, allow_nulls))
+        rejected = F.transform(values, lambda value: rules.is_rejected(value, kind, allow_nulls))
         return F.get(keys, F.array_position(rejected, True).cast("int") - 1)
 
-    return F.coalesce(*itertools.starmap(among, _by_kind(holder, origin)))
-
-
-def _has_field_object() -> Column:
-    """A document's own keys matter only if some record would carry them."""
-    return F.exists(field_objects(), F.isnotnull)
-
-
-def _misshapen(reading: Reading) -> dict[str, Column]:
-    """For the path of each container, the value found there if it has the wrong shape."""
-    json = F.col("json")
-    found = {}
-    if "fields" not in reading.ignored_paths:
-        other = F.when(~jv.has_object(json, "fields"), jv.member(json, "fields"))
-        found["fields"] = F.when(~jv.is_blank(other), other)
-    for index, name in enumerate(FIELD_ARRAYS):
-        if reading.reads_array(name):
-            path = f"fields.{name}"
-            found[path] = F.when(F.col("field_arrays")[index].isNull(), jv.member(json, path))
-    return found
+    return F.coalesce(*rules.for_each_kind(holder, origin, among))
 
 
 @functools.cache
@@ -154,51 +95,8 @@ def _first_fault(reading: Reading, allow_nulls: bool) -> Column:
 
     shapes = [
         F.when(value.isNotNull() & ~(F.is_variant_null(value) & F.lit(allow_nulls)), path)
-        for path, value in _misshapen(reading).items()
+        for path, value in rules.misshapen_containers(reading).items()
     ]
     in_fields = F.get(F.array_compact(F.transform(field_objects(), fault_of)), 0)
     own_key = _first_rejected_key(F.col("explore"), Origin.DOCUMENT, allow_nulls)
-    return F.coalesce(*shapes, in_fields, F.when(_has_field_object(), own_key))
-
-
-def _violation(path: Column, value: Column, field_name: Column | None = None) -> Column:
-    """The finding for an offending `value`; null if there is none."""
-    name = F.lit(None).cast("string") if field_name is None else field_name
-    reason = F.when(F.is_variant_null(value), "null_value").otherwise("wrong_type")
-    finding = F.struct(path.alias("path"), name.alias("field_name"), reason.alias("reason"))
-    return F.when(value.isNotNull(), finding)
-
-
-def _key_violations(holder: Column, origin: Origin, *path: Column) -> Column:
-    name = jv.only_text(holder["name"]) if origin is Origin.FIELD else None
-
-    def among(kind: Kind, keys: Column, values: Column) -> Column:
-        def of_key(key: Column, value: Column) -> Column:
-            finding = _violation(F.concat_ws(".", *path, key), value, name)
-            return F.when(_is_rejected(value, kind), finding)
-
-        return F.zip_with(keys, values, of_key)
-
-    return F.concat(*itertools.starmap(among, _by_kind(holder, origin)))
-
-
-def _elements() -> Column:
-    """The elements of all four arrays: `path`, and `field` or, if it is no object, `stray`."""
-
-    def of_array(index: int, name: str) -> Column:
-        fields = F.col("field_arrays")[index]
-        untyped = jv.member(F.col("json"), f"fields.{name}", "array<variant>")
-        strays = F.when(F.exists(fields, F.isnull), untyped).otherwise(F.array())
-        return F.transform(
-            F.arrays_zip(fields.alias("field"), strays.alias("stray")),
-            lambda element, i: element.withField("path", F.format_string(f"fields.{name}[%d]", i)),
-        )
-
-    arrays = itertools.starmap(of_array, enumerate(FIELD_ARRAYS))
-    return F.flatten(F.array_compact(F.array(*arrays)))
-
-
-def _element_violations(element: Column) -> Column:
-    field, path = element["field"], element["path"]
-    no_object = F.array(_violation(path, element["stray"]))
-    return F.when(field.isNull(), no_object).otherwise(_key_violations(field, Origin.FIELD, path))
+    return F.coalesce(*shapes, in_fields, F.when(rules.has_field_object(), own_key))

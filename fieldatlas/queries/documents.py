@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldatlas.operators import profiling, responses, validation
+from fieldatlas.operators import profiling, responses, violations
 from fieldatlas.queries.sql_parts import DOCUMENTS, PAIRS, RESPONSES, length, text
 from fieldatlas.sources.landing import land_responses, read_responses
 from fieldatlas.sources.tables import EXPLORE_DOCS, MODEL_LISTING, SPEC_BASELINE
@@ -30,7 +30,7 @@ FROM responses WHERE is_current AND payload IS NOT NULL"""
 
 def validate_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every null or mistyped value that makes a document unusable, located by its JSON path."""
-    return validation.violations(_current(spark, data_dir))
+    return violations.list_violations(_current(spark, data_dir))
 
 
 VALIDATE_FIELDS_SQL = f"""
@@ -42,7 +42,7 @@ FROM violations JOIN responses USING (fetch_id) WHERE is_current"""
 
 def violation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which keys make how many explores unusable, and why: what to repair first."""
-    return validation.violation_summary(validate_fields(spark, data_dir))
+    return violations.summarize_violations(validate_fields(spark, data_dir))
 
 
 VIOLATION_SUMMARY_SQL = f"""

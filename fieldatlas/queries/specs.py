@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldatlas.operators import drift
-from fieldatlas.operators.specs import distinct_snapshots, field_mapping, parse_specs
+from fieldatlas.operators.specs import distinct_snapshots, parse_specs
 from fieldatlas.plans.spec_first import run_startup_check
 from fieldatlas.queries.sql_parts import SPECS, text
 from fieldatlas.sources.landing import land_specs, read_specs
@@ -34,7 +34,7 @@ FROM snapshots"""
 
 def spec_field_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every path of every readable spec, with its type and the inventory column that it feeds."""
-    return field_mapping(_specs(spark, data_dir), SPEC_BASELINE.read(spark, data_dir))
+    return drift.field_mapping(_specs(spark, data_dir), _baseline(spark, data_dir))
 
 
 SPEC_FIELD_MAPPING_SQL = f"""

@@ -11,6 +11,8 @@ from fieldatlas.storage import runs_locally
 # Settings that must be made before Spark starts.
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Before Java 18 the locale decides the charset in which Spark decodes VARIANT text.
+    "spark.executorEnv.LC_ALL": "C.UTF-8",
     # Recording a Python call site for every expression doubles the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -18,9 +20,10 @@ _STARTUP_SETTINGS = {
 # Settings that apply unless the deployment has made its own choice.
 _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # File sizes say little about unnested JSON, so broadcast only what was measured at run time.
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    # A file may unpack to many times its size, so it must be smaller than a measured side.
+    "spark.sql.autoBroadcastJoinThreshold": "512k",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Catalog text compresses more than tenfold, so few stored bytes are already a lot of work.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from fieldatlas.operators.joins import lookup
-from fieldatlas.storage import list_paths, literal_glob
+from fieldatlas.storage import folder_size, list_paths, literal_glob
 
 _MARKER = re.compile(r"(?P<folder>.*/(?P<number>\d+)-(?P<kind>part|whole)-\w+)/_SUCCESS")
 
@@ -78,8 +78,9 @@ class CommitLog:
 class KeyedTable(CommitLog):
     """A table in which a commit replaces all rows of each key that it has rows for.
 
-    An update writes only its own rows, and reading resolves them. After `compact_every` updates
-    the table is written whole, which bounds that work; older folders are then no longer read.
+    An update writes only its own rows, and reading resolves them. Every `compact_every` updates,
+    the table is written whole if they have outgrown its base. A row is thus rewritten only a few
+    times on average, however large the table gets. Older folders are then no longer read.
     """
 
     def __init__(
@@ -97,8 +98,11 @@ class KeyedTable(CommitLog):
     def upsert(self, rows: DataFrame, number: int) -> DataFrame:
         """Commit new rows for some keys and return them as stored. Fits `foreachBatch`."""
         stored = self.append(rows, number)
-        if len(self.commits()) > self.compact_every:
-            self.replace_all(self.read(), number)
+        base, *updates = (commit.folder for commit in self.commits())
+        if updates and len(updates) % self.compact_every == 0:
+            added = sum(folder_size(self.spark, folder) for folder in updates)
+            if added >= folder_size(self.spark, base):
+                self.replace_all(self.read(), number)
         return stored
 
     def read(self, before: int | None = None) -> DataFrame:

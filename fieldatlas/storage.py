@@ -69,6 +69,11 @@ def list_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in _glob(spark, folder, pattern)]
 
 
+def folder_size(spark: SparkSession, folder: str) -> int:
+    file_system, path = _locate(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def holds_only_spark_output(spark: SparkSession, folder: str) -> bool:
     """True unless `folder` is a file, or has entries other than parts, partitions and markers."""
     file_system, path = _locate(spark, folder)

@@ -1,7 +1,13 @@
 """The command line, from arguments to exit status."""
 
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
+import fieldatlas
 from fieldatlas.cli import main
 from tests.builders import baseline, document, field, model, response, snapshot, spec, write_tables
 
@@ -47,3 +53,15 @@ def test_a_query_can_be_saved(spark, run, tmp_path):
 def test_an_unknown_format_is_a_usage_error(run, tmp_path):
     with pytest.raises(SystemExit):
         run("extract", "--output", tmp_path / "fields", "--format", "xml")
+
+
+def test_a_jvm_that_would_damage_text_fails_the_job(awkward_dir):
+    result = subprocess.run(
+        [sys.executable, "-m", "fieldatlas", "query", "explore_profile", "--data", awkward_dir],
+        cwd=Path(fieldatlas.__file__).parents[1],
+        env=os.environ | {"JAVA_TOOL_OPTIONS": "-Dfile.encoding=US-ASCII"},
+        capture_output=True,
+        timeout=300,
+    )
+    assert result.returncode != 0
+    assert b"default charset is not UTF-8" in result.stderr

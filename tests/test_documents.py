@@ -3,11 +3,14 @@
 import json
 
 import pytest
+from hypothesis import HealthCheck, Phase, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fieldatlas.operators.documents import LENIENT, STRICT, Reading
 from fieldatlas.operators.extraction import extract_fields, listed_documents
-from fieldatlas.operators.validation import check_documents, violations
+from fieldatlas.operators.validation import check_documents
+from fieldatlas.operators.violations import list_violations
 from fieldatlas.queries.extraction import extract_fields_lenient
 from tests import plain_reader
 from tests.builders import document, field, frame, model, read_rows, response
@@ -110,7 +113,7 @@ def test_every_violation_is_listed(inputs, payloads):
         for name, payload in payloads.items()
         for path, field_name, value in plain_reader.violations(json.loads(payload))
     ]
-    assert_same_rows(rows_of(violations(inputs[1]).drop("explore_name")), expected)
+    assert_same_rows(rows_of(list_violations(inputs[1]).drop("explore_name")), expected)
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
@@ -123,6 +126,45 @@ def test_lenient_extraction_of_whole_tables(spark, request, tables):
     assert_same_rows(_unstamped(extract_fields_lenient(spark, folder)), expected)
 
 
+def _objects(rules):
+    """JSON objects whose known keys mostly have a fitting value, and now and then any value."""
+    anything = st.recursive(
+        st.none() | st.booleans() | st.integers() | st.floats(-1e15, 1e15) | st.text(),
+        lambda inner: st.lists(inner, max_size=2) | st.dictionaries(st.text(), inner, max_size=2),
+        max_leaves=3,
+    )
+    fitting = {bool: st.booleans(), int: st.integers(0, 2**62), list: st.lists(st.text())}
+    usual = {key: fitting.get(type(rule[2]), st.text()) for key, rule in rules.items()}
+    odd = st.dictionaries(st.sampled_from(list(rules)) | st.text(), anything, max_size=1)
+    return st.builds(dict.__or__, st.fixed_dictionaries({}, optional=usual), odd)
+
+
+_ARRAYS = st.dictionaries(
+    st.sampled_from(plain_reader.ARRAYS), st.lists(_objects(plain_reader.FIELD_RULES), max_size=2)
+)
+_DOCUMENTS = st.builds(dict, _objects(plain_reader.DOCUMENT_RULES), fields=_ARRAYS)
+
+
+@given(bodies=st.lists(_DOCUMENTS, min_size=8, max_size=12), escaped=st.booleans())
+@settings(
+    max_examples=10,
+    deadline=None,
+    derandomize=True,
+    phases=[Phase.generate],
+    suppress_health_check=list(HealthCheck),
+)
+def test_generated_documents_are_read_as_in_plain_python(spark, bodies, escaped):
+    named = [(f"m{number}", body) for number, body in enumerate(bodies)]
+    listing = [model(number, name, "e") for number, (name, _) in enumerate(named)]
+    responses = [
+        response(number, name, "e", json.dumps(body, ensure_ascii=escaped))
+        for number, (name, body) in enumerate(named)
+    ]
+    inputs = frame(spark, "model_listing", listing), frame(spark, "explore_docs", responses)
+    records = extract_fields(listed_documents(*inputs, reading=LENIENT), keep=["rescued"])
+    assert_same_rows(_unstamped(records), _expected_records(named, lambda _, item: item is None))
+
+
 def test_only_one_whole_json_object_is_parsed(spark):
     good = json.dumps(document("e", field("v.a")))
     tails = (" x", good, f",{good}", "]", "}", ",1]", ",", '],"')

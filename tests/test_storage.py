@@ -47,10 +47,20 @@ def test_unfinished_commits_are_invisible_and_repeated_ones_count_once(spark, tm
 
 def test_upserts_replace_whole_keys_across_compactions_and_replays(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_every=2)
-    table.upsert(_rows(spark, (0, 6), 0).union(_rows(spark, (0, 6), -1)), 0)
+    table.upsert(_rows(spark, (0, 6), 0).union(_rows(spark, (0, 6), -1)).coalesce(1), 0)
     for number in (1, 2, 2, 3):
         table.upsert(_rows(spark, (number, 5), number), number)
         assert len(table.commits()) <= 2
     expected = [(0, -1), (0, 0), (1, 1), (2, 2), (3, 3), (4, 3), (5, -1), (5, 0)]
     assert tuples_of(table.read()) == expected
     assert (4, 1) in tuples_of(table.read(before=2))
+
+
+def test_a_large_table_is_compacted_only_once_its_updates_outgrow_it(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_every=1)
+    table.upsert(_rows(spark, (0, 50_000), 0), 0)
+    table.upsert(_rows(spark, (0, 1), 1), 1)
+    assert len(table.commits()) == 2
+    table.upsert(_rows(spark, (10, 70_000), 2), 2)
+    assert len(table.commits()) == 1
+    assert tuples_of(table.read().groupBy("value").count()) == [(0, 9), (1, 1), (2, 69_990)]
