@@ -4,23 +4,50 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from fieldatlas.layout import RECORD_SCHEMA
 from fieldatlas.operators.documents import LENIENT, STRICT
 from fieldatlas.operators.drift import Baseline
 from fieldatlas.plans.extract import run_extraction
 from fieldatlas.plans.info import run_info
+from fieldatlas.plans.refresh import RefreshedInventory
+from fieldatlas.plans.reload import run_reload
+from fieldatlas.plans.resume import ResumableExtraction
 from fieldatlas.plans.spec_first import run_startup_check
 from fieldatlas.plans.verify import run_explore_verification, run_inventory_verification
 from fieldatlas.queries import all_queries
 from fieldatlas.session import build_session
-from fieldatlas.sources.sinks import Format, write_report
-from fieldatlas.sources.tables import API_SPECS, EXPLORE_DOCS, MODEL_LISTING, SPEC_BASELINE
+from fieldatlas.sources.lines import read_lines
+from fieldatlas.sources.sinks import Format, read_inventory, write_inventory, write_report
+from fieldatlas.sources.tables import (
+    API_SPECS,
+    EXPLORE_DOCS,
+    MODEL_LISTING,
+    SPEC_BASELINE,
+    STORED_FIELDS,
+    USAGE_EVENTS,
+)
+from fieldatlas.streaming.drift import DriftAlertStream
+from fieldatlas.streaming.inventory import SeenInStream, UpsertStream
+from fieldatlas.streaming.responses import ExtractStream, FetchHealthStream, VerifyStream
+from fieldatlas.streaming.usage import DailyUsageStream
 
 _ROWS_SHOWN = 50
 
+# Each streaming job with the table that it follows.
+_STREAMS = {
+    "extract": (ExtractStream, EXPLORE_DOCS),
+    "upsert": (UpsertStream, EXPLORE_DOCS),
+    "seen-in": (SeenInStream, EXPLORE_DOCS),
+    "health": (FetchHealthStream, EXPLORE_DOCS),
+    "verify": (VerifyStream, EXPLORE_DOCS),
+    "drift": (DriftAlertStream, API_SPECS),
+    "usage": (DailyUsageStream, USAGE_EVENTS),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if a check did not pass."""
@@ -48,6 +75,43 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> bool:
     return True
 
 
+def _resume(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Extract in slices, going on from where an earlier run on this folder stopped."""
+    job = ResumableExtraction(spark, options.folder, options.slices)
+    return job.run(MODEL_LISTING.read(spark, options.data), EXPLORE_DOCS.read(spark, options.data))
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Merge the current responses into a kept inventory; failed explores keep their rows."""
+    inventory = RefreshedInventory(spark, options.folder)
+    if options.adopt:
+        inventory.adopt(read_inventory(spark, options.adopt, options.format, RECORD_SCHEMA))
+    inventory.merge(MODEL_LISTING.read(spark, options.data), EXPLORE_DOCS.read(spark, options.data))
+    print(f"{inventory.stale().count()} explores could not be refreshed")
+    return True
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Run a streaming job until it has caught up or, given an interval, for good."""
+    job_type, table = _STREAMS[options.job]
+    standing = {}
+    if job_type is VerifyStream:
+        standing["stored"] = STORED_FIELDS.read(spark, options.data)
+    elif job_type is DriftAlertStream:
+        standing["baseline"] = Baseline.from_table(SPEC_BASELINE.read(spark, options.data))
+    job = job_type(spark, options.folder, **standing)
+    job.start(table.stream(spark, options.data), options.interval).awaitTermination()
+    return True
+
+
+def _salvage(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Rewrite earlier JSON Lines files as an inventory, setting damaged lines aside."""
+    reload = run_reload(read_lines(spark, options.files), options.quarantine)
+    write_inventory(reload.records.drop("line_id"), options.output, options.format)
+    print(f"{reload.quarantine.count()} lines were set aside")
+    return True
+
+
 def _verify(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Compare one explore of an inventory with its current response."""
     responses = EXPLORE_DOCS.read(spark, options.data)
@@ -93,35 +157,53 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 
 def _parser() -> argparse.ArgumentParser:
+    def option(*flags: str, **details) -> argparse.ArgumentParser:
+        holder = argparse.ArgumentParser(add_help=False)
+        holder.add_argument(*flags, **details)
+        return holder
+
+    def command(name: str, run: Callable, *shared) -> argparse.ArgumentParser:
+        own = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
+        own.set_defaults(run=run)
+        return own
+
     parser = argparse.ArgumentParser(prog="fieldatlas")
     commands = parser.add_subparsers(required=True, metavar="command")
+    data = option("--data", required=True, help="the folder that holds the tables")
+    folder = option("--folder", required=True, help="where the job keeps its state and results")
+    output = option("-o", "--output", required=True, help="the inventory's folder or table")
+    formats = ", ".join(format.value for format in Format)
+    format = option("-f", "--format", type=Format.named, default="jsonl", help=formats)
 
-    def command(name: str, run, has_inventory: bool = False) -> argparse.ArgumentParser:
-        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        options.set_defaults(run=run)
-        options.add_argument("--data", required=True, help="the folder that holds the tables")
-        if has_inventory:
-            options.add_argument("-o", "--output", required=True, help="its folder or table name")
-            names = ", ".join(format.value for format in Format)
-            options.add_argument("-f", "--format", type=Format.named, default="jsonl", help=names)
-        return options
-
-    extract = command("extract", _extract, has_inventory=True)
+    extract = command("extract", _extract, data, output, format)
     extract.add_argument("-m", "--model", help="only this model")
     extract.add_argument("-e", "--explore", help="only explores of this name")
     extract.add_argument("--failures", help="the folder for failed explores")
     extract.add_argument("--lenient", action="store_true", help="read JSON nulls as missing keys")
     extract.add_argument("--counts-only", action="store_true", help="leave the seen-in lists empty")
 
-    verify = command("verify", _verify, has_inventory=True)
+    command("resume", _resume, data, folder).add_argument("--slices", type=int, default=16)
+    refresh = command("refresh", _refresh, data, folder, format)
+    refresh.add_argument("--adopt", help="an earlier inventory to start from")
+
+    stream = command("stream", _stream, data, folder)
+    stream.add_argument("job", choices=_STREAMS)
+    stream.add_argument("--interval", help='the time between batches, such as "1 minute"')
+
+    salvage = command("salvage", _salvage, output, format)
+    salvage.add_argument("files", help="a JSON Lines file, or a folder of them")
+    salvage.add_argument("--quarantine", required=True, help="the folder for damaged lines")
+
+    verify = command("verify", _verify, data, output, format)
     verify.add_argument("model")
     verify.add_argument("explore")
 
-    command("verify-all", _verify_all, has_inventory=True).add_argument("--report", required=True)
-    command("info", _info).add_argument("--top", type=int, default=_ROWS_SHOWN)
-    command("check-specs", _check_specs).add_argument("--report", required=True)
+    report = option("--report", required=True, help="the folder for the report")
+    command("verify-all", _verify_all, data, output, format, report)
+    command("check-specs", _check_specs, data, report)
+    command("info", _info, data).add_argument("--top", type=int, default=_ROWS_SHOWN)
 
-    query = command("query", _query)
+    query = command("query", _query, data)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     query.add_argument("-o", "--output", help="the folder for the result")
     return parser

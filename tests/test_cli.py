@@ -1,5 +1,6 @@
 """The command line, from arguments to exit status."""
 
+import json
 import os
 import subprocess
 import sys
@@ -9,7 +10,22 @@ import pytest
 
 import fieldatlas
 from fieldatlas.cli import main
-from tests.builders import baseline, document, field, model, response, snapshot, spec, write_tables
+from fieldatlas.plans.refresh import RefreshedInventory
+from fieldatlas.plans.resume import ResumableExtraction
+from fieldatlas.sources.sinks import read_inventory
+from tests.builders import (
+    baseline,
+    document,
+    field,
+    model,
+    response,
+    snapshot,
+    spec,
+    stored,
+    write_file,
+    write_tables,
+)
+from tests.comparing import tuples_of
 
 
 @pytest.fixture
@@ -45,6 +61,34 @@ def test_info_and_spec_check(run, tmp_path, capsys):
     assert "explore_label" in capsys.readouterr().out
 
 
+def test_jobs_that_keep_a_folder(spark, run, tmp_path):
+    earlier = tmp_path / "earlier.parquet"
+    write_file(earlier, "stored_fields", [stored("sales", "returns", "v.kept")])
+    start = ("--adopt", earlier, "--format", "parquet")
+    assert run("refresh", "--folder", tmp_path / "kept", *start) == 0
+    assert RefreshedInventory(spark, str(tmp_path / "kept")).read().count() == 3
+    assert run("resume", "--folder", tmp_path / "sliced", "--slices", 2) == 0
+    assert ResumableExtraction(spark, str(tmp_path / "sliced")).records().count() == 2
+
+
+@pytest.mark.parametrize(
+    ("job", "result", "n_rows"),
+    [("health", "counts/*", 2), ("verify", "verdicts/*", 1), ("drift", "alerts", 1)],
+)
+def test_a_stream_catches_up_and_ends(spark, run, tmp_path, job, result, n_rows):
+    assert run("stream", job, "--folder", tmp_path / job) == 0
+    assert spark.read.parquet(str(tmp_path / job / result)).count() == n_rows
+
+
+def test_salvage(spark, tmp_path):
+    # The export, with its cut last line, is made up for the test.
+    export, fields, quarantine = (str(tmp_path / name) for name in ("old.jsonl", "new", "bad"))
+    Path(export).write_text(json.dumps(stored("m", "e", "v.a")) + '\n{"project_na')
+    assert main(["salvage", export, "--output", fields, "--quarantine", quarantine]) == 0
+    assert tuples_of(read_inventory(spark, fields), "field_name", "seen_models") == [("v.a", [])]
+    assert tuples_of(spark.read.parquet(quarantine), "line_no") == [(2,)]
+
+
 def test_a_query_can_be_saved(spark, run, tmp_path):
     assert run("query", "extraction_status", "--output", tmp_path / "status") == 0
     assert spark.read.parquet(str(tmp_path / "status")).count() == 2
