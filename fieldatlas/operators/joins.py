@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 _MAX_HOT_KEYS = 10_000
 _MIN_SHARES = 128
 
+_MAX_BROADCAST_KEYS = 1_000_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to a `table` with one row per key. Null is a key like any other.
@@ -26,6 +28,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def with_keys_in(
+    rows: DataFrame, keys: DataFrame, max_broadcast: int = _MAX_BROADCAST_KEYS
+) -> DataFrame:
+    """The `rows` that agree with some row of `keys` in all its columns.
+
+    The keys are counted straight away. If they are few, `rows` is filtered without a shuffle.
+    """
+    table = F.broadcast(keys) if keys.count() <= max_broadcast else keys
+    return lookup(rows, table, keys.columns, "left_semi")
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, key: str, rows_per_salt: int = 500
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from fieldatlas.layout import INVENTORY_COLUMNS, INVENTORY_SCHEMA, RECORD_COLUMNS
 from fieldatlas.operators.extraction import listed_documents
-from fieldatlas.operators.joins import lookup
+from fieldatlas.operators.joins import with_keys_in
 from fieldatlas.operators.outcomes import REQUESTED_PAIR, failures_in, outcome_rows, records_in
 from fieldatlas.operators.seen_in import enrich_seen_in, pad_seen_in
 from fieldatlas.operators.validation import FAILURE_SCHEMA, is_valid
@@ -42,7 +42,7 @@ class RefreshedInventory:
         documents = listed_documents(listing, responses).drop("n_listed")
         outcomes = materialize(outcome_rows(documents, extracted_at), "outcomes")
         failed_pairs = outcomes.where(~is_valid()).select(*REQUESTED_PAIR)
-        kept = lookup(self._table.read(), failed_pairs, REQUESTED_PAIR, "left_semi")
+        kept = with_keys_in(self._table.read(), failed_pairs)
         columns = (*RECORD_COLUMNS, "requested_explore")
         merged = records_in(outcomes).select(*columns).union(kept.select(*columns))
         self._stale.replace_all(failures_in(outcomes))

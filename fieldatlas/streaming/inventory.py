@@ -2,7 +2,8 @@
 
 What they must remember is the size of the inventory, so it lies in tables rather than in streaming
 state. A batch reads those tables as they were before its own number and commits under that
-number, which makes a replayed batch commit the same rows again.
+number, which makes a replayed batch commit the same rows again. It scans a few narrow columns of
+them, and shuffles only the rows that concern it.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fieldatlas.layout import PAIR, RECORD_COLUMNS, SEEN_IN_COLUMNS, schema_of
-from fieldatlas.operators.joins import lookup
+from fieldatlas.operators.joins import with_keys_in
 from fieldatlas.operators.outcomes import OUTCOME_SCHEMA, REQUESTED_PAIR, outcome_rows, records_in
 from fieldatlas.operators.records import (
     as_requested,
@@ -50,7 +51,7 @@ class UpsertStream(StreamJob):
         with cached(check_documents(distinct_responses(batch))) as documents:
             self._failures.append(failures(documents), number)
             versions = documents.where(is_valid()).select(*PAIR, *RESPONSE_ORDER)
-            newest = _newer(versions, self._table.read(before=number))
+            newest = _newer(versions, self._table, number)
             winners = documents.join(newest, "fetch_id", "left_semi")
             self._table.upsert(outcome_rows(winners, self._extracted_at), number)
 
@@ -82,26 +83,34 @@ class SeenInStream(StreamJob):
         return source.writeStream.foreachBatch(self._apply)
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        earlier = self._sightings.read(before=number)
-        documents = check_documents(_newer(batch, earlier))
+        documents = check_documents(_newer(batch, self._sightings, number))
         sightings = field_records(documents, ["field_name", "times_used"], placeholders=True)
         arrived = self._sightings.upsert(sightings, number)
-
+        if self._sightings.commits(before=number):
+            summary = self._revised(arrived, self._sightings.read(before=number))
+        else:
+            summary = seen_in_summary(arrived.where(is_record()))
+        self._summary.upsert(summary, number)
+
+    def _revised(self, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+        """The new summary row of each name that has arrived or has been withdrawn."""
         changed_pairs = arrived.where(is_first_of_response()).select(*REQUESTED_PAIR)
-        withdrawn = lookup(earlier, changed_pairs, REQUESTED_PAIR, "left_semi")
+        withdrawn = with_keys_in(earlier, changed_pairs)
         names = arrived.unionByName(withdrawn).where(is_record()).select("field_name").distinct()
-        current = self._sightings.read().where(is_record())
-        summary = seen_in_summary(lookup(current, names, ["field_name"], "left_semi"))
-        self._summary.upsert(names.join(summary.hint("merge"), "field_name", "left"), number)
+        remaining = with_keys_in(self._sightings.read().where(is_record()), names)
+        return names.join(seen_in_summary(remaining).hint("merge"), "field_name", "left")
 
 
-def _newer(arrivals: DataFrame, held: DataFrame) -> DataFrame:
-    """Each pair's newest arrival, unless the rows `held` for it stem from one at least as new."""
+def _newer(arrivals: DataFrame, table: KeyedTable, number: int) -> DataFrame:
+    """Each pair's newest arrival, unless `table` had one at least as new before batch `number`."""
+    newest = current_responses(arrivals)
+    if not table.commits(before=number):
+        return newest
     version = F.struct(*RESPONSE_ORDER)
-    versions = as_requested(held.where(is_first_of_response())).select(*PAIR, version.alias("held"))
+    heads = as_requested(table.read(before=number).where(is_first_of_response()))
+    held = with_keys_in(heads, arrivals.select(*PAIR).distinct())
     return (
-        current_responses(arrivals)
-        .join(versions, list(PAIR), "left")
+        newest.join(held.select(*PAIR, version.alias("held")), list(PAIR), "left")
         .where(F.isnull("held") | (version > F.col("held")))
         .drop("held")
     )

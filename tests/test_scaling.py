@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fieldatlas.operators.joins import lookup, salted_join
+from fieldatlas.operators.joins import lookup, salted_join, with_keys_in
 from fieldatlas.operators.ranking import rank_all
 from fieldatlas.queries import all_queries, extraction, reports, seen_in
 from tests.comparing import final_plan, tuples_of
@@ -52,6 +52,14 @@ def test_a_salted_join_splits_even_identical_rows(lopsided, settings):
     assert max(Counter(task for key, task in rows if key == "hot").values()) < 20_000 / 4
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(3, True), (2, False)])
+def test_keys_are_broadcast_only_up_to_the_limit(lopsided, settings, limit, is_broadcast):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    kept = with_keys_in(lopsided, lopsided.where("id < 3").select("key"), limit)
+    assert ("BroadcastHashJoin" in final_plan(kept)) == is_broadcast
+    assert kept.count() == 20_002
+
+
 def test_ranks_agree_with_a_window_when_a_group_spans_many_partitions(lopsided):
     window = Window.partitionBy("key")
     expected = lopsided.select(
