@@ -6,6 +6,8 @@ learns from the others and scores the held-out names, whose true label is return
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -18,13 +20,14 @@ from fieldatlas.storage import materialize
 # Clues are hashed into this many features, which also bounds what one definition can collect.
 _N_FEATURES = 1 << 15
 
+_TEXTS = ("label_short", "description")
 _CATEGORICAL = ("category", "field_type", "group_label", "hidden", "dynamic", "primary_key")
 
 
 def predict_dead_fields(inventory: DataFrame) -> DataFrame:
     """Score each held-out definition by how likely it is unused. Usage is never a clue."""
     is_dead = F.sum("times_used") == 0
-    return _score_held_out(inventory, "is_dead", is_dead, _clues("tag", F.col("tags")))
+    return _score_held_out(inventory, "is_dead", is_dead, lists=["tags"])
 
 
 def suggest_tag(inventory: DataFrame, tag: str = "pii") -> DataFrame:
@@ -38,9 +41,9 @@ def is_held_out() -> Column:
 
 
 def _score_held_out(
-    inventory: DataFrame, name: str, label: Column, *more_clues: Column
+    inventory: DataFrame, name: str, label: Column, lists: Sequence[str] = ()
 ) -> DataFrame:
-    definitions = materialize(_definitions(inventory, label, *more_clues), "definitions")
+    definitions = materialize(_definitions(inventory, label, lists), "definitions")
     hashing = HashingTF(
         inputCol="clues", outputCol="features", numFeatures=_N_FEATURES, binary=True
     )
@@ -60,24 +63,23 @@ def _score_held_out(
     return scored.select("field_name", F.col("label").alias(name), "score")
 
 
-def _definitions(inventory: DataFrame, label: Column, *more_clues: Column) -> DataFrame:
-    """One row per name with its label and the hashed clues of all its rows."""
-    name_words = words(short_name())
-    following = F.slice(name_words, 2, F.array_size(name_words))
-    word_pairs = F.zip_with(name_words, following, lambda a, b: F.concat_ws(" ", a, b))
+def _definitions(inventory: DataFrame, label: Column, lists: Sequence[str]) -> DataFrame:
+    """One row per name with its label and the hashed clues of all its rows, `lists` among them."""
+    following = F.slice("name_words", 2, F.array_size("name_words"))
+    word_pairs = F.zip_with("name_words", following, lambda a, b: F.concat_ws(" ", a, b))
     clues = F.concat(
-        _clues("name", name_words),
+        _clues("name", F.col("name_words")),
         _clues("name pair", word_pairs),
-        _clues("label", words("label_short")),
-        _clues("description", words("description")),
         _clues("undocumented", F.array(F.trim("description") == "")),
+        *(_clues(column, words(column)) for column in _TEXTS),
         *(_clues(column, F.array(column)) for column in _CATEGORICAL),
-        *more_clues,
+        *(_clues(column, F.col(column)) for column in lists),
     )
     gathered = (
-        inventory.select("field_name", F.array_distinct(clues).alias("clues"))
+        inventory.select("field_name", *_TEXTS, *_CATEGORICAL, *lists)
         .distinct()
-        .select("field_name", F.explode("clues").alias("clue"))
+        .withColumn("name_words", words(short_name()))
+        .select("field_name", F.explode(F.array_distinct(clues)).alias("clue"))
         .groupBy("field_name")
         .agg(F.collect_set("clue").alias("clues"))
     )

@@ -37,7 +37,7 @@ def shortest_paths(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return paths.read()
 
 
-def distances(start: str, edges: DataFrame, stride_budget: int = 20_000_000) -> DataFrame:
+def distances(start: str, edges: DataFrame, stride_budget: int = 5_000_000) -> DataFrame:
     """Each other `node` that can be reached from the node `start`, with its least `distance`.
 
     This is a breadth-first search, which reads `edges` once per step: pass a stored table. If the

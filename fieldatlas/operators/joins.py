@@ -44,7 +44,7 @@ def salted_join(
 ) -> DataFrame:
     """An inner join for keys whose output is far larger than their input.
 
-    Adaptive execution judges a partition by its input and so misses these. Here the `rows` of a
+    Adaptive execution weighs a partition by its input and so misses these. Here the `rows` of a
     frequent key are dealt out into shares, and its `table` rows go to every share. Dealing them in
     turn, unlike a hash, also splits identical rows, and unlike a random number it gives the same
     shares on a retry. `rows` is counted straight away, and neither side is ever broadcast.

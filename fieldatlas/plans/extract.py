@@ -80,7 +80,7 @@ def run_extraction(
 def run_acceptance(
     listing: DataFrame, responses: DataFrame, output: str, extracted_at: str | None = None
 ) -> DataFrame:
-    """Extract everything to JSON Lines, reload it, and judge each listed model.
+    """Extract everything to JSON Lines, reload it, and assess each listed model.
 
     A model is accepted if none of its explores failed, its rows came back exactly as the responses
     gave them, and no grain key occurs twice.

@@ -56,7 +56,7 @@ def run_explore_verification(
 def run_inventory_verification(
     responses: DataFrame, stored: str, report_path: str, format: Format | str = Format.JSONL
 ) -> Verification:
-    """Judge every explore of the output `stored`, and write the report. Passes if none fails."""
+    """Check every explore of the output `stored`, and write the report. Passes if none fails."""
     actual = read_inventory(responses.sparkSession, stored, format, RECORD_SCHEMA)
     documents = check_documents(current_responses(responses))
     report = write_report(verify_report(documents, actual), report_path)

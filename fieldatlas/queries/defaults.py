@@ -9,5 +9,5 @@ PROJECT = "harbor"
 MODEL = "harbor_core"
 EXPLORE = "shipments"
 
-# Suggestions are learned from the queries before this day, which leaves later ones to judge them.
+# Suggestions are learned from the queries before this day, which leaves later ones to test them.
 LEARN_BEFORE = date(2025, 12, 15)

@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fieldatlas.storage import runs_locally
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class StreamJob(ABC):
     """A streaming job that keeps its checkpoint and its tables together in `folder`.
@@ -23,7 +29,8 @@ class StreamJob(ABC):
         """Process `source` every `interval`, or, without one, until it has caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._writer(source).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.trigger(**trigger).start()
+        with _partitions_for_the_cores(self.spark):
+            return writer.trigger(**trigger).start()
 
     def catch_up(self, source: DataFrame) -> None:
         """Process everything that has arrived, and return when that is done."""
@@ -32,3 +39,21 @@ class StreamJob(ABC):
     @abstractmethod
     def _writer(self, source: DataFrame) -> DataStreamWriter:
         """The job's transformations and sink."""
+
+
+@contextmanager
+def _partitions_for_the_cores(spark: SparkSession) -> Iterator[None]:
+    """Fit the streams started in this block to the cores, unless the session has chosen a number.
+
+    A stream keeps the partitions of its first start, and adaptive execution never corrects them.
+    A cluster may yet grow, so it never gets fewer than Spark's default.
+    """
+    if spark.conf.get(_PARTITIONS, None) is not None:
+        yield
+        return
+    fewest = 1 if runs_locally(spark) else int(spark.conf.get(_PARTITIONS))
+    spark.conf.set(_PARTITIONS, max(fewest, spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.unset(_PARTITIONS)

@@ -84,10 +84,10 @@ class VerifyStream(StreamJob):
     def _writer(self, source: DataFrame) -> DataStreamWriter:
         digests = materialize(field_digests(self._stored), "stored-digests")
 
-        def judge(batch: DataFrame, number: int) -> None:
+        def verify(batch: DataFrame, number: int) -> None:
             self._verdicts.append(verify_responses(check_documents(batch), digests), number)
 
-        return _once_each(source).writeStream.foreachBatch(judge)
+        return _once_each(source).writeStream.foreachBatch(verify)
 
 
 def _once_each(responses: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The learning jobs, judged on data that they did not learn from."""
+"""The learning jobs, scored on data that they did not learn from."""
 
 import hashlib
 import itertools

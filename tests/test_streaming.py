@@ -115,3 +115,14 @@ def test_the_summary_is_current_after_every_arrival(spark, tmp_path):
 
     feed.deliver(job, [response(3, "m", "a", None, hour=1)], [first])
     assert tuples_of(job.summary()) == [("v.x", 1, 1, 3, ["m"], ["m::b"])]
+
+
+def test_state_is_partitioned_by_the_cores_unless_the_session_says(spark, awkward_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    job = DailyUsageStream(session, str(tmp_path))
+    query = job.start(USAGE_EVENTS.stream(session, awkward_dir))
+    query.awaitTermination()
+    used = {operator.numShufflePartitions for operator in query.lastProgress.stateOperators}
+    assert used == {spark.sparkContext.defaultParallelism}
+    assert session.conf.get("spark.sql.shuffle.partitions", None) is None
