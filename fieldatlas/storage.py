@@ -6,7 +6,7 @@ import functools
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -17,6 +17,13 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _SPARK_OUTPUT = "{part-*,*=*,.*.crc,_SUCCESS,_temporary,_committed_*,_started_*}"
 
+# Once a step's result is stored, nothing reads its shuffle files again.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.block.size": str(16 << 20),
+}
+
 
 def runs_locally(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
@@ -54,6 +61,62 @@ class GrowingTable:
         return _read_like(self.last_part, self._paths)
 
 
+class Workspace:
+    """Scratch space for the steps of one job, which is removed when its `with` block ends.
+
+    Each step frees its shuffle files as soon as it is stored, so the job needs disk for its
+    largest step and not for the sum of all.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self.spark = spark
+        self._purpose = purpose
+        self._folder = scratch_path(spark, purpose)
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_) -> None:
+        file_system, path = _locate(self.spark, self._folder)
+        file_system.delete(path, True)
+
+    def path(self, name: str) -> str:
+        """A new path inside the workspace."""
+        return f"{self._folder}/{name}-{uuid.uuid4().hex}"
+
+    def write(self, rows: DataFrame, name: str) -> str:
+        """Store `rows` inside the workspace and return the folder that holds them."""
+        path = self.path(name)
+        with settings(self.spark, _STEP_SETTINGS):
+            rows.write.parquet(path)
+        return path
+
+    def store(self, rows: DataFrame, name: str) -> DataFrame:
+        """Compute `rows` once, for use inside the block."""
+        return _read_like(rows, [self.write(rows, name)])
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once into a table that outlasts the block."""
+        with settings(self.spark, _STEP_SETTINGS):
+            return materialize(rows, self._purpose)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the actions inside the block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the actions inside the block. Lost partitions are simply recomputed."""
