@@ -6,9 +6,8 @@ space, which keeps plans short and lets a lost executor cost no more than one st
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +17,6 @@ from fieldatlas.storage import GrowingTable, materialize
 # A search takes this many single steps before it tries longer strides.
 _STEPS_BEFORE_STRIDES = 6
 
-# The most edges that one task merges in memory at a time.
-_EDGES_PER_MERGE = 1_000_000
-
 
 def shortest_paths(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Every `source` and `target` that a chain of edges links, with the `depth` of the shortest.
@@ -66,19 +62,19 @@ def distances(start: str, edges: DataFrame, stride_budget: int = 5_000_000) -> D
     return reached.read().toDF("node", "distance")
 
 
-def components(edges: DataFrame, edges_per_merge: int = _EDGES_PER_MERGE) -> DataFrame:
+def components(edges: DataFrame) -> DataFrame:
     """The `root`, or smallest node, of the undirected component of each `node` but the roots.
 
-    Each step merges what lies together in a task, then applies the large-star and small-star
-    moves of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which need
-    only a polylogarithmic number of steps.
+    Each step applies the large-star and small-star moves of Kiveris et al., "Connected Components
+    in MapReduce and Beyond" (2014), which need only a polylogarithmic number of steps.
     """
-    links = edges.select("source", "target").where(F.col("source") != F.col("target"))
-    while True:
-        links = materialize(_merge_in_tasks(links, edges_per_merge), "links")
-        if _is_star_forest(links):
-            return links.select(F.col("source").alias("node"), F.col("target").alias("root"))
-        links = _small_star(_large_star(links))
+    ends = F.col("source"), F.col("target")
+    downwards = F.greatest(*ends).alias("source"), F.least(*ends).alias("target")
+    links = materialize(edges.where(ends[0] != ends[1]).select(*downwards).distinct(), "links")
+    while not _is_star_forest(links):
+        links = materialize(_large_star(links), "links")
+        links = materialize(_small_star(links), "links")
+    return links.select(F.col("source").alias("node"), F.col("target").alias("root"))
 
 
 def _at_depth(paths: DataFrame, depth: int) -> DataFrame:
@@ -109,36 +105,6 @@ def _count_extensions(paths: DataFrame, longest: DataFrame) -> float:
     return ends.groupBy("via").agg(product.alias("n")).agg(F.sum("n")).first()[0] or 0
 
 
-def _merge_in_tasks(links: DataFrame, edges_per_merge: int) -> DataFrame:
-    """Replace each bounded run of links by links from its nodes to their smallest relative."""
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def find(node):
-            while (above := parent.get(node, node)) != node:
-                parent[node] = parent.get(above, above)
-                node = parent[node]
-            return node
-
-        def stars(schema):
-            nodes = list(parent)
-            return pa.record_batch([nodes, [find(node) for node in nodes]], schema=schema)
-
-        parent, n_merged = {}, 0
-        for batch in batches:
-            for source, target in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                low, high = sorted((find(source), find(target)))
-                if low != high:
-                    parent[high] = low
-                n_merged += 1
-                if n_merged % edges_per_merge == 0:
-                    yield stars(batch.schema)
-                    parent.clear()
-        if parent:
-            yield stars(batch.schema)
-
-    return links.hint("rebalance", "target").mapInArrow(merge, links.schema.toNullable())
-
-
 def _is_star_forest(links: DataFrame) -> bool:
     """True once every node either has a single link to its root, or is a root."""
     ends = stack_sides(

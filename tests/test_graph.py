@@ -56,13 +56,12 @@ def test_distances_with_and_without_longer_strides(spark, length, budget):
     assert tuples_of(distances("n0", _edges(spark, pairs), budget)) == sorted(expected.items())
 
 
-@pytest.mark.parametrize("edges_per_merge", [1, 16, 10**6])
-def test_components_however_little_a_task_may_merge(spark, edges_per_merge):
+def test_components_of_a_long_ring_a_hub_and_islands(spark):
     pairs = _tangle(60, 5) + [(f"spoke{number}", "the hub") for number in range(40)]
     both_ways = pairs + [(target, source) for source, target in pairs]
     roots = {node: min(_search(both_ways, node)) for node, _ in both_ways}
     expected = sorted((node, root) for node, root in roots.items() if node != root)
-    assert tuples_of(components(_edges(spark, pairs), edges_per_merge)) == expected
+    assert tuples_of(components(_edges(spark, pairs))) == expected
 
 
 def test_dead_fields_that_only_need_each_other_are_removable(spark):
