@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 
 from fieldatlas.llm.arrays import Ragged, offsets_of, ranges, row_grams, slice_hashes
 from fieldatlas.llm.tasks import Batches, annotate, chunks, map_partitions
-from fieldatlas.llm.texts import character_table, code_points, count_per_row, split, words
+from fieldatlas.llm.texts import (
+    character_table,
+    code_points,
+    count_per_row,
+    factorize,
+    split,
+    words,
+)
 from fieldatlas.operators.ranking import top_within
 from fieldatlas.storage import Workspace
 
@@ -33,6 +40,10 @@ _LETTER, _CAPITAL, _DIGIT, _SPACE, _SENTENCE_MARK, _SYMBOL, _OTHER = range(_N_CL
 # Counts are summed over this much text before they leave Python.
 _TALLY_BYTES = 8 << 20
 
+# Shares are counted in whole steps, and each document spreads this weight over its words.
+_SHARE_STEPS = 10_000
+_DOCUMENT_WEIGHT = 1 << 24
+
 _VERDICT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
     " base_failed boolean, kept boolean, nearest_lang string, char_distance double,"
@@ -71,6 +82,9 @@ def fit_references(
 ) -> References:
     """Count the histograms of each `lang` over all documents that pass the base rules.
 
+    Junk must not shape the reference that it is judged by. So all documents weigh the same however
+    long they are, and a character class gets its median share.
+
     Null is a language like any other. One with fewer than `min_documents` such documents gets no
     reference, since they would only be compared with themselves. More than `max_languages`
     references are an error, which bounds what is collected and sent to the tasks.
@@ -84,35 +98,22 @@ def fit_references(
 
     schema = "lang string, kind string, item long, n_sum long"
     partial = map_partitions(docs.select(F.col("lang").cast("string"), "text"), tally, schema)
-    counts = partial.groupBy("lang", "kind", "item").agg(F.sum("n_sum").alias("n"))
-    commonest = top_within(
-        counts, max(n_common_words, _N_CLASSES), ["lang", "kind"], [F.desc("n"), "item"]
-    )
-
-    def of_kind(kind: str, value):
-        return F.when(F.col("kind") == kind, value)
-
-    per_language = commonest.groupBy("lang").agg(
-        F.sum(of_kind("documents", F.col("n"))).alias("n_documents"),
-        F.sum(of_kind("words", F.col("n"))).alias("n_words"),
-        F.sort_array(F.collect_list(of_kind("class", F.struct("item", "n")))).alias("classes"),
-        F.sort_array(F.collect_list(of_kind("word", F.struct("rank", "item", "n")))).alias("words"),
-    )
     with Workspace(docs.sparkSession, "quality") as work:
-        large = per_language.where(F.col("n_documents") >= max(min_documents, 1))
-        found = work.store(large, "references").orderBy("lang").limit(max_languages + 1).collect()
+        counts = partial.groupBy("lang", "kind", "item").agg(F.sum("n_sum").alias("n"))
+        summaries = _summarize(work.store(counts, "counts"), n_common_words)
+        large = summaries.where(F.col("n_documents") >= max(min_documents, 1))
+        found = large.orderBy("lang").take(max_languages + 1)
     if len(found) > max_languages:
         raise ValueError(f"The documents have more than {max_languages} languages")
 
-    common = [row.words[:n_common_words] for row in found]
-    word_counts = [[word.n for word in listed] for listed in common]
+    weights = [[word.n for word in row.words] for row in found]
     return References(
         [row.lang for row in found],
         [_shares(np.array([entry.n for entry in row.classes])) for row in found],
-        [np.array([word.item for word in listed], np.int64) for listed in common],
+        [np.array([word.item for word in row.words], np.int64) for row in found],
         [
-            _shares(np.array([*counted, row.n_words - sum(counted)]))
-            for row, counted in zip(found, word_counts, strict=True)
+            _shares(np.array([*common, row.weight - sum(common)]))
+            for row, common in zip(found, weights, strict=True)
         ],
     )
 
@@ -212,22 +213,57 @@ def _count_repeat_words(hashed: Ragged, width: int = 3) -> np.ndarray:
 
 
 def _tally(chunk: pa.RecordBatch, rules: Rules):
-    """Tables of `lang`, `kind`, `item` and `n` for the documents that pass the base rules."""
+    """Tables of `lang`, `kind`, `item` and `n` for the documents that pass the base rules.
+
+    A "class" item is a character class together with its share of a document.
+    """
     profile = _Profile(chunk["text"], rules)
+    class_items = np.rint(_shares(profile.classes) * _SHARE_STEPS).astype(np.int64)
+    class_items = class_items * _N_CLASSES + np.arange(_N_CLASSES)
+    per_word = np.maximum(_DOCUMENT_WEIGHT // np.maximum(profile.n_words, 1), 1)
     languages = chunk["lang"].dictionary_encode(null_encoding="encode")
     for code, language in enumerate(languages.dictionary):
         chosen = (languages.indices.to_numpy() == code) & ~profile.base_failed
-        used = pc.value_counts(profile.words.values[np.repeat(chosen, profile.n_words)])
+        used, codes = factorize(profile.words.values[np.repeat(chosen, profile.n_words)])
+        weights = np.bincount(codes, np.repeat(per_word[chosen], profile.n_words[chosen]))
         for kind, (items, counts) in {
             "documents": ([0], [chosen.sum()]),
-            "words": ([0], [profile.n_words[chosen].sum()]),
-            "class": (np.arange(_N_CLASSES), profile.classes[chosen].sum(axis=0)),
-            "word": used.flatten(),
+            "weight": ([0], [int(weights.sum())]),
+            "class": np.unique(class_items[chosen], return_counts=True),
+            "word": (used, weights.astype(np.int64)),
         }.items():
             labels = {"lang": pa.repeat(language, len(items)), "kind": pa.repeat(kind, len(items))}
             yield pa.table(labels | {"item": items, "n": counts})
 
 
+def _summarize(counts: DataFrame, n_common_words: int) -> DataFrame:
+    """Per language, its totals, the median share of each class, and its heaviest words."""
+    kind, item, n = F.col("kind"), F.col("item"), F.col("n")
+    medians = (
+        counts.where(kind == "class")
+        .withColumns({"item": item % _N_CLASSES, "share": F.floor(item / _N_CLASSES)})
+        .groupBy("lang", "kind", "item")
+        .agg(F.percentile("share", 0.5, n).cast("long").alias("n"))
+    )
+    heaviest = top_within(
+        counts.where(kind != "class"), n_common_words, ["lang", "kind"], [n.desc(), item]
+    )
+
+    def listed(wanted: str):
+        return F.sort_array(F.collect_list(F.when(kind == wanted, F.struct(item, n))))
+
+    return (
+        medians.unionByName(heaviest.drop("rank"))
+        .groupBy("lang")
+        .agg(
+            F.sum(F.when(kind == "documents", n)).alias("n_documents"),
+            F.sum(F.when(kind == "weight", n)).alias("weight"),
+            listed("class").alias("classes"),
+            listed("word").alias("words"),
+        )
+    )
+
+
 def _shares(counts: np.ndarray) -> np.ndarray:
     return counts / np.maximum(counts.sum(axis=-1, keepdims=True), 1)
 
