@@ -23,11 +23,11 @@ from fieldatlas.llm.texts import factorize
 # Scores are rounded, so that ties do not depend on the order in which a shard adds up terms.
 SCORE_DIGITS = 6
 
-BLOCK_SIZE = 32
+BLOCK_SIZE = 64
 
 # A list is long if it holds one document in this many. Long lists are stored densely, as far as
 # this number of cells allows.
-_LONG_LIST_ONE_IN = 16
+_LONG_LIST_ONE_IN = 8
 _MAX_DENSE_CELLS = 1 << 22
 
 # Bounds are added in single precision, and are widened by more than that can lose.
