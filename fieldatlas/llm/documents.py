@@ -57,7 +57,7 @@ def attach(rows: DataFrame, table: DataFrame, keys: Mapping[str, Column]) -> Dat
 
 
 def keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply `step` and return just the columns of `docs`, even if it adds some of the same names."""
+    """Apply `step` and return just the columns of `docs`, even if it adds like-named ones."""
     hidden = hidden_names(name for name in docs.columns if name not in _STANDARD_COLUMNS)
     names = [hidden.get(name, name) for name in docs.columns]
     return step(docs.toDF(*names)).select(names).toDF(*docs.columns)

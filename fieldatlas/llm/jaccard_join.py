@@ -76,7 +76,7 @@ def drop_near_duplicates(
     firsts = _classes(docs, n_words, threshold, False, part_shingles).where("is_first")
     marked = docs.withColumns({hidden[name]: column for name, column in identity().items()})
     wanted = firsts.select(*KEY).withColumnsRenamed(hidden)
-    return marked.dropDuplicates(keys).join(wanted, keys, "left_semi").select(marked["*"]).drop(*keys)
+    return marked.dropDuplicates(keys).join(wanted, keys, "left_semi").drop(*keys)
 
 
 def shingles(texts: pa.Array, n_words: int) -> Ragged:
@@ -115,9 +115,10 @@ def _classes(
         roots, links = _Join(members, exact, part_shingles, work).run(count_links)
 
         texts = corpus.texts.join(sets.select("text_id", "n_shingles").distinct(), "text_id")
-        texts = _with_roots(texts, roots)
-        n_links = links.groupBy(F.col("source").alias("text_id")).agg(F.sum("n_links").alias("n"))
-        texts = work.store(texts.join(n_links, "text_id", "left") if count_links else texts, "roots")
+        if count_links:
+            by_text = links.groupBy(F.col("source").alias("text_id"))
+            texts = texts.join(by_text.agg(F.sum("n_links").alias("n")), "text_id", "left")
+        texts = work.store(_with_roots(texts, roots), "roots")
         firsts = texts.groupBy("root").agg(F.min(F.struct(*KEY, "doc_id")).alias("first"))
         labels = lookup(texts.drop(*KEY, "doc_id"), firsts, ["root"])
 

@@ -75,8 +75,9 @@ def fit_language_model(
         if not sizes:
             return LanguageModel([], max_gram, np.zeros((_N_SLOTS, 0), np.float32))
 
-        vectors = _packed_vectors(usable.join(drawn, ["lang", "draw"]), max_gram)
-        sample = work.store(vectors.dropDuplicates(["lang", "rank"]), "sample")
+        # At most `texts_per_language` times `n_landmarks` draws are broadcast.
+        texts = usable.join(F.broadcast(drawn), ["lang", "draw"]).dropDuplicates(["lang", "rank"])
+        sample = work.store(_packed_vectors(texts, max_gram), "sample")
         chosen = sample.orderBy("rank", "lang").limit(n_landmarks).toArrow()
         landmarks = _bit_rows(chosen["bits"].combine_chunks())
         moments = _moments(sample, landmarks, sizes)

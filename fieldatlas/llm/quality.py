@@ -163,7 +163,8 @@ class _Profile:
         self.words = Ragged(hashed.values.view(np.int64), hashed.offsets)
         self.n_words = self.words.lengths
 
-        cells = characters.rows * _N_CLASSES + character_table(_class_of, np.int8)[characters.values]
+        classes = character_table(_class_of, np.int8).take(characters.values)
+        cells = characters.rows * _N_CLASSES + classes
         self.classes = np.bincount(cells, minlength=len(texts) * _N_CLASSES).reshape(len(texts), -1)
         self.n_repeat_words = _count_repeat_words(hashed)
         self.base_failed = (self.n_words < rules.min_words) | (
@@ -272,8 +273,8 @@ def _distances(profile: _Profile, references: References, rules: Rules) -> dict:
     """Both distances to the language whose limits are met best, and whether they are met."""
     n_texts = len(profile.n_words)
     if not references.languages:
-        unknown = dict.fromkeys(["nearest_lang", "char_distance", "word_distance"], [None] * n_texts)
-        return unknown | {"within_limits": np.ones(n_texts, bool)}
+        unknown = "nearest_lang", "char_distance", "word_distance"
+        return dict.fromkeys(unknown, [None] * n_texts) | {"within_limits": np.ones(n_texts, bool)}
 
     listed = np.unique(np.concatenate(references.common_words))
     found = pc.index_in(profile.words.values, pa.array(listed)).fill_null(len(listed)).to_numpy()

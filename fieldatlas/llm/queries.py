@@ -51,7 +51,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def most_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best BM25 matches for the whole text of each document whose id divides by 50."""
     docs = DOCUMENTS.read(spark, data_dir)
-    return search(docs, docs.where(F.col("doc_id") % 50 == 0).withColumnRenamed("doc_id", "query_id"))
+    asked = docs.where(F.col("doc_id") % 50 == 0)
+    return search(docs, asked.withColumnRenamed("doc_id", "query_id"))
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:

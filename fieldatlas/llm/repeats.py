@@ -89,7 +89,7 @@ def anchor_length(window: int) -> int:
 
 
 def find_anchors(symbols: Ragged, window: int) -> Anchored:
-    """Cut each row into segments; every window lies in just one. Of equal hashes, the first wins."""
+    """Cut each row into segments, with every window in just one. The leftmost wins a tie."""
     gram, n_windows = anchor_length(window), len(symbols.values) - window + 1
     if n_windows <= 0:
         return Anchored(*[np.zeros(0, np.int64)] * 4, np.zeros(0, np.uint64))

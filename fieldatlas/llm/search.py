@@ -58,7 +58,7 @@ def search(
     b: float = 0.75,
     shard_bytes: int = 20 << 20,
 ) -> DataFrame:
-    """The best `k` documents for each row of `queries`, which has an integer `query_id` and a `text`.
+    """The best `k` documents for each of `queries`, which have an integer `query_id` and a `text`.
 
     The result has `query_id`, `rank` from 1, `doc_id` and `score`. Terms are runs of letters and
     digits in lower case, and each distinct term of a query counts once. A term in `df` of `n`
@@ -106,7 +106,8 @@ def _term_counts(rows: pa.RecordBatch) -> tuple[Ragged, np.ndarray]:
     for chunk in chunks([rows]):
         characters = code_points(chunk["text"])
         folded = character_table(_fold, np.uint32).take(characters.values)
-        distinct, times = count_per_row(split(Ragged(folded, characters.offsets), folded > 0).hashed())
+        found = split(Ragged(folded, characters.offsets), folded > 0)
+        distinct, times = count_per_row(found.hashed())
         terms.append(distinct)
         counts.append(times.astype(np.int32))
     values = np.concatenate([part.values for part in terms]).view(np.int64)
