@@ -11,12 +11,14 @@ from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _SPARK_OUTPUT = "{part-*,*=*,.*.crc,_SUCCESS,_temporary,_committed_*,_started_*}"
 
+_BYTES_PER_FILE = 32 << 20
+
 # Once a step's result is stored, nothing reads its shuffle files again.
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -44,6 +46,26 @@ def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ())
     return _read_like(rows, [_store(rows, purpose, partition_by)])
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """For tables of ids and counts, which are far smaller than what shuffles are sized for.
+
+    They are written by one task per core, or by more if the tables that they come from are large.
+    """
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    n_bytes = sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+    n_files = max(rows.sparkSession.sparkContext.defaultParallelism, n_bytes // _BYTES_PER_FILE)
+    return rows.coalesce(min(n_files, 2**31 - 1))
+
+
+def materialize_measured(
+    rows: DataFrame, purpose: str, **aggregates: Column
+) -> tuple[DataFrame, dict[str, int]]:
+    """`materialize`, with some aggregates of the rows that are taken while they are written."""
+    observation = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return materialize(rows.observe(observation, *named), purpose), observation.get
+
+
 class GrowingTable:
     """A scratch table to which an iterative job adds one part per step."""
 
@@ -144,6 +166,20 @@ def holds_only_spark_output(spark: SparkSession, folder: str) -> bool:
     return not file_system.isFile(path) and len(written_by_spark) == len(_glob(spark, folder, "*"))
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    file_system, source_path = _locate(spark, source)
+    _, target_path = _locate(spark, target)
+    file_system.mkdirs(target_path.getParent())
+    if not file_system.rename(source_path, target_path):
+        raise OSError(f"{source} could not be moved to {target}")
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The absolute form of a path, with its scheme and without a closing slash."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def literal_glob(path: str) -> str:
     """The glob pattern that matches just `path`. Spark's readers take every path as a pattern."""
     return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)

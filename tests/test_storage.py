@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldatlas.sources.commits import CommitLog, KeyedTable
-from fieldatlas.storage import CHECKPOINT_SETTING, scratch_path
+from fieldatlas.storage import CHECKPOINT_SETTING, Workspace, list_paths, scratch_path
 from tests.comparing import tuples_of
 
 SCHEMA = "key bigint, value bigint"
@@ -28,6 +28,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_path(SimpleNamespace(conf={}, sparkContext=context), "x")
 
 
+def test_a_workspace_removes_its_steps_but_not_what_is_kept(spark):
+    with Workspace(spark, "job") as work:
+        step = work.write(spark.range(3), "step")
+        kept = work.keep(spark.read.parquet(step))
+    assert list_paths(spark, step, "*") == []
+    assert kept.count() == 3
+
+
 def test_unfinished_commits_are_invisible_and_repeated_ones_count_once(spark, tmp_path):
     log = CommitLog(spark, str(tmp_path), SCHEMA)
     assert tuples_of(log.read()) == []
