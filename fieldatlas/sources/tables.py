@@ -10,6 +10,11 @@ from pyspark.sql.types import StructType
 from fieldatlas.layout import RECORD_SCHEMA
 from fieldatlas.storage import literal_glob
 
+_BATCH_BYTES_PER_CORE = 128 << 20
+
+# Spark's default would silently skip files that are a week older than the newest one.
+_NO_AGE_LIMIT = "365000d"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -29,14 +34,16 @@ class Table:
         spark: SparkSession,
         data_dir: str,
         files_per_batch: int | None = None,
-        bytes_per_batch: int = 1 << 30,
+        bytes_per_batch: int | None = None,
     ) -> DataFrame:
         """The table as a stream that picks up files as they land.
 
-        A batch is bounded in files or else in bytes, which also bounds what one hot key can bring
-        to a single task. Raise the bound with the size of the cluster.
+        A batch is bounded in files or else in bytes, by default in proportion to the cores. No file
+        is too old: moved, restored and backfilled ones keep their modification times.
         """
-        reader = spark.readStream.schema(self.schema)
+        n_cores = spark.sparkContext.defaultParallelism
+        bytes_per_batch = bytes_per_batch or n_cores * _BATCH_BYTES_PER_CORE
+        reader = spark.readStream.schema(self.schema).option("maxFileAge", _NO_AGE_LIMIT)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         else:
