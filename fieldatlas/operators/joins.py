@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Only the heaviest keys are salted, which bounds their broadcast. Any key beyond them holds less
-# than one part in `_MAX_HOT_KEYS` of the rows and is joined unsalted.
-_MAX_HOT_KEYS = 10_000
-_MIN_SHARES = 128
+from fieldatlas.storage import materialize
+
+ROWS_PER_SALT = 500
 
+_MIN_SHARES = 128
 _MAX_BROADCAST_KEYS = 1_000_000
+_MAX_BROADCAST_BYTES = 32 << 20
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -20,10 +21,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
     Adaptive execution splits a hot partition only if both sides are shuffled for the join itself,
     and a table that was just aggregated on `keys` would not be. Joining on the keys' hash as well
-    makes sure of that shuffle, and gives the sort a cheap first key.
+    makes sure of that shuffle, and gives the sort a cheap first key. Keys are hashed in the type
+    that both sides have in common, so an int finds the equal bigint.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
-    condition = [F.xxhash64(*aliases) == F.xxhash64(*aliases.values())]
+    common = rows.select(*keys).union(table.select(*keys)).schema.toNullable()
+
+    def hashed(names: Iterable[str]) -> Column:
+        typed = zip(names, common, strict=True)
+        return F.xxhash64(*(F.col(name).cast(field.dataType) for name, field in typed))
+
+    condition = [hashed(aliases) == hashed(aliases.values())]
     condition += [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
@@ -33,42 +41,56 @@ def with_keys_in(
 ) -> DataFrame:
     """The `rows` that agree with some row of `keys` in all its columns.
 
-    The keys are counted straight away. If they are few, `rows` is filtered without a shuffle.
+    The keys are measured straight away. If they are few and short, `rows` is filtered without a
+    shuffle.
     """
-    table = F.broadcast(keys) if keys.count() <= max_broadcast else keys
-    return lookup(rows, table, keys.columns, "left_semi")
+    n_keys, n_bytes = keys.agg(F.count("*"), F.sum(F.octet_length(F.to_csv(F.struct("*"))))).first()
+    is_small = n_keys <= max_broadcast and (n_bytes or 0) <= _MAX_BROADCAST_BYTES
+    return lookup(rows, F.broadcast(keys) if is_small else keys, keys.columns, "left_semi")
+
+
+def n_shares(rows: DataFrame) -> int:
+    """Into how many tasks the work of one hot key is divided at most."""
+    return max(_MIN_SHARES, 4 * rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows that are about to multiply over all cores, however few bytes they are so far."""
+    spark = rows.sparkSession
+    chosen = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    return rows.repartition(max(chosen, spark.sparkContext.defaultParallelism), *keys)
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, rows_per_salt: int = 500
+    rows: DataFrame,
+    table: DataFrame,
+    *keys: str,
+    rows_per_salt: int = ROWS_PER_SALT,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """An inner join for keys whose output is far larger than their input.
 
-    Adaptive execution weighs a partition by its input and so misses these. Here the `rows` of a
+    Adaptive execution weighs a partition by its input and so misses these. Here the `rows` of every
     frequent key are dealt out into shares, and its `table` rows go to every share. Dealing them in
     turn, unlike a hash, also splits identical rows, and unlike a random number it gives the same
-    shares on a retry. `rows` is counted straight away, and neither side is ever broadcast.
+    shares on a retry. Neither side is ever broadcast. `rows` is counted straight away, unless
+    `counts` already has the `count` of each key.
     """
-    hot_keys = F.broadcast(
-        rows.groupBy(key)
-        .count()
-        .where(F.col("count") > rows_per_salt)
-        .orderBy(F.desc("count"), key)
-        .limit(_MAX_HOT_KEYS)
-        .withColumnRenamed("count", "_n_rows")
-    )
+    counts = rows.groupBy(*keys).count() if counts is None else counts
+    hot_keys = counts.select(*keys, F.col("count").alias("_n_rows"))
+    hot_keys = hot_keys.where(F.col("_n_rows") > rows_per_salt)
     if hot_keys.isEmpty():
-        return lookup(rows, table.hint("merge"), [key])
+        return lookup(rows, table.hint("merge"), keys)
 
-    n_shares = max(_MIN_SHARES, 4 * rows.sparkSession.sparkContext.defaultParallelism)
-    n_salts = F.least(F.ceil(F.coalesce("_n_rows", F.lit(1)) / rows_per_salt), F.lit(n_shares))
-    hot = lookup(rows, hot_keys, [key]).repartition(n_shares)
+    hot_keys, most = materialize(hot_keys, "hot-keys"), n_shares(rows)
+    n_salts = F.least(F.ceil(F.coalesce("_n_rows", F.lit(1)) / rows_per_salt), F.lit(most))
+    hot = lookup(rows, hot_keys, keys).repartition(most)
     dealt = hot.withColumn("_salt", F.spark_partition_id() % n_salts).drop("_n_rows")
-    ordinary = lookup(rows, hot_keys, [key], "left_anti").withColumn("_salt", F.lit(0))
-    copied = lookup(table, hot_keys, [key], "left").withColumn(
+    ordinary = lookup(rows, hot_keys, keys, "left_anti").withColumn("_salt", F.lit(0))
+    copied = lookup(table, hot_keys, keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))
     )
-    joined = lookup(ordinary.union(dealt), copied.hint("merge"), [key, "_salt"])
+    joined = lookup(ordinary.union(dealt), copied.hint("merge"), [*keys, "_salt"])
     return joined.drop("_salt", "_n_rows")
 
 
