@@ -12,15 +12,21 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from fieldatlas.operators.joins import lookup
+from fieldatlas.operators.joins import lookup, with_keys_in
 from fieldatlas.storage import folder_size, list_paths, literal_glob
 
 _MARKER = re.compile(r"(?P<folder>.*/(?P<number>\d+)-(?P<kind>part|whole)-\w+)/_SUCCESS")
 
+# Small pages let a reader skip nearly all of a file that is sorted by what it looks for.
+_ROWS_PER_PAGE = 512
+
+# More keys than this would leave few pages out, and are not worth sending to the scan.
+_MAX_PUSHED_KEYS = 10_000
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -32,6 +38,8 @@ class Commit:
 class CommitLog:
     """A table to which each commit adds rows, or gives a whole new content."""
 
+    _STAMPS = ("commit",)
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
         self.spark = spark
         self.path = path
@@ -59,19 +67,23 @@ class CommitLog:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows, now or as they were before the commit with the given number."""
-        return self._scan(self.commits(before)).drop("commit")
+        return self._scan(self.commits(before)).select(*self.schema.names)
 
     def _write(self, rows: DataFrame, number: int | None, is_whole: bool) -> DataFrame:
         if number is None:
             number = max((commit.number + 1 for commit in self.commits()), default=0)
         folder = f"{self.path}/{number:012d}-{'whole' if is_whole else 'part'}-{uuid.uuid4().hex}"
         stamped = rows.select(*self.schema.names, F.lit(number).cast("long").alias("commit"))
-        writer = stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(folder)
-        return self._scan([Commit(number, is_whole, folder)]).drop("commit")
+        writer = self._writer(stamped)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        return self._scan([Commit(number, is_whole, folder)]).select(*self.schema.names)
+
+    def _writer(self, stamped: DataFrame) -> DataFrameWriter:
+        return stamped.write
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        schema = StructType([*self.schema, StructField("commit", LongType())])
+        stamps = (StructField(name, LongType()) for name in self._STAMPS)
+        schema = StructType([*self.schema, *stamps])
         return self.spark.read.schema(schema).parquet(*(literal_glob(c.folder) for c in commits))
 
 
@@ -81,8 +93,13 @@ class KeyedTable(CommitLog):
     An update writes only its own rows, and reading resolves them. Every `compact_every` updates,
     the table is written whole if they have outgrown its base. A row is thus rewritten only a few
     times on average, however large the table gets. Older folders are then no longer read.
+
+    Files are sorted by a hash of the columns `index`, a part of the key and by default all of it,
+    so that `read_keys` opens only the pages that can hold what it is asked for.
     """
 
+    _STAMPS = ("commit", "index_hash")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -90,26 +107,50 @@ class KeyedTable(CommitLog):
         schema: StructType | str,
         key: Sequence[str],
         compact_every: int = 32,
+        index: Sequence[str] | None = None,
     ) -> None:
         super().__init__(spark, path, schema)
         self.key = key
+        self.index = index or key
         self.compact_every = compact_every
 
-    def upsert(self, rows: DataFrame, number: int) -> DataFrame:
+    def upsert(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Commit new rows for some keys and return them as stored. Fits `foreachBatch`."""
         stored = self.append(rows, number)
-        base, *updates = (commit.folder for commit in self.commits())
+        commits = self.commits()
+        base, *updates = (commit.folder for commit in commits)
         if updates and len(updates) % self.compact_every == 0:
             added = sum(folder_size(self.spark, folder) for folder in updates)
             if added >= folder_size(self.spark, base):
-                self.replace_all(self.read(), number)
+                self.replace_all(self.read(), commits[-1].number)
         return stored
 
     def read(self, before: int | None = None) -> DataFrame:
+        return self._current(before, F.lit(True))
+
+    def read_keys(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows that agree with one of the distinct `keys` in the columns `index`."""
+        keys = keys.select(*self.index)
+        hashes = [value for (value,) in keys.select(self._hash()).take(_MAX_PUSHED_KEYS + 1)]
+        if not 0 < len(hashes) <= _MAX_PUSHED_KEYS:
+            return with_keys_in(self.read(before), keys)
+        # One SQL text is parsed far faster than thousands of literals are built.
+        is_listed = F.expr(f"index_hash IN ({', '.join(f'{value}L' for value in hashes)})")
+        return with_keys_in(self._current(before, is_listed | F.isnull("index_hash")), keys)
+
+    def _current(self, before: int | None, wanted: Column) -> DataFrame:
         commits = self.commits(before)
-        rows = self._scan(commits)
+        rows = self._scan(commits).where(wanted)
         if len(commits) > 1:
-            updates = self._scan(commits[1:]).groupBy(*self.key).agg(F.max("commit").alias("last"))
+            updates = self._scan(commits[1:]).where(wanted)
+            newest = updates.groupBy(*self.key).agg(F.max("commit").alias("last"))
             is_current = F.col("commit") == F.coalesce("last", "commit")
-            rows = lookup(rows, updates, self.key, "left").where(is_current)
+            rows = lookup(rows, newest, self.key, "left").where(is_current)
         return rows.select(*self.schema.names)
+
+    def _hash(self) -> Column:
+        return F.xxhash64(*(F.col(name).cast(self.schema[name].dataType) for name in self.index))
+
+    def _writer(self, stamped: DataFrame) -> DataFrameWriter:
+        arranged = stamped.withColumn("index_hash", self._hash()).sortWithinPartitions("index_hash")
+        return arranged.write.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)

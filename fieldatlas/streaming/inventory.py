@@ -2,8 +2,8 @@
 
 What they must remember is the size of the inventory, so it lies in tables rather than in streaming
 state. A batch reads those tables as they were before its own number and commits under that
-number, which makes a replayed batch commit the same rows again. It scans a few narrow columns of
-them, and shuffles only the rows that concern it.
+number, which makes a replayed batch commit the same rows again. It reads and shuffles only the rows
+of its own explores and field names.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fieldatlas.layout import PAIR, RECORD_COLUMNS, SEEN_IN_COLUMNS, schema_of
-from fieldatlas.operators.joins import with_keys_in
 from fieldatlas.operators.outcomes import OUTCOME_SCHEMA, REQUESTED_PAIR, outcome_rows, records_in
 from fieldatlas.operators.records import (
     as_requested,
@@ -59,7 +58,8 @@ class UpsertStream(StreamJob):
 class SeenInStream(StreamJob):
     """Keeps every definition's seen-in values current. Even a failed response withdraws records.
 
-    A batch recomputes only the names that its explores had before or have now.
+    A batch recomputes only the names that its explores had before or have now. Sightings are
+    therefore kept twice: by explore, to learn those names, and by name, to recompute them.
     """
 
     _SIGHTING_SCHEMA = (
@@ -74,6 +74,13 @@ class SeenInStream(StreamJob):
         self._sightings = KeyedTable(
             spark, f"{folder}/sightings", self._SIGHTING_SCHEMA, REQUESTED_PAIR
         )
+        self._by_name = KeyedTable(
+            spark,
+            f"{folder}/sightings-by-name",
+            self._SIGHTING_SCHEMA,
+            key=["field_name", *REQUESTED_PAIR],
+            index=["field_name"],
+        )
 
     def summary(self) -> DataFrame:
         """One row per name that still has records. The table marks a vanished one with nulls."""
@@ -86,18 +93,22 @@ class SeenInStream(StreamJob):
         documents = check_documents(_newer(batch, self._sightings, number))
         sightings = field_records(documents, ["field_name", "times_used"], placeholders=True)
         arrived = self._sightings.upsert(sightings, number)
-        if self._sightings.commits(before=number):
-            summary = self._revised(arrived, self._sightings.read(before=number))
+        records = arrived.where(is_record())
+        if self._by_name.commits(before=number):
+            changed_pairs = arrived.where(is_first_of_response())
+            replaced = self._sightings.read_keys(changed_pairs, before=number).where(is_record())
+            summary = self._revised(records, replaced, number)
         else:
-            summary = seen_in_summary(arrived.where(is_record()))
+            records = self._by_name.upsert(self._sightings.read().where(is_record()), number)
+            summary = seen_in_summary(records)
         self._summary.upsert(summary, number)
 
-    def _revised(self, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    def _revised(self, records: DataFrame, replaced: DataFrame, number: int) -> DataFrame:
         """The new summary row of each name that has arrived or has been withdrawn."""
-        changed_pairs = arrived.where(is_first_of_response()).select(*REQUESTED_PAIR)
-        withdrawn = with_keys_in(earlier, changed_pairs)
-        names = arrived.unionByName(withdrawn).where(is_record()).select("field_name").distinct()
-        remaining = with_keys_in(self._sightings.read().where(is_record()), names)
+        withdrawals = replaced.withColumn("position", F.lit(None))
+        changes = self._by_name.upsert(records.unionByName(withdrawals), number)
+        names = changes.select("field_name").distinct()
+        remaining = self._by_name.read_keys(names).where(is_record())
         return names.join(seen_in_summary(remaining).hint("merge"), "field_name", "left")
 
 
@@ -107,8 +118,8 @@ def _newer(arrivals: DataFrame, table: KeyedTable, number: int) -> DataFrame:
     if not table.commits(before=number):
         return newest
     version = F.struct(*RESPONSE_ORDER)
-    heads = as_requested(table.read(before=number).where(is_first_of_response()))
-    held = with_keys_in(heads, arrivals.select(*PAIR).distinct())
+    pairs = arrivals.select(*PAIR).distinct().toDF(*REQUESTED_PAIR)
+    held = as_requested(table.read_keys(pairs, before=number).where(is_first_of_response()))
     return (
         newest.join(held.select(*PAIR, version.alias("held")), list(PAIR), "left")
         .where(F.isnull("held") | (version > F.col("held")))

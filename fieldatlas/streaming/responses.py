@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from fieldatlas.layout import INVENTORY_COLUMNS
+from fieldatlas.layout import INVENTORY_COLUMNS, PAIR
 from fieldatlas.operators.outcomes import OUTCOME_SCHEMA, failures_in, outcome_rows, records_in
 from fieldatlas.operators.seen_in import pad_seen_in
 from fieldatlas.operators.validation import check_documents
 from fieldatlas.operators.verification import field_digests, verify_responses
 from fieldatlas.sources.commits import CommitLog, KeyedTable
-from fieldatlas.storage import literal_glob, materialize
+from fieldatlas.storage import cached, literal_glob
 from fieldatlas.streaming.job import StreamJob
 
 
@@ -66,7 +66,11 @@ class FetchHealthStream(StreamJob):
 
 
 class VerifyStream(StreamJob):
-    """Appends a verdict on each valid response, against an inventory that stands still."""
+    """Appends a verdict on each valid response, against an inventory that stands still.
+
+    The first start keeps digests of that inventory in the job's folder, and a batch reads just
+    those of its own explores. To verify against another inventory, take a new folder.
+    """
 
     _SCHEMA = (
         "fetch_id bigint, model_name string, explore_name string,"
@@ -75,20 +79,23 @@ class VerifyStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, stored: DataFrame) -> None:
         super().__init__(spark, folder)
-        self._stored = stored
+        self._fresh_digests = field_digests(stored)
+        self._digests = KeyedTable(spark, f"{folder}/digests", self._fresh_digests.schema, PAIR)
         self._verdicts = CommitLog(spark, f"{folder}/verdicts", self._SCHEMA)
 
     def verdicts(self) -> DataFrame:
         return self._verdicts.read()
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
-        digests = materialize(field_digests(self._stored), "stored-digests")
+        if not self._digests.commits():
+            self._digests.replace_all(self._fresh_digests)
+        return _once_each(source).writeStream.foreachBatch(self._verify)
 
-        def verify(batch: DataFrame, number: int) -> None:
+    def _verify(self, batch: DataFrame, number: int) -> None:
+        with cached(batch):
+            digests = self._digests.read_keys(batch.select(*PAIR).distinct())
             self._verdicts.append(verify_responses(check_documents(batch), digests), number)
 
-        return _once_each(source).writeStream.foreachBatch(verify)
-
 
 def _once_each(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["fetch_id"])

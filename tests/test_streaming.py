@@ -1,8 +1,11 @@
 """Each stream must end at its SQL definition whatever the arrival order, stops and replays."""
 
+import os
 import random
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldatlas.operators.drift import Baseline
 from fieldatlas.queries import streams
@@ -20,8 +23,9 @@ from fieldatlas.streaming.drift import DriftAlertStream
 from fieldatlas.streaming.inventory import SeenInStream, UpsertStream
 from fieldatlas.streaming.responses import ExtractStream, FetchHealthStream, VerifyStream
 from fieldatlas.streaming.usage import DailyUsageStream
-from tests.builders import document, field, read_rows, response, write_file
+from tests.builders import document, field, frame, read_rows, response, stored, write_file
 from tests.comparing import assert_matches_sql, tuples_of
+from tests.measuring import stages_run
 
 FAILURES_SQL = f"WITH {DOCUMENTS} SELECT fetch_id, status FROM checked WHERE NOT is_valid"
 
@@ -35,10 +39,11 @@ class Feed:
         self.landed = folder / f"{table.name}.parquet"
         self.landed.mkdir()
 
-    def deliver(self, job, *files):
+    def deliver(self, job, *files, days_old=0):
         for rows in files:
             name = f"{len(list(self.landed.iterdir()))}.parquet"
             write_file(self.landed / name, self.table.name, rows)
+            os.utime(self.landed / name, (time.time() - days_old * 86_400,) * 2)
         job.catch_up(self.table.stream(self.spark, str(self.folder), files_per_batch=1))
 
     def forget_last_batch(self):
@@ -51,7 +56,10 @@ class Feed:
 
 @pytest.fixture
 def run_roughly(spark, awkward_dir, tmp_path):
-    """Deliver a table shuffled, in three batches, with a crash and a restart after the second."""
+    """Deliver a table shuffled, in three batches, with a crash and a restart after the second.
+
+    The last file is a month older than those before it, as after a restore.
+    """
 
     def run(table, job_type, *arguments):
         rows = read_rows(awkward_dir, table.name)
@@ -60,7 +68,7 @@ def run_roughly(spark, awkward_dir, tmp_path):
         feed.deliver(job_type(spark, feed.job_folder, *arguments), rows[0::3], rows[1::3])
         feed.forget_last_batch()
         restarted = job_type(spark, feed.job_folder, *arguments)
-        feed.deliver(restarted, rows[2::3] + rows[::7])
+        feed.deliver(restarted, rows[2::3] + rows[::7], days_old=30)
         return restarted
 
     return run
@@ -126,3 +134,28 @@ def test_state_is_partitioned_by_the_cores_unless_the_session_says(spark, awkwar
     used = {operator.numShufflePartitions for operator in query.lastProgress.stateOperators}
     assert used == {spark.sparkContext.defaultParallelism}
     assert session.conf.get("spark.sql.shuffle.partitions", None) is None
+
+
+@pytest.mark.parametrize("job_type", [UpsertStream, SeenInStream, VerifyStream])
+def test_a_small_batch_touches_little_of_a_large_table(spark, tmp_path, job_type):
+    n_explores, n_fields = 1000, 100
+
+    def answer(number, hour):
+        fields = ({"name": f"v{number}.f{n}"} for n in range(n_fields if number else 1))
+        return response(number - hour, "m", str(number), document(str(number), *fields), hour)
+
+    def start():
+        if job_type is not VerifyStream:
+            return job_type(spark, feed.job_folder)
+        template = frame(spark, "stored_fields", [stored("m", "", "")])
+        rows = template.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(n_rows))))
+        names = {"explore_name": F.col("n") % n_explores, "field_name": F.col("n")}
+        rows = rows.withColumns({name: value.cast("string") for name, value in names.items()})
+        return VerifyStream(spark, feed.job_folder, rows)
+
+    feed, n_rows = Feed(spark, tmp_path, EXPLORE_DOCS), n_explores * n_fields
+    feed.deliver(start(), [answer(number, 0) for number in range(n_explores)])
+    with stages_run(spark) as stages:
+        feed.deliver(start(), [answer(0, 1)])
+    assert 0 < sum(stage.n_read for stage in stages) < n_rows / 8
+    assert sum(stage.n_shuffled for stage in stages) < n_rows / 100
