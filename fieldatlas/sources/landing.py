@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldatlas.operators.listing import filter_pairs
-from fieldatlas.sources.sinks import replacing
+from fieldatlas.sources.replacement import replacing
 from fieldatlas.sources.tables import API_SPECS, EXPLORE_DOCS
 from fieldatlas.storage import literal_glob
 
@@ -25,7 +25,8 @@ _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 def land_listing(listing: DataFrame, path: str) -> None:
     """Write the listing as JSON Lines: one object per model, with its position."""
     models = listing.withColumnsRenamed({column: key for key, column in _KEY_TO_COLUMN.items()})
-    replacing(models, path).json(path, ignoreNullFields=False)
+    with replacing(listing.sparkSession, path) as folder:
+        models.write.json(folder, "append", ignoreNullFields=False)
 
 
 def read_listing(spark: SparkSession, path: str) -> DataFrame:
@@ -53,7 +54,8 @@ def land_responses(responses: DataFrame, path: str) -> None:
     """
     sharded = responses.withColumn("shard", _shard(F.col("model_name")))
     arranged = sharded.hint("rebalance", "shard").sortWithinPartitions("shard", "model_name")
-    replacing(arranged, path).partitionBy("shard").parquet(path)
+    with replacing(responses.sparkSession, path) as folder:
+        arranged.write.partitionBy("shard").parquet(folder, "append")
 
 
 def read_responses(spark: SparkSession, path: str, model: str | None = None) -> DataFrame:
@@ -85,7 +87,8 @@ def read_response_files(spark: SparkSession, path: str, model: str | None = None
 def land_specs(snapshots: DataFrame, path: str) -> None:
     """Write API spec snapshots as JSON Lines. Payloads stay text, so a cut one does no harm."""
     snapshots = snapshots.withColumn("fetched_at", F.col("fetched_at").cast("timestamp_ntz"))
-    replacing(snapshots, path).option("timestampNTZFormat", _MICROSECONDS).json(path)
+    with replacing(snapshots.sparkSession, path) as folder:
+        snapshots.write.option("timestampNTZFormat", _MICROSECONDS).json(folder, "append")
 
 
 def read_specs(spark: SparkSession, path: str) -> DataFrame:

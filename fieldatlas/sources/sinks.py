@@ -5,13 +5,14 @@ from __future__ import annotations
 import logging
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldatlas.layout import ATTRIBUTES, INVENTORY_SCHEMA, Kind
 from fieldatlas.operators.listing import filter_pairs
-from fieldatlas.storage import holds_only_spark_output, literal_glob
+from fieldatlas.sources.replacement import load_table, replacing
+from fieldatlas.storage import literal_glob
 
 logger = logging.getLogger(__name__)
 
@@ -56,6 +57,8 @@ def write_inventory(
 ) -> bool:
     """Replace the content of `target` by `rows`, and say whether it was written.
 
+    A write that fails leaves the earlier content in place; see `sources.replacement`.
+
     Without rows, a Parquet folder or a table keeps what it has, since an empty result is far more
     often a failed run than an empty server; JSON Lines and CSV are emptied. Pass `is_empty` if it
     is known, to save the check. `options` go to Spark's writer; for a table, `path` places it and
@@ -68,14 +71,16 @@ def write_inventory(
         return False
 
     if format is Format.TABLE:
-        _load_table(rows, target, **options)
-    elif format is Format.PARQUET:
-        replacing(rows, target).options(**options).parquet(target)
-    elif format is Format.JSONL:
-        replacing(rows, target).options(**options).json(target, ignoreNullFields=False)
-    else:
-        lists = {f.name: F.to_json(f.name) for f in rows.schema if _is_list(f)}
-        replacing(rows.withColumns(lists), target).options(**_CSV_DIALECT | options).csv(target)
+        load_table(rows, target, **options)
+        return True
+    with replacing(rows.sparkSession, target) as folder:
+        if format is Format.PARQUET:
+            rows.write.options(**options).parquet(folder, "append")
+        elif format is Format.JSONL:
+            rows.write.options(**options).json(folder, "append", ignoreNullFields=False)
+        else:
+            lists = {f.name: F.to_json(f.name) for f in rows.schema if _is_list(f)}
+            rows.withColumns(lists).write.options(**_CSV_DIALECT | options).csv(folder, "append")
     return True
 
 
@@ -107,26 +112,11 @@ def read_inventory(
 
 def write_report(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet folder `path` by `rows`, even if there are none, and read it back."""
-    replacing(rows, path).parquet(path)
+    with replacing(rows.sparkSession, path) as folder:
+        rows.write.parquet(folder, "append")
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_glob(path))
 
 
-def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that may replace earlier Spark output at `path`, but nothing else."""
-    if not holds_only_spark_output(rows.sparkSession, path):
-        raise FileExistsError(f"{path} holds something other than earlier output; choose another")
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-
-
-def _load_table(rows: DataFrame, name: str, provider: str | None = None, **options: str) -> None:
-    """Truncate and load. Only a change of columns makes the table, and so its grants, anew."""
-    spark = rows.sparkSession
-    if spark.catalog.tableExists(name) and spark.table(name).dtypes == rows.dtypes:
-        rows.write.insertInto(name, overwrite=True)
-    else:
-        rows.write.saveAsTable(name, provider, "overwrite", **options)
-
-
 def _is_list(field: T.StructField) -> bool:
     return isinstance(field.dataType, T.ArrayType)
 

@@ -6,6 +6,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldatlas.layout import INVENTORY_COLUMNS, RECORD_COLUMNS, RECORD_SCHEMA
 from fieldatlas.operators.seen_in import enrich_seen_in
@@ -53,6 +54,20 @@ def test_a_second_write_replaces_rows_and_columns(spark, sink):
     assert read_inventory(spark, *sink, RECORD_SCHEMA).columns == list(RECORD_COLUMNS)
 
 
+@pytest.mark.parametrize("new_columns", [{}, {"extra": 1}], ids=["same columns", "more columns"])
+def test_a_write_that_fails_midway_leaves_the_old_rows(spark, sink, new_columns):
+    write_inventory(_inventory(spark, "v.old"), *sink)
+    rows = _inventory(spark, *"abcdefgh").repartition(4)
+    rows = rows.select("*", *(F.lit(value).alias(name) for name, value in new_columns.items()))
+    in_last_task = F.when(F.spark_partition_id() == 3, F.raise_error("task lost")).otherwise("")
+    with pytest.raises(Exception, match="task lost"):
+        write_inventory(rows.withColumn("label", in_last_task), *sink, is_empty=False)
+    assert tuples_of(read_inventory(spark, *sink, RECORD_SCHEMA), "field_name") == [("v.old",)]
+
+    write_inventory(rows, *sink)
+    assert read_inventory(spark, *sink, RECORD_SCHEMA).count() == 8
+
+
 def test_no_rows_empty_text_sinks_but_spare_the_others(spark, sink):
     write_inventory(_inventory(spark, "v.a"), *sink)
     written = write_inventory(_inventory(spark), *sink)
