@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldatlas.functions.aggregates import total
-from fieldatlas.functions.json_values import only_text
 from fieldatlas.layout import GRAIN, PAIR, RECORD_COLUMNS
 from fieldatlas.operators.documents import STRICT, Reading
+from fieldatlas.operators.joins import spread
 from fieldatlas.operators.records import (
     field_records,
     is_first_of_response,
     is_record,
+    own_project,
     stamp_metadata,
 )
 from fieldatlas.operators.responses import listed_responses
@@ -40,17 +41,21 @@ def listed_documents(
     return check_documents(listed_responses(listing, responses, model, explore), reading)
 
 
-def repeat_as_listed(records: DataFrame, spread: bool = False) -> DataFrame:
-    """Each record once for every time that its pair is listed.
+def most_listed(documents: DataFrame) -> int:
+    """How often a pair is listed at most. No payload is read to find out."""
+    return documents.agg(F.max("n_listed")).first()[0] or 0
 
-    Ask to `spread` them if some pair is listed more than `COPIES_PER_TASK` times. That costs a
-    shuffle, but no task then has to write all the copies.
+
+def repeat_as_listed(records: DataFrame, most_copies: int) -> DataFrame:
+    """Each record once for every time that its pair is listed, which is at most `most_copies`.
+
+    If that exceeds `COPIES_PER_TASK`, a shuffle sees to it that no task writes all the copies.
     """
     copies = F.col("n_listed")
-    if spread:
+    if most_copies > COPIES_PER_TASK:
         offsets = F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_TASK))
         shares = records.withColumn("_done", F.explode(offsets))
-        records = shares.repartition("fetch_id", "position", "_done")
+        records = spread(shares, "fetch_id", "position", "_done")
         copies = F.least(copies - F.col("_done"), F.lit(COPIES_PER_TASK))
     return records.withColumn("_done", F.explode(F.sequence(F.lit(1), copies))).drop("_done")
 
@@ -60,7 +65,7 @@ def extract_fields(
 ) -> DataFrame:
     """Whole records without seen-in columns, followed by the documents' columns named in `keep`."""
     records = stamp_metadata(field_records(documents), extracted_at)
-    return repeat_as_listed(records).select(*RECORD_COLUMNS, *keep)
+    return repeat_as_listed(records, most_listed(documents)).select(*RECORD_COLUMNS, *keep)
 
 
 def extraction_status(documents: DataFrame) -> DataFrame:
@@ -70,9 +75,9 @@ def extraction_status(documents: DataFrame) -> DataFrame:
 
 def resolve_project(documents: DataFrame) -> DataFrame:
     """Attribute each record to the project that its field names, else to its explore's."""
-    own = F.nullif(only_text(F.col("field.project_name")), F.lit(""))
-    resolved = repeat_as_listed(field_records(documents, ["field_name"])).select(
-        F.coalesce(own, "project_name").alias("project_name"),
+    records = field_records(documents, ["field_name"]).withColumn("own_project", own_project())
+    resolved = repeat_as_listed(records, most_listed(documents)).select(
+        F.col("own_project").alias("project_name"),
         *PAIR,
         "field_name",
         F.col("project_name").alias("explore_project"),
@@ -81,21 +86,34 @@ def resolve_project(documents: DataFrame) -> DataFrame:
 
 
 def run_summary(documents: DataFrame) -> DataFrame:
-    """One row of exact figures about the extraction, from a single pass over the documents."""
+    """One row of exact figures about the extraction, from a single pass over the documents.
+
+    Rows are reduced to grain keys, and those to explores and to names, before anything is counted
+    distinctly.
+    """
 
     def listed(condition: Column) -> Column:
         return total(F.when(condition, F.col("n_listed")))
 
-    def distinct(first: str, *others: str) -> Column:
-        return F.count_distinct(F.when(is_record(), F.col(first)), *others)
+    def once(figure: str) -> Column:
+        return total(F.when(F.col("by_explore"), F.col(figure))).alias(figure)
 
-    return field_records(documents, ["field_name"], placeholders=True).agg(
+    records = field_records(documents, ["field_name"], placeholders=True)
+    keys = records.groupBy(*(F.when(is_record(), F.col(name)).alias(name) for name in GRAIN)).agg(
         listed(is_first_of_response()).alias("n_pairs"),
         listed(~is_valid()).alias("n_failed"),
         listed(is_record()).alias("n_rows"),
-        distinct(*GRAIN).alias("n_grain_keys"),
-        distinct("field_name").alias("n_definitions"),
-        distinct("model_name").alias("n_models"),
-        distinct(*PAIR).alias("n_explores"),
-        distinct("project_name").alias("n_projects"),
+    )
+    sums = ("n_pairs", "n_failed", "n_rows")
+    reduced = keys.groupingSets([["project_name", *PAIR], ["field_name"]], *GRAIN).agg(
+        (F.grouping("field_name") == 1).alias("by_explore"),
+        *(F.sum(name).alias(name) for name in sums),
+        F.count_if(F.col("n_rows") > 0).alias("n_grain_keys"),
+    )
+    return reduced.agg(
+        *map(once, (*sums, "n_grain_keys")),
+        F.count("field_name").alias("n_definitions"),
+        F.count_distinct("model_name").alias("n_models"),
+        F.count_distinct(*PAIR).alias("n_explores"),
+        F.count_distinct("project_name").alias("n_projects"),
     )

@@ -14,6 +14,7 @@ from fieldatlas.operators.records import (
     as_requested,
     field_records,
     is_first_of_response,
+    own_project,
     stamp_metadata,
 )
 from fieldatlas.operators.validation import OK, failures
@@ -35,11 +36,18 @@ OUTCOME_SCHEMA = T.StructType(
 REQUESTED_PAIR = ("model_name", "requested_explore")
 
 
-def outcome_rows(documents: DataFrame, extracted_at: str | None = None) -> DataFrame:
-    """The outcome rows of checked documents. `n_listed` is 1 unless the documents have it."""
+def outcome_rows(
+    documents: DataFrame, extracted_at: str | None = None, field_projects: bool = False
+) -> DataFrame:
+    """The outcome rows of checked documents. `n_listed` is 1 unless the documents have it.
+
+    With `field_projects`, a record is attributed to its `own_project`.
+    """
     if "n_listed" not in documents.columns:
         documents = documents.withColumn("n_listed", F.lit(1).cast("long"))
     rows = stamp_metadata(field_records(documents, placeholders=True), extracted_at)
+    if field_projects:
+        rows = rows.withColumn("project_name", own_project())
     return rows.select(*OUTCOME_SCHEMA.names)
 
 

@@ -65,6 +65,12 @@ def field_records(
     return project_fields(flatten_explores(with_explore_context(documents), placeholders), columns)
 
 
+def own_project() -> Column:
+    """The project that a record's `field` names, else its explore's. That key must be read."""
+    named = F.nullif(jv.only_text(F.col("field.project_name")), F.lit(""))
+    return F.coalesce(named, "project_name")
+
+
 def is_record() -> Column:
     """False on the placeholder of a response without records."""
     return F.col("position").isNotNull()

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldatlas.functions.aggregates import percentage, sorted_set
+from fieldatlas.functions.aggregates import or_zero, percentage, sorted_set
 from fieldatlas.functions.names import pair_label
 from fieldatlas.functions.sketches import approx_distinct
 from fieldatlas.layout import (
@@ -19,8 +19,9 @@ from fieldatlas.layout import (
     Origin,
     attributes_from,
 )
-from fieldatlas.operators.joins import lookup, salted_join
+from fieldatlas.operators.joins import ROWS_PER_SALT, lookup, salted_join
 from fieldatlas.operators.ranking import top
+from fieldatlas.storage import materialize_measured
 
 
 def seen_in_summary(inventory: DataFrame, key: str = "field_name", **extra: Column) -> DataFrame:
@@ -41,9 +42,10 @@ def seen_in_summary(inventory: DataFrame, key: str = "field_name", **extra: Colu
     return grouped.withColumns(lengths).select(key, *extra, *SEEN_IN_COLUMNS)
 
 
-def seen_in_counts(inventory: DataFrame, key: str = "field_name") -> DataFrame:
+def seen_in_counts(inventory: DataFrame, key: str = "field_name", **extra: Column) -> DataFrame:
     """The three exact seen-in numbers per `key`. No list is built, however far a key reaches."""
     return inventory.groupBy(key).agg(
+        *(aggregate.alias(name) for name, aggregate in extra.items()),
         F.count_distinct("model_name").alias("seen_in_model_count"),
         F.count_distinct(pair_label()).alias("seen_in_explore_count"),
         _total_usage(),
@@ -69,16 +71,33 @@ def enrich_seen_in(records: DataFrame, key: str = "field_name", lists: bool = Tr
     """Bring records to layout 1.1.0, filling or replacing their seen-in columns.
 
     A name in n explores puts an n-element list on n rows. Where that is too much, `lists=False`
-    fills the numbers and leaves both lists empty. `records` is read more than once.
+    fills the numbers and leaves both lists empty. `records` is read twice.
+    """
+    return enrich_and_count(records, key, lists)[0]
+
+
+def enrich_and_count(
+    records: DataFrame, key: str = "field_name", lists: bool = True
+) -> tuple[DataFrame, int]:
+    """`enrich_seen_in` and the number of distinct keys.
+
+    The summary is stored once. It also tells which keys are hot and how many keys there are.
     """
     plain = records.drop(*SEEN_IN_COLUMNS)
-    if lists:
-        enriched = salted_join(plain, seen_in_summary(plain, key), key)
+    summarize = seen_in_summary if lists else seen_in_counts
+    summary, measured = materialize_measured(
+        summarize(plain, key, count=F.count("*")),
+        "seen-in",
+        n_keys=F.count("*"),
+        most_rows=or_zero(F.max("count")),
+    )
+    if lists and measured["most_rows"] > ROWS_PER_SALT:
+        enriched = salted_join(plain, summary.drop("count"), key, counts=summary)
     else:
-        enriched = with_seen_in_counts(plain, key)
+        enriched = lookup(plain, summary.drop("count").hint("merge"), [key])
     upgraded = pad_seen_in(enriched).withColumn("schema_version", F.lit(SCHEMA_VERSION))
     others = [column for column in records.columns if column not in INVENTORY_COLUMNS]
-    return upgraded.select(*INVENTORY_COLUMNS, *others)
+    return upgraded.select(*INVENTORY_COLUMNS, *others), measured["n_keys"]
 
 
 def with_seen_in_counts(rows: DataFrame, key: str = "field_name") -> DataFrame:
@@ -122,7 +141,9 @@ def explore_visibility(inventory: DataFrame) -> DataFrame:
 
 def dead_fields(inventory: DataFrame) -> DataFrame:
     """The definitions that are used in no explore at all, with their reach."""
-    return seen_in_counts(inventory).where(F.col("total_times_used") == 0).drop("total_times_used")
+    dead = inventory.groupBy("field_name").agg(_total_usage()).where(F.col("total_times_used") == 0)
+    rows = lookup(inventory, dead, ["field_name"], "left_semi")
+    return seen_in_counts(rows).drop("total_times_used")
 
 
 def top_used_fields(inventory: DataFrame, k: int = 20) -> DataFrame:
@@ -138,7 +159,7 @@ def field_name_conflicts(inventory: DataFrame) -> DataFrame:
     variants = inventory.groupBy("field_name").agg(
         sorted_set(F.nullif("source_file_path", F.lit(""))).alias("source_files"),
         sorted_set("field_type").alias("field_types"),
-        F.count_distinct("sql").alias("n_sql_variants"),
+        F.count_distinct(F.md5("sql")).alias("n_sql_variants"),
         F.count_distinct(*PAIR).alias("n_explores"),
     )
     most = F.greatest(F.array_size("source_files"), F.array_size("field_types"), "n_sql_variants")

@@ -22,6 +22,11 @@ INVALID = "invalid"
 MALFORMED = "malformed"
 FETCH_ERROR = "fetch_error"
 
+_NOT_PARSED = (
+    "the payload is not one JSON object, or exceeds the parser's limits"
+    " of 1,000 levels and 20 million characters per text"
+)
+
 FAILURE_COLUMNS = (*PAIR, "fetch_id", "status", "reason")
 FAILURE_SCHEMA = (
     "model_name string, explore_name string, fetch_id bigint, status string, reason string"
@@ -54,7 +59,7 @@ def check_documents(responses: DataFrame, reading: Reading = STRICT) -> DataFram
     )
     reason = (
         F.when(unanswered, F.coalesce("error", F.lit("no response")))
-        .when(unparsed, "the payload is not one JSON object")
+        .when(unparsed, _NOT_PARSED)
         .otherwise(F.concat(F.lit("unusable value at "), fault))
     )
     verdict = {

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from fieldatlas.functions.aggregates import or_zero, total
 from fieldatlas.layout import RECORD_COLUMNS
 from fieldatlas.operators.documents import STRICT, Reading
-from fieldatlas.operators.extraction import COPIES_PER_TASK, listed_documents, repeat_as_listed
+from fieldatlas.operators.extraction import listed_documents, repeat_as_listed
 from fieldatlas.operators.outcomes import failures_in, outcome_rows, records_in, responses_in
 from fieldatlas.operators.records import is_first_of_response, is_record
-from fieldatlas.operators.seen_in import enrich_seen_in
+from fieldatlas.operators.seen_in import enrich_and_count
 from fieldatlas.operators.validation import is_valid
 from fieldatlas.operators.verification import reconcile_by_model
+from fieldatlas.sources.replacement import load_table
 from fieldatlas.sources.sinks import Format, read_inventory, write_inventory, write_report
-from fieldatlas.storage import materialize
+from fieldatlas.storage import materialize_measured
 
 logger = logging.getLogger(__name__)
 
@@ -51,6 +52,7 @@ def run_extraction(
     *,
     failures_path: str | None = None,
     reading: Reading = STRICT,
+    project_source: str = "explore",
     lists: bool = True,
     extracted_at: str | None = None,
     **sink_options: str,
@@ -60,15 +62,28 @@ def run_extraction(
     A failing explore is dropped whole and the run goes on. Failures are recorded as Parquet in
     `failures_path`, or else beside the output as `<output>_failures`. Seen-in covers just the rows
     of this run. Documents are parsed once, into a scratch table that the later steps share.
+
+    With `project_source="field"`, a record gets the project that its field names, if there is one.
     """
     format = Format.named(format)
+    field_projects = uses_field_projects(project_source)
+    if field_projects and "project_name" not in reading.extra_keys:
+        reading = replace(reading, extra_keys=(*reading.extra_keys, "project_name"))
     documents = listed_documents(listing, responses, model, explore, reading)
-    outcomes = materialize(outcome_rows(documents, extracted_at), "outcomes")
-    failures = _record_failures(failures_in(outcomes), output, format, failures_path)
-    figures = _figures(outcomes)
-    spread = figures.pop("most_listed") > COPIES_PER_TASK
-    records = repeat_as_listed(records_in(outcomes), spread).select(*RECORD_COLUMNS)
-    inventory = enrich_seen_in(records, lists=lists)
+    outcomes, figures = materialize_measured(
+        outcome_rows(documents, extracted_at, field_projects),
+        "outcomes",
+        n_pairs=total(F.when(is_first_of_response(), F.col("n_listed"))),
+        n_failed=total(F.when(~is_valid(), F.col("n_listed"))),
+        n_rows=total(F.when(is_record(), F.col("n_listed"))),
+        most_listed=or_zero(F.max("n_listed")),
+    )
+    failures = _record_failures(
+        failures_in(outcomes), output, format, failures_path, sink_options.get("path")
+    )
+    records = repeat_as_listed(records_in(outcomes), figures.pop("most_listed"))
+    records = records.select(*RECORD_COLUMNS)
+    inventory, figures["n_definitions"] = enrich_and_count(records, lists=lists)
     written = write_inventory(inventory, output, format, figures["n_rows"] == 0, **sink_options)
     extraction = Extraction(
         **figures, written=written, pairs=responses_in(outcomes), failures=failures, records=records
@@ -77,6 +92,12 @@ def run_extraction(
     return extraction
 
 
+def uses_field_projects(project_source: str) -> bool:
+    if project_source not in ("explore", "field"):
+        raise ValueError(f"A project comes from the explore or the field, not {project_source!r}")
+    return project_source == "field"
+
+
 def run_acceptance(
     listing: DataFrame, responses: DataFrame, output: str, extracted_at: str | None = None
 ) -> DataFrame:
@@ -99,21 +120,11 @@ def run_acceptance(
 
 
 def _record_failures(
-    failures: DataFrame, output: str, format: Format, path: str | None
+    failures: DataFrame, output: str, format: Format, path: str | None, table_path: str | None
 ) -> DataFrame:
     beside_output = f"{output.rstrip('/')}_failures"
     if format is Format.TABLE and not path:
-        failures.write.saveAsTable(beside_output, mode="overwrite")
+        placed = {"path": f"{table_path.rstrip('/')}_failures"} if table_path else {}
+        load_table(failures, beside_output, **placed)
         return failures.sparkSession.table(beside_output)
     return write_report(failures, path or beside_output)
-
-
-def _figures(outcomes: DataFrame) -> dict[str, int]:
-    figures = outcomes.agg(
-        total(F.when(is_first_of_response(), F.col("n_listed"))).alias("n_pairs"),
-        total(F.when(~is_valid(), F.col("n_listed"))).alias("n_failed"),
-        total(F.when(is_record(), F.col("n_listed"))).alias("n_rows"),
-        F.count_distinct(F.when(is_record(), F.col("field_name"))).alias("n_definitions"),
-        or_zero(F.max("n_listed")).alias("most_listed"),
-    )
-    return figures.first().asDict()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldatlas.layout import INVENTORY_COLUMNS, PAIR
-from fieldatlas.operators.extraction import COPIES_PER_TASK, repeat_as_listed
+from fieldatlas.operators.extraction import repeat_as_listed
 from fieldatlas.operators.listing import listed_pairs
 from fieldatlas.operators.outcomes import OUTCOME_SCHEMA, outcome_rows, records_in, responses_in
 from fieldatlas.operators.records import run_time
@@ -57,8 +57,8 @@ class ResumableExtraction:
         staged = materialize(requests.withColumn("slice", slice_of_pair), "pending", ["slice"])
         for number in due:
             documents = check_documents(staged.where(F.col("slice") == number))
-            spread = most_listed[number] > COPIES_PER_TASK
-            self._log.append(repeat_as_listed(outcome_rows(documents, extracted_at), spread))
+            outcomes = outcome_rows(documents, extracted_at)
+            self._log.append(repeat_as_listed(outcomes, most_listed[number]))
         logger.info("Extracted %d of %d unfinished slices", len(due), len(most_listed))
         return len(due) == len(most_listed)
 

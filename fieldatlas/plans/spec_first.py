@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fieldatlas.operators.documents import Reading
@@ -24,6 +24,9 @@ from fieldatlas.storage import materialize
 
 logger = logging.getLogger(__name__)
 
+# All others are parsed only if none of this many newest snapshots is readable.
+_SNAPSHOTS_TRIED_FIRST = 16
+
 
 @dataclass(frozen=True)
 class StartupCheck:
@@ -67,8 +70,13 @@ def extract_supported(
     Keys at other paths count as missing. Without a readable spec, nothing is extracted.
     """
     newest_first = [F.desc(column) for column in SNAPSHOT_ORDER]
-    specs = readable(parse_specs(snapshots, names)).orderBy(*newest_first)
-    spec = specs.select("spec_id", "paths").first()
+
+    def newest_readable(candidates: DataFrame) -> Row | None:
+        specs = readable(parse_specs(candidates, names)).orderBy(*newest_first)
+        return specs.select("spec_id", "paths").first()
+
+    recent = snapshots.orderBy(*newest_first).limit(_SNAPSHOTS_TRIED_FIRST)
+    spec = newest_readable(recent) or newest_readable(snapshots)
     if spec is None:
         logger.error("No API spec is readable, so nothing is extracted")
         return _extract(listing.limit(0), responses, None, frozenset(), extracted_at)

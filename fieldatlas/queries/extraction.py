@@ -91,7 +91,7 @@ def resume_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract in two sittings, the second finishing what the first left, and return all rows."""
     folder = scratch_path(spark, "extraction")
     listing, responses = _inputs(spark, data_dir)
-    first_sitting = ResumableExtraction(spark, folder, n_slices=2)
+    first_sitting = ResumableExtraction(spark, folder, n_slices=1024)
     first_sitting.run(listing, responses, max_slices=1, extracted_at=RUN_TIME)
     second_sitting = ResumableExtraction(spark, folder, n_slices=2)
     second_sitting.run(listing, responses)
