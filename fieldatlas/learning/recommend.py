@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldatlas.layout import PAIR
-from fieldatlas.operators.joins import lookup
+from fieldatlas.operators.joins import lookup, spread
 from fieldatlas.operators.ranking import rank_all, top_within
 from fieldatlas.operators.usage import distinct_queries, used_names
 from fieldatlas.storage import materialize
@@ -40,7 +40,8 @@ def recommend_fields(events: DataFrame, before: date | None = None, k: int = 10)
     )
     visits = habits.groupBy("user_id", "context").agg(F.sum("n_queries").alias("n_own"))
     depths = known.groupBy("user_id").agg((F.count("*") + k).alias("depth"))
-    reads = lookup(lookup(visits, depths, ["user_id"]), contexts, ["context"]).withColumn(
+    visits = lookup(lookup(visits, depths, ["user_id"]), contexts, ["context"])
+    reads = spread(visits, "user_id", "context").withColumn(
         "rank", F.explode(F.sequence(F.lit(1), F.least("depth", "n_names")))
     )
 

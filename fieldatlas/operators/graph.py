@@ -11,12 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldatlas.operators.joins import lookup, stack_sides
-from fieldatlas.storage import GrowingTable, materialize
+from fieldatlas.operators.joins import lookup, salted_join, stack_sides
+from fieldatlas.storage import GrowingTable, in_few_files, materialize
 
 # A search takes this many single steps before it tries longer strides.
 _STEPS_BEFORE_STRIDES = 6
 
+# Every path into a hub goes on along all paths out of it, so few are enough for one task.
+_HEADS_PER_SALT = 64
+
 
 def shortest_paths(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Every `source` and `target` that a chain of edges links, with the `depth` of the shortest.
@@ -28,7 +31,7 @@ def shortest_paths(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     paths = GrowingTable(direct, "paths")
     depth = 1
     while not (longest := _at_depth(paths.last_part, depth)).isEmpty():
-        paths.add(_extend(paths.read(), longest, within).where(F.col("depth") > depth))
+        paths.add(_extensions(paths.read(), longest, within))
         depth *= 2
     return paths.read()
 
@@ -51,7 +54,8 @@ def distances(start: str, edges: DataFrame, stride_budget: int = 5_000_000) -> D
             ahead = jumps.join(visited, "target", "left_anti")
             longest = _at_depth(ahead, stride)
             if _count_extensions(ahead, longest) <= stride_budget:
-                jumps, stride = materialize(_extend(ahead, longest), "jumps"), stride * 2
+                longer = _extensions(ahead, longest)
+                jumps, stride = materialize(ahead.unionByName(longer), "jumps"), stride * 2
         reached.add(
             jumps.join(frontier.select(F.col("target").alias("source")), "source", "left_semi")
             .groupBy("target")
@@ -68,12 +72,15 @@ def components(edges: DataFrame) -> DataFrame:
     Each step applies the large-star and small-star moves of Kiveris et al., "Connected Components
     in MapReduce and Beyond" (2014), which need only a polylogarithmic number of steps.
     """
+
+    def stored(links: DataFrame) -> DataFrame:
+        return materialize(in_few_files(links), "links")
+
     ends = F.col("source"), F.col("target")
     downwards = F.greatest(*ends).alias("source"), F.least(*ends).alias("target")
-    links = materialize(edges.where(ends[0] != ends[1]).select(*downwards).distinct(), "links")
+    links = stored(edges.where(ends[0] != ends[1]).select(*downwards).distinct())
     while not _is_star_forest(links):
-        links = materialize(_large_star(links), "links")
-        links = materialize(_small_star(links), "links")
+        links = stored(_small_star(stored(_large_star(links))))
     return links.select(F.col("source").alias("node"), F.col("target").alias("root"))
 
 
@@ -81,22 +88,21 @@ def _at_depth(paths: DataFrame, depth: int) -> DataFrame:
     return paths.where(F.col("depth") == depth)
 
 
-def _extend(paths: DataFrame, longest: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Shortest paths up to twice the depth of `longest`: each begins with one of those."""
+def _extensions(paths: DataFrame, longest: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The shortest paths that are new, up to twice the depth of `longest`; each begins with one."""
+    ends = [*within, "source", "target"]
     heads = longest.select(*within, "source", F.col("target").alias("via"), "depth")
     tails = paths.withColumnsRenamed({"source": "via", "depth": "rest"})
-    joined = heads.join(tails, [*within, "via"]).select(
-        *within, "source", "target", (F.col("depth") + F.col("rest")).alias("depth")
-    )
     return (
-        paths.unionByName(joined)
-        .groupBy(*within, "source", "target")
-        .agg(F.min("depth").alias("depth"))
+        salted_join(heads, tails, *within, "via", rows_per_salt=_HEADS_PER_SALT)
+        .groupBy(*ends)
+        .agg(F.min(F.col("depth") + F.col("rest")).alias("depth"))
+        .join(paths, ends, "left_anti")
     )
 
 
 def _count_extensions(paths: DataFrame, longest: DataFrame) -> float:
-    """The number of rows that `_extend` would join, found without joining."""
+    """The number of rows that `_extensions` would join, found without joining."""
     ends = stack_sides(
         arrives=longest.select(F.col("target").alias("via")),
         leaves=paths.select(F.col("source").alias("via")),

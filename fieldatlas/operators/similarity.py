@@ -19,6 +19,9 @@ from fieldatlas.storage import materialize
 # Keeps rounding from rejecting a candidate that lies exactly on a bound.
 _SLACK = 1 - 1e-9
 
+# Each of these rows multiplies by a set's names or by its explores.
+_ROWS_PER_SALT = 64
+
 
 def near_duplicate_explores(inventory: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Every pair of explores whose sets of field names have a Jaccard similarity of `threshold`."""
@@ -30,7 +33,7 @@ def near_duplicate_explores(inventory: DataFrame, threshold: float = 0.8) -> Dat
     members = lookup(names, sets.select("set_id", "size", "example.*"), PAIR).drop(*PAIR)
     shared = _rank_shared_names(materialize(members, "set-members"))
 
-    overlaps = _overlaps(_candidates(shared, threshold), shared)
+    overlaps = _overlaps(materialize(_candidates(shared, threshold), "candidates"), shared)
     similar = overlaps.where(F.col("similarity") >= threshold)
     identical = (
         explores.groupBy("set_id", "size")
@@ -84,7 +87,7 @@ def _overlaps(candidates: DataFrame, shared: DataFrame) -> DataFrame:
 
     n_shared = F.count("*")
     return (
-        candidates.join(names_of("set_a"), "set_a")
+        salted_join(candidates, names_of("set_a"), "set_a", rows_per_salt=_ROWS_PER_SALT)
         .join(names_of("set_b"), ["set_b", "field_name"], "left_semi")
         .groupBy("set_a", "set_b", "both_sizes")
         .agg(
@@ -101,8 +104,9 @@ def _expand_to_explores(similar: DataFrame, explores: DataFrame) -> DataFrame:
     def owners(side: str) -> DataFrame:
         return explores.select(F.col("set_id").alias(f"set_{side}"), F.struct(*PAIR).alias(side))
 
-    half = similar.join(owners("a"), "set_a")
-    pairs = salted_join(half, owners("b"), "set_b")
+    half = salted_join(owners("a"), similar, "set_a", rows_per_salt=_ROWS_PER_SALT)
+    half = materialize(half, "half-pairs")
+    pairs = salted_join(half, owners("b"), "set_b", rows_per_salt=_ROWS_PER_SALT)
     first, second = F.least("a", "b"), F.greatest("a", "b")
     return pairs.where((F.col("set_a") != F.col("set_b")) | (F.col("a") < F.col("b"))).select(
         first["model_name"].alias("model_a"),

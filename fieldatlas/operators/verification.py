@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fieldatlas.functions.aggregates import fingerprint, or_zero, total
 from fieldatlas.layout import FIELD_ARRAYS, FIELD_KEY, GRAIN, PAIR
-from fieldatlas.operators.joins import lookup, stack_sides
+from fieldatlas.operators.joins import lookup, n_shares, spread, stack_sides
 from fieldatlas.operators.listing import listed_pairs
 from fieldatlas.operators.profiling import array_sizes
 from fieldatlas.operators.records import as_requested, field_records, is_record
@@ -31,6 +31,9 @@ CRITICAL_COLUMNS = (
     "times_used",
 )
 
+_EXPECTED, _ACTUAL = 1, 2
+_VERSIONS_PER_SALT = 64
+
 
 def verify_presence(
     expected: DataFrame, actual: DataFrame, key: Sequence[str] = GRAIN
@@ -47,24 +50,41 @@ def verify_values(
     columns: Sequence[str] = CRITICAL_COLUMNS,
     key: Sequence[str] = GRAIN,
 ) -> DataFrame:
-    """The distinct cells in which rows with the same key differ. Null differs from ""."""
+    """The distinct cells in which rows with the same key differ. Null differs from "".
 
-    def versions(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select(*key, *columns).distinct().select(*key, F.struct(*columns).alias(side))
+    Only keys with several versions are looked at, and only their distinct values meet, so nearly
+    every pair that is built is returned. A key with many versions is divided among many tasks.
+    """
+    sides = stack_sides(
+        expected=expected.select(*key, *columns), actual=actual.select(*key, *columns)
+    )
+    # Spark infers this filter for only some readers of `versions`, and would then compute it twice.
+    for name in key:
+        sides = sides.where(F.isnotnull(name))
+    side_bit = F.when(F.col("expected"), _EXPECTED).otherwise(_ACTUAL)
+    versions = sides.groupBy(*key, *columns).agg(F.bit_or(side_bit).alias("sides"))
+    n_salts = F.least(F.ceil(F.count("*") / _VERSIONS_PER_SALT), F.lit(n_shares(expected)))
+    is_disputed = (F.count("*") > 1) & (F.bit_or("sides") == _EXPECTED + _ACTUAL)
+    disputes = versions.groupBy(*key).agg(F.when(is_disputed, n_salts).alias("n_salts"))
+    cells = F.map_from_arrays(
+        F.lit(list(columns)), F.array(*(F.col(column).cast("string") for column in columns))
+    )
+    values = (
+        lookup(versions, disputes.where(F.isnotnull("n_salts")), key)
+        .select(*key, "n_salts", "sides", F.explode(cells).alias("column_name", "value"))
+        .groupBy(*key, "column_name", "n_salts", "value")
+        .agg(F.bit_or("sides").alias("sides"))
+    )
+    share = [*key, "column_name", "salt"]
 
-    def difference(column: str) -> Column:
-        sides = {side: F.col(side)[column] for side in ("expected", "actual")}
-        texts = [value.cast("string").alias(side) for side, value in sides.items()]
-        cell = F.struct(F.lit(column).alias("column_name"), *texts)
-        return F.when(~sides["expected"].eqNullSafe(sides["actual"]), cell)
+    def side(name: str, bit: int, salt: Column) -> DataFrame:
+        own = values.where(F.col("sides").bitwiseAND(bit) > 0).withColumn("salt", salt)
+        return spread(own.select(*share, F.col("value").alias(name)), *share)
 
-    return (
-        versions(expected, "expected")
-        .join(versions(actual, "actual").hint("merge"), list(key))
-        .where(F.col("expected") != F.col("actual"))
-        .select(*key, F.inline(F.array_compact(F.array(*map(difference, columns)))))
-        .distinct()
-    )
+    dealt = side("expected", _EXPECTED, F.pmod(F.xxhash64("value"), F.col("n_salts")))
+    copied = side("actual", _ACTUAL, F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)))
+    differing = ~F.col("expected").eqNullSafe(F.col("actual"))
+    return dealt.join(copied.hint("merge"), share).where(differing).drop("salt")
 
 
 def field_findings(expected: DataFrame, actual: DataFrame) -> DataFrame:
