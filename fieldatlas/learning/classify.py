@@ -6,6 +6,7 @@ learns from the others and scores the held-out names, whose true label is return
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -17,6 +18,12 @@ from pyspark.sql import functions as F
 from fieldatlas.functions.names import short_name, words
 from fieldatlas.storage import materialize
 
+logger = logging.getLogger(__name__)
+
+# Training stops once the loss improves by less than this share, or with a warning at the limit.
+_TOLERANCE = 1e-4
+_MAX_ITERATIONS = 200
+
 # Clues are hashed into this many features, which also bounds what one definition can collect.
 _N_FEATURES = 1 << 15
 
@@ -24,16 +31,18 @@ _TEXTS = ("label_short", "description")
 _CATEGORICAL = ("category", "field_type", "group_label", "hidden", "dynamic", "primary_key")
 
 
-def predict_dead_fields(inventory: DataFrame) -> DataFrame:
+def predict_dead_fields(inventory: DataFrame, max_iterations: int = _MAX_ITERATIONS) -> DataFrame:
     """Score each held-out definition by how likely it is unused. Usage is never a clue."""
     is_dead = F.sum("times_used") == 0
-    return _score_held_out(inventory, "is_dead", is_dead, lists=["tags"])
+    return _score_held_out(inventory, "is_dead", is_dead, max_iterations, lists=["tags"])
 
 
-def suggest_tag(inventory: DataFrame, tag: str = "pii") -> DataFrame:
+def suggest_tag(
+    inventory: DataFrame, tag: str = "pii", max_iterations: int = _MAX_ITERATIONS
+) -> DataFrame:
     """Score each held-out definition by how likely `tag` belongs on it. Tags are never a clue."""
     is_tagged = F.bool_or(F.array_contains("tags", tag).eqNullSafe(True))
-    return _score_held_out(inventory, "is_tagged", is_tagged)
+    return _score_held_out(inventory, "is_tagged", is_tagged, max_iterations)
 
 
 def is_held_out() -> Column:
@@ -41,7 +50,7 @@ def is_held_out() -> Column:
 
 
 def _score_held_out(
-    inventory: DataFrame, name: str, label: Column, lists: Sequence[str] = ()
+    inventory: DataFrame, name: str, label: Column, max_iterations: int, lists: Sequence[str] = ()
 ) -> DataFrame:
     definitions = materialize(_definitions(inventory, label, lists), "definitions")
     hashing = HashingTF(
@@ -55,11 +64,18 @@ def _score_held_out(
         scored = held_out.withColumn("score", F.lit(base_rate))
     else:
         learner = LogisticRegression(
-            labelCol="target", regParam=1e-3, standardization=False, maxIter=15
+            labelCol="target",
+            regParam=1e-3,
+            standardization=False,
+            tol=_TOLERANCE,
+            maxIter=max_iterations,
         )
+        model = learner.fit(training)
+        if model.summary.totalIterations >= max_iterations:
+            logger.warning("Training for %s has not converged in %d steps", name, max_iterations)
         # Rounding hides the order in which partial gradients happened to be added up.
         score = F.round(vector_to_array("probability")[1], 6)
-        scored = learner.fit(training).transform(held_out).withColumn("score", score)
+        scored = model.transform(held_out).withColumn("score", score)
     return scored.select("field_name", F.col("label").alias(name), "score")
 
 

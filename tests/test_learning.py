@@ -140,6 +140,21 @@ def test_planted_subjects_are_recovered(spark):
         assert set(label.split()) <= set(subjects[name])
 
 
+def test_a_small_subject_is_recovered_among_thousands_of_commoner_words(spark):
+    common = " ".join(map("".join, itertools.product("bcdfghjklmnpqrstvw", repeat=3)))
+    rows = [stored("large", f"e{number}", "v.x", description=common) for number in range(12)]
+    rows += [stored("small", f"e{n}", "v.x", description="salary payroll hiring") for n in range(4)]
+    clustered = cluster_explores(frame(spark, "stored_fields", rows), k=2)
+    small = tuples_of(clustered.where("model_name = 'small'"), "subject", "cluster_size")
+    assert len(common.split()) > 5000
+    assert small == [("hiring payroll salary", 4)] * 4
+
+
+def test_training_warns_when_it_runs_out_of_steps(spark, data_dir, caplog):
+    predict_dead_fields(STORED_FIELDS.read(spark, data_dir), max_iterations=2)
+    assert "not converged" in caplog.text
+
+
 @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
 def test_every_explore_gets_one_subject(spark, request, tables):
     folder = request.getfixturevalue(tables)
