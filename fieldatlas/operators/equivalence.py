@@ -16,26 +16,38 @@ from fieldatlas.storage import materialize
 # Words that say nothing about what a field means.
 _FILLER_WORDS = ("a", "an", "of", "the", "value")
 
+# English endings and what they become, so that a singular and its plural read the same.
+_ENDINGS = ((r"ies\z", "y"), (r"(?<![su])s\z", ""), (r"(?<=[sxz]|[cs]h)e\z", ""))
+
+_DEFINITION = ("project_name", "field_name")
+_KINDS = ("sql", "name", "wording")
+
 
 def match_equivalent_fields(inventory: DataFrame) -> DataFrame:
     """One row per definition that has an equivalent under another name in another project.
 
     Two definitions can match if they have the same category, type and subject, which is the last
-    word of their defining view. They do match if their SQL is the same up to white space, or their
-    names have the same words in any order or case; matches chain. Each group's most used member is
-    proposed as its canonical definition, and `evidence` says how a member relates to that one:
-    `sql and name`, `sql`, `name`, `indirect`, or `canonical` for the proposal itself.
+    word of their defining view, singular or plural. They do match if any of their variants agree
+    in one of three ways, and matches chain:
+
+    - `sql`: the same SQL, up to white space;
+    - `name`: the same words in any order or case, on the same side of a "per", unless the
+      definitions that have those words disagree in their SQL;
+    - `wording`: the same label and the same description, neither of them blank.
+
+    Each group's most used member is proposed as its canonical definition. `evidence` lists the ways
+    in which a member agrees with that one, or is `indirect`, or `canonical` for the proposal.
     """
-    definitions = materialize(_definitions(inventory), "definitions")
-    definitions = definitions.dropna(subset=["subject", "name_key"])
-    links = definitions.where(F.col("sql_key").isNotNull()).select("name_key", "sql_key").distinct()
-    roots = components(links.toDF("source", "target")).toDF("name_key", "root")
-    members = lookup(definitions, roots, ["name_key"], "left").withColumn(
-        "group_id", F.coalesce("root", "name_key")
+    variants = materialize(_variants(inventory), "variants")
+    clues = materialize(_clues(variants), "clues")
+    roots = components(clues.select(F.col("id").alias("source"), F.col("key").alias("target")))
+    definitions = variants.groupBy("id", *_DEFINITION, "subject").agg(
+        F.sum("times_used").alias("times_used")
     )
-    most_used = F.struct(
-        (-F.col("times_used")).alias("rank"), "project_name", "field_name", "name_key", "sql_key"
+    members = definitions.join(roots.toDF("id", "root"), "id", "left").withColumn(
+        "group_id", F.coalesce("root", "id")
     )
+    most_used = F.struct((-F.col("times_used")).alias("rank"), *_DEFINITION, "id")
     groups = (
         members.groupBy("group_id")
         .agg(
@@ -46,57 +58,85 @@ def match_equivalent_fields(inventory: DataFrame) -> DataFrame:
         )
         .where((F.col("n_projects") > 1) & F.col("names_differ"))
     )
-    return lookup(members, groups, ["group_id"]).select(
+    matched = materialize(lookup(members, groups, ["group_id"]), "matched")
+    return matched.join(_evidence(matched, clues), "id", "left").select(
         "group_id",
-        "project_name",
-        "field_name",
+        *_DEFINITION,
         "subject",
         "times_used",
         F.col("canonical.project_name").alias("canonical_project"),
         F.col("canonical.field_name").alias("canonical_field"),
-        _evidence().alias("evidence"),
+        F.when(F.col("id") == F.col("canonical.id"), "canonical")
+        .otherwise(F.coalesce("agreement", F.lit("indirect")))
+        .alias("evidence"),
         "group_size",
         "n_projects",
     )
 
 
-def _definitions(inventory: DataFrame) -> DataFrame:
-    """One row per field where it is defined: imports and join aliases are the same definition."""
+def _digest(*parts: Column | str) -> Column:
+    return F.md5(F.to_json(F.array(*parts)))
+
+
+def _variants(inventory: DataFrame) -> DataFrame:
+    """The distinct forms of each field where it is defined; imports and aliases are that field."""
     view = F.coalesce(F.nullif("original_view", F.lit("")), "view_name")
-    has_sql = F.isnotnull("sql").alias("has_sql")
-    variant = F.struct(has_sql, "times_used", "category", "field_type", "sql")
-    defined = (
-        inventory.where(~is_turtle() & (view != ""))
+    label = F.coalesce(F.nullif("label_short", F.lit("")), "label")
+
+    def plain(text: Column | str) -> Column:
+        return F.nullif(F.array_join(words(text, numbers=True), " "), F.lit(""))
+
+    return (
+        inventory.where(~is_turtle())
         .groupBy(
             F.coalesce(source_project(), "project_name").alias("project_name"),
             F.concat(view, F.lit("."), short_name()).alias("field_name"),
+            F.try_element_at(words(view), F.lit(-1)).alias("subject"),
+            "category",
+            "field_type",
+            F.md5(F.nullif(F.trim(F.regexp_replace("sql", r"\s+", " ")), F.lit(""))).alias("sql"),
+            F.md5(F.concat(plain(label), F.lit("|"), plain("description"))).alias("wording"),
         )
-        .agg(F.sum("times_used").alias("times_used"), F.max(variant).alias("variant"))
+        .agg(F.sum("times_used").alias("times_used"))
+        .where(F.isnotnull("subject"))
+        .withColumns({"id": _digest(*_DEFINITION), "name": _name_words()})
     )
-    subject = F.try_element_at(words(F.regexp_replace("field_name", r"\.[^.]*\z", "")), F.lit(-1))
+
+
+def _name_words() -> Column:
+    def in_any_order(part: Column) -> Column:
+        telling = F.array_except(F.split(part, " "), F.lit(list(_FILLER_WORDS)))
+        return F.array_join(F.sort_array(telling), " ")
+
     spaced = F.regexp_replace(short_name(), r"(?<=\p{Ll})(?=\p{Lu})", " ")
-    fillers = F.lit(list(_FILLER_WORDS))
-    name_words = F.sort_array(F.array_except(words(spaced, numbers=True), fillers))
-    sql = F.trim(F.regexp_replace("variant.sql", r"\s+", " "))
+    sides = F.split(F.array_join(words(spaced, numbers=True), " "), " per ")
+    return F.nullif(F.array_join(F.transform(sides, in_any_order), "/"), F.lit(""))
 
-    def key(kind: str, text: Column) -> Column:
-        parts = F.array(F.lit(kind), "variant.category", "variant.field_type", "subject", text)
-        return F.when(text != "", F.md5(F.to_json(parts)))
 
-    keyed = defined.withColumn("subject", subject).withColumns(
-        {"name_key": key("name", F.array_join(name_words, " ")), "sql_key": key("sql", sql)}
+def _clues(variants: DataFrame) -> DataFrame:
+    """Each definition `id` with the `key` and `kind` of everything by which it can match."""
+    stem = F.col("subject")
+    for ending, replacement in _ENDINGS:
+        stem = F.regexp_replace(stem, ending, replacement)
+    texts = F.explode(F.map_from_arrays(F.lit(list(_KINDS)), F.array(*_KINDS)))
+    clues = (
+        variants.select("*", texts.alias("kind", "text"))
+        .where(F.isnotnull("text"))
+        .withColumn("key", _digest("kind", "category", "field_type", stem, "text"))
     )
-    return keyed.drop("variant")
 
+    # A name is disputed unless one SQL text is common to all its definitions that have any.
+    named = clues.where((F.col("kind") == "name") & F.isnotnull("sql"))
+    n_definitions = F.count_distinct("id").alias("n")
+    agreeing = named.groupBy("key", "sql").agg(n_definitions).select("key", "n")
+    disputed = named.groupBy("key").agg(n_definitions).join(agreeing, ["key", "n"], "left_anti")
+    return lookup(clues.select("id", "kind", "key").distinct(), disputed, ["key"], "left_anti")
 
-def _evidence() -> Column:
-    def same(column: str) -> Column:
-        return F.col(column) == F.col("canonical")[column]
 
-    return (
-        F.when(same("project_name") & same("field_name"), "canonical")
-        .when(same("sql_key") & same("name_key"), "sql and name")
-        .when(same("sql_key"), "sql")
-        .when(same("name_key"), "name")
-        .otherwise("indirect")
-    )
+def _evidence(matched: DataFrame, clues: DataFrame) -> DataFrame:
+    """The kinds of key that each member shares with its canonical definition."""
+    own = matched.select("id", F.col("canonical.id").alias("canonical_id")).join(clues, "id")
+    canonical = clues.select(F.col("id").alias("canonical_id"), "key")
+    kinds = F.array_intersect(F.lit(list(_KINDS)), F.collect_set("kind"))
+    shared = lookup(own, canonical, ["canonical_id", "key"], "left_semi")
+    return shared.groupBy("id").agg(F.array_join(kinds, " and ").alias("agreement"))

@@ -55,17 +55,46 @@ def test_a_huge_list_counts_without_being_paired_up(spark):
     assert tuples_of(found.groupBy("n_queries").count()) == [(2, len(neighbours))]
 
 
-def test_equivalent_fields_are_grouped_around_the_most_used(spark):
-    def defined(project, name, sql, **columns):
-        origin = {"project_name": project, "source_file_path": f"{project}/views/x.view"}
-        return stored("m", "e", name, sql=sql, **origin, **columns)
+def defined(project, name, sql, **columns):
+    origin = {"project_name": project, "source_file_path": f"{project}/views/x.view"}
+    return stored("m", "e", name, sql=sql, **origin, **columns)
+
 
+def test_planted_synonyms_are_all_matched_and_look_alikes_never(spark):
+    email = {"label_short": "E-mail", "description": "Where we write to."}
+    synonyms = [
+        defined("shop", "users.email", "${TABLE}.email", **email),
+        defined("crm", "users.mail_address", "${TABLE}.mail", **email),
+        defined("shop", "customer.born", "${TABLE}.dob"),
+        defined("crm", "customers.birthday", "${TABLE}.dob"),
+        defined("shop", "addresses.zip_code", None),
+        defined("crm", "address.codeZip", "${TABLE}.zip"),
+        defined("shop", "company.size", "${TABLE}.staff", times_used=99),
+        defined("shop", "company.size", "${TABLE}.heads"),
+        defined("crm", "companies.headcount", "${TABLE}.heads"),
+    ]
+    look_alikes = [
+        defined("shop", "stats.orders_per_user", None),
+        defined("crm", "stats.user_per_orders", None),
+        defined("shop", "trips.from_to", "${a} || ${b}"),
+        defined("crm", "trips.to_from", "${b} || ${a}"),
+        defined("shop", "items.weight", "${TABLE}.kg", label_short="Size"),
+        defined("crm", "items.volume", "${TABLE}.litres", label_short="Size"),
+        defined("crm", "stores.contact", "${TABLE}.email", **email),
+    ]
+    matches = match_equivalent_fields(frame(spark, "stored_fields", synonyms + look_alikes))
+    expected = sorted({(row["field_name"], 2) for row in synonyms})
+    assert tuples_of(matches, "field_name", "group_size") == expected
+
+
+def test_equivalent_fields_are_grouped_around_the_most_used(spark):
+    earned = {"label": "Earned", "description": "After discounts"}
     rows = [
         defined("shop", "shop_orders.net_total", "${TABLE}.net", times_used=9),
         defined("shop", "billed.net_total", None, original_view="shop_orders", times_used=1),
-        defined("crm", "crm_orders.totalNet", "${TABLE}.amount  -  1"),
+        defined("crm", "crm_orders.totalNet", None, **earned),
         defined("erp", "orders.revenue", " ${TABLE}.net"),
-        defined("web", "web_orders.income", "${TABLE}.amount - 1"),
+        defined("web", "web_orders.income", "${TABLE}.amount - 1", **earned),
         defined("web", "web_refunds.net_total", "${TABLE}.net"),
         defined("erp", "orders.net_total", "${TABLE}.net", field_type="number"),
         defined("erp", "orders.tax", "${TABLE}.tax"),
