@@ -21,7 +21,6 @@ from fieldatlas.operators.usage import field_uses, last_use
 from fieldatlas.operators.validation import is_valid
 from fieldatlas.storage import materialize
 
-
 # What stays the same when a field is merely renamed.
 _SIGNATURE = ("view_name", "field_type", "sql")
 
@@ -75,8 +74,12 @@ def renamed_fields(documents: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def dashboards_at_risk(documents: DataFrame, events: DataFrame) -> DataFrame:
-    """The fields that a dashboard has queried but that their explore no longer has."""
+def dashboards_at_risk(documents: DataFrame, stored: DataFrame, events: DataFrame) -> DataFrame:
+    """The fields that a dashboard has queried but that their explore does not have now.
+
+    The `cause` is `removed` if the stored inventory has the field in that explore, and `never_seen`
+    if not, as with ad-hoc calculations and misspelt names.
+    """
     valid_pairs, fresh = _pairs_and_names(documents)
     on_dashboards = events.where(F.col("dashboard_id").isNotNull())
     needs = (
@@ -85,7 +88,9 @@ def dashboards_at_risk(documents: DataFrame, events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_queries"), last_use())
     )
     unmet = lookup(needs, fresh.distinct(), FIELD_KEY, "left_anti")
-    return lookup(unmet, valid_pairs, PAIR, "left_semi")
+    once_there = stored.select(*FIELD_KEY, F.lit("removed").alias("cause")).distinct()
+    at_risk = lookup(unmet, valid_pairs, PAIR, "left_semi")
+    return lookup(at_risk, once_there, FIELD_KEY, "left").fillna({"cause": "never_seen"})
 
 
 def _pairs_and_names(documents: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,12 @@ from fieldatlas.layout import PAIR
 from fieldatlas.operators.joins import lookup
 from fieldatlas.operators.ranking import rank_all, top, top_within
 
-_ROLLUP_KEYS = ("project_name", "model_name", "explore_name")
+_ROLLUP_LEVELS = {
+    "explore": ("project_name", *PAIR),
+    "model": ("project_name", "model_name"),
+    "project": ("project_name",),
+    "server": (),
+}
 
 # The largest number of fields that a small and a medium explore have.
 _SMALL_EXPLORE = 20
@@ -34,27 +41,24 @@ def category_counts(inventory: DataFrame) -> DataFrame:
 
 
 def inventory_rollup(inventory: DataFrame) -> DataFrame:
-    """Size, usage and documentation per explore, model and project, and for the whole server."""
-    level = (
-        F.when(F.grouping("project_name") == 1, "server")
-        .when(F.grouping("model_name") == 1, "project")
-        .when(F.grouping("explore_name") == 1, "model")
-        .otherwise("explore")
-    )
+    """Size, usage and documentation per explore, model and project, and for the whole server.
+
+    Each level's names are summed from those of the level below, so the rows are shuffled once.
+    """
     figures = {
         "n_rows": F.count("*"),
         "n_hidden": F.count_if("hidden"),
         "n_unused": F.count_if(F.col("times_used") == 0),
-        "n_undocumented": F.count_if("undocumented"),
+        "n_undocumented": F.count_if(F.trim("description") == ""),
         "total_times_used": F.sum("times_used"),
-        "n_definitions": F.count_distinct("field_name"),
     }
-    return (
-        inventory.withColumn("undocumented", F.trim("description") == "")
-        .rollup(*_ROLLUP_KEYS)
-        .agg(level.alias("level"), *(figure.alias(name) for name, figure in figures.items()))
-        .select("level", *_ROLLUP_KEYS, *figures)
-    )
+    sums = [F.sum(name).alias(name) for name in figures]
+    names, measures, levels = inventory, [f.alias(name) for name, f in figures.items()], []
+    for level, keys in _ROLLUP_LEVELS.items():
+        names, measures = names.groupBy(*keys, "field_name").agg(*measures), sums
+        totals = names.groupBy(F.lit(level).alias("level"), *keys)
+        levels.append(totals.agg(*sums, F.count("field_name").alias("n_definitions")))
+    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), levels)
 
 
 def dimension_groups(inventory: DataFrame) -> DataFrame:
@@ -142,15 +146,23 @@ def primary_key_gaps(inventory: DataFrame) -> DataFrame:
     )
 
 
-def usage_quantiles(inventory: DataFrame, accuracy: int = 2000) -> DataFrame:
-    """The spread of `times_used` per category and type; ranks are off by at most 1/`accuracy`."""
-    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    quantiles = F.percentile_approx("times_used", list(shares.values()), accuracy)
-    return inventory.groupBy("category", "field_type").agg(
+def usage_quantiles(inventory: DataFrame, sketch_size: int = 8192) -> DataFrame:
+    """The spread of `times_used` per category and type, from a KLL sketch of 64-bit integers.
+
+    Each quantile is a value of its group. It is exact for groups of up to `sketch_size` rows;
+    beyond, its rank is off by about 3 / `sketch_size` and may vary that much between runs.
+    """
+    groups = inventory.groupBy("category", "field_type").agg(
         F.count("*").alias("n_rows"),
-        *(quantiles[index].alias(name) for index, name in enumerate(shares)),
+        F.kll_sketch_agg_bigint("times_used", sketch_size).alias("sketch"),
         F.max("times_used").alias("max_times_used"),
     )
+    filled = F.when(F.isnotnull("max_times_used"), F.col("sketch"))
+    quantiles = [
+        F.kll_sketch_get_quantile_bigint(filled, F.lit(share)).alias(name)
+        for name, share in {"p50": 0.5, "p90": 0.9, "p99": 0.99}.items()
+    ]
+    return groups.select("category", "field_type", "n_rows", *quantiles, "max_times_used")
 
 
 def verification_sample(inventory: DataFrame, one_in: int = 20, seed: int = 0) -> DataFrame:

@@ -154,16 +154,19 @@ FROM vanished JOIN appeared USING (model_name, explore_name, view_name, field_ty
 
 
 def dashboards_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dashboards that have queried a field which the server no longer returns for that explore."""
-    events = USAGE_EVENTS.read(spark, data_dir)
-    return changes.dashboards_at_risk(_documents(spark, data_dir), events)
+    """Dashboards that have queried a field which was removed from its explore, or never in it."""
+    stored, events = STORED_FIELDS.read(spark, data_dir), USAGE_EVENTS.read(spark, data_dir)
+    return changes.dashboards_at_risk(_documents(spark, data_dir), stored, events)
 
 
 DASHBOARDS_AT_RISK_SQL = f"""
 WITH {DOCUMENTS}, {USES}
 SELECT dashboard_id, model_name, explore_name, field_name, count(*) AS n_queries,
-    max(ran_at)::DATE AS last_used_on
+    max(ran_at)::DATE AS last_used_on, if(was_stored, 'removed', 'never_seen') AS cause
 FROM uses
+LEFT JOIN (
+    SELECT DISTINCT model_name, explore_name, field_name, true AS was_stored FROM stored_fields
+) USING (model_name, explore_name, field_name)
 SEMI JOIN (FROM checked WHERE is_current AND is_valid) USING (model_name, explore_name)
 ANTI JOIN requested_records USING (model_name, explore_name, field_name)
 WHERE dashboard_id IS NOT NULL GROUP BY ALL"""

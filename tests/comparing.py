@@ -4,6 +4,7 @@ import inspect
 from collections import Counter
 
 import duckdb
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tests.builders import SCHEMAS
 
@@ -41,6 +42,8 @@ def run_sql(sql, data_dir):
 def assert_matches_sql(result, sql, data_dir):
     expected = run_sql(sql, data_dir)
     assert result.columns == expected.column_names, expected.column_names
+    types = [field.dataType.simpleString() for field in from_arrow_schema(expected.schema, True)]
+    assert result.dtypes == list(zip(result.columns, types, strict=True)), (result.dtypes, types)
     assert_same_rows(rows_of(result), expected.to_pylist())
 
 
