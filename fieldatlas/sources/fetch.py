@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import contextlib
+import json
+import math
 import secrets
+import time
 from collections.abc import Callable, Iterator, Mapping
+from dataclasses import astuple, dataclass
 from datetime import UTC, datetime
+from http import HTTPStatus
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,14 +22,35 @@ from pyspark.sql.types import StructType
 from fieldatlas.layout import PAIR
 from fieldatlas.operators.listing import enumerate_pairs, filter_pairs
 from fieldatlas.sources.tables import EXPLORE_DOCS
-from fieldatlas.storage import literal_glob
+from fieldatlas.storage import list_paths, literal_glob, materialize
 
-# Takes a model and an explore name. Returns the body of the answer, or a mapping with any of
-# payload, http_status, error, fetch_id and fetched_at. May raise to report a failure.
-Lookup = Callable[[str, str], str | Mapping[str, Any]]
+# Takes a model and an explore name, and `fields=` if the policy names any. Returns the body of the
+# answer as text or bytes, the parsed document, or a mapping with a payload, http_status or error
+# and optionally a fetch_id and fetched_at. May raise to report a failure.
+Lookup = Callable[..., str | bytes | Mapping[str, Any] | None]
 
-# A task hands its responses on once their payloads are this long.
-_CHARACTERS_PER_BATCH = 16_000_000
+_ENVELOPE_KEYS = ("payload", "http_status", "error")
+
+# A task hands its responses on once they are this large or this many.
+_BYTES_PER_BATCH = 16 << 20
+_ROWS_PER_BATCH = 1000
+
+
+@dataclass(frozen=True)
+class FetchPolicy:
+    """How requests are made.
+
+    Attributes:
+        fields: The document attributes to ask for, separated by commas; all if None.
+        max_attempts: How often a pair is requested while there is no answer, or a 429 or 5xx.
+        first_pause: The seconds before the second attempt. Each further pause is twice as long.
+        pairs_per_commit: About how many pairs are stored at a time, and so lost at most in a stop.
+    """
+
+    fields: str | None = None
+    max_attempts: int = 1
+    first_pause: float = 1.0
+    pairs_per_commit: int = 5000
 
 
 def fetch_explores(
@@ -34,31 +60,44 @@ def fetch_explores(
     model: str | None = None,
     explore: str | None = None,
     concurrency: int = 10,
+    policy: FetchPolicy = FetchPolicy(),
+    resume: bool = False,
 ) -> DataFrame:
     """`fetch_pairs` for the listed explores that pass the filters."""
     pairs = filter_pairs(enumerate_pairs(listing), model, explore)
-    return fetch_pairs(pairs, lookup, path, concurrency)
+    return fetch_pairs(pairs, lookup, path, concurrency, policy, resume)
 
 
-def fetch_pairs(pairs: DataFrame, lookup: Lookup, path: str, concurrency: int = 10) -> DataFrame:
-    """Request each distinct pair once, add the responses to the folder `path`, and read that back.
+def fetch_pairs(
+    pairs: DataFrame,
+    lookup: Lookup,
+    path: str,
+    concurrency: int = 10,
+    policy: FetchPolicy = FetchPolicy(),
+    resume: bool = False,
+) -> DataFrame:
+    """Request each distinct pair, add the responses to the folder `path`, and read that back.
 
     `concurrency` tasks make one request at a time each; keep speculation off to hold that bound. A
-    failed request becomes a row. If `lookup` is a context manager, each task enters it once, which
-    is the place to log in and out. A retried task repeats its requests but not its rows.
+    failed request or an unusable answer becomes a row. If `lookup` is a context manager, each task
+    enters it once, which is the place to log in and out. A retried task repeats its requests but
+    not its rows.
+
+    Responses are stored slice by slice. With `resume`, the pairs that already have one in `path`
+    are not requested again.
     """
-    if concurrency < 1:
-        raise ValueError("concurrency must be at least 1")
-    schema = StructType.fromDDL(EXPLORE_DOCS.schema)
-    responses = (
-        pairs.select(*PAIR)
-        .distinct()
-        .repartition(concurrency)
-        .sortWithinPartitions(*PAIR)
-        .mapInArrow(_requester(lookup, to_arrow_schema(schema)), schema)
-    )
-    responses.write.mode("append").parquet(path)
-    return pairs.sparkSession.read.schema(schema).parquet(literal_glob(path))
+    if min(concurrency, policy.max_attempts, policy.pairs_per_commit) < 1:
+        raise ValueError("concurrency, max_attempts and pairs_per_commit must be at least 1")
+    spark, schema = pairs.sparkSession, StructType.fromDDL(EXPLORE_DOCS.schema)
+    pending = pairs.select(*PAIR).distinct()
+    if resume and list_paths(spark, path, "part-*"):
+        pending = pending.join(_read(spark, path), list(PAIR), "left_anti")
+
+    request_all = _requester(lookup, policy, to_arrow_schema(schema))
+    for part in _slices(pending, policy.pairs_per_commit):
+        queues = part.repartition(concurrency).sortWithinPartitions(*PAIR)
+        queues.mapInArrow(request_all, schema).write.parquet(path, "append")
+    return _read(spark, path)
 
 
 def describe_responses(responses: DataFrame) -> DataFrame:
@@ -73,33 +112,72 @@ def describe_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def _requester(lookup: Lookup, schema: pa.Schema) -> Callable:
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(EXPLORE_DOCS.schema).parquet(literal_glob(path))
+
+
+def _slices(pairs: DataFrame, pairs_per_slice: int) -> list[DataFrame]:
+    n_slices = math.ceil(pairs.count() / pairs_per_slice)
+    if n_slices <= 1:
+        return [pairs]
+    numbered = pairs.withColumn("slice", F.pmod(F.xxhash64(*PAIR), n_slices))
+    staged = materialize(numbered.hint("rebalance", "slice"), "requests", ["slice"])
+    return [staged.where(F.col("slice") == number).drop("slice") for number in range(n_slices)]
+
+
+def _requester(lookup: Lookup, policy: FetchPolicy, schema: pa.Schema) -> Callable:
     """The task that turns batches of pairs into batches of responses."""
+    fields, max_attempts, first_pause, _ = astuple(policy)
+    options = {"fields": fields} if fields else {}
 
-    def request(pair: dict[str, str]) -> dict[str, Any]:
-        try:
-            answer = lookup(pair["model_name"], pair["explore_name"])
-        except Exception as failure:
-            answer = {"error": f"{type(failure).__name__}: {failure}"}
+    def as_row(pair: dict[str, str], answer: Any) -> pa.RecordBatch:
+        if isinstance(answer, Mapping) and answer.keys().isdisjoint(_ENVELOPE_KEYS):
+            answer = json.dumps(dict(answer))
         if not isinstance(answer, Mapping):
             answer = {} if answer is None else {"http_status": 200, "payload": answer}
         failed = answer.get("payload") is None
         error = (answer.get("error") or "the answer has no body") if failed else None
         now = datetime.now(UTC).replace(tzinfo=None)
         own = {"fetch_id": secrets.randbits(63), "fetched_at": now}
-        return {**own, **answer, **pair, "error": error}
+        return pa.RecordBatch.from_pylist([{**own, **answer, **pair, "error": error}], schema)
+
+    def described(failure: Exception) -> str:
+        return f"{type(failure).__name__}: {failure}".encode(errors="replace").decode()
+
+    def request(pair: dict[str, str]) -> tuple[pa.RecordBatch, bool]:
+        """One response, and whether asking again might give a better one."""
+        try:
+            answer = lookup(pair["model_name"], pair["explore_name"], **options)
+        except Exception as failure:
+            answer = {"error": described(failure)}
+        try:
+            row = as_row(pair, answer)
+        except (TypeError, ValueError, OverflowError, RecursionError) as failure:
+            return as_row(pair, {"error": f"unusable answer: {described(failure)}"}), False
+        status = row["http_status"][0].as_py()
+        is_passing = status in (None, HTTPStatus.TOO_MANY_REQUESTS) or status // 100 == 5
+        return row, is_passing and row["payload"].null_count == 1
+
+    def attempts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pair in (pair for batch in batches for pair in batch.to_pylist()):
+            for attempt in range(1, max_attempts + 1):
+                row, may_improve = request(pair)
+                yield row
+                if not may_improve or attempt == max_attempts:
+                    break
+                time.sleep(first_pause * 2 ** (attempt - 1))
 
     def request_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         has_session = isinstance(lookup, contextlib.AbstractContextManager)
+        rows, size = [], 0
         with lookup if has_session else contextlib.nullcontext():
-            for batch in batches:
-                responses, size = [], 0
-                for pair in batch.to_pylist():
-                    responses.append(request(pair))
-                    size += len(responses[-1].get("payload") or "")
-                    if size >= _CHARACTERS_PER_BATCH:
-                        yield pa.RecordBatch.from_pylist(responses, schema)
-                        responses, size = [], 0
-                yield pa.RecordBatch.from_pylist(responses, schema)
+            for row in attempts(batches):
+                rows.append(row)
+                size += row.nbytes
+                if size >= _BYTES_PER_BATCH or len(rows) >= _ROWS_PER_BATCH:
+                    yield pa.concat_batches(rows)
+                    rows, size = [], 0
+        if rows:
+            yield pa.concat_batches(rows)
 
     return request_all
