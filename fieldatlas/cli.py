@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -11,7 +12,9 @@ from pyspark.sql import SparkSession
 from fieldatlas.layout import RECORD_SCHEMA
 from fieldatlas.operators.documents import LENIENT, STRICT
 from fieldatlas.operators.drift import Baseline
-from fieldatlas.plans.extract import run_extraction
+from fieldatlas.plans.extract import Extraction, run_extraction
+from fieldatlas.plans.harvest import Harvest, UnsupportedSpec
+from fieldatlas.plans.history import FieldHistory
 from fieldatlas.plans.info import run_info
 from fieldatlas.plans.refresh import RefreshedInventory
 from fieldatlas.plans.reload import run_reload
@@ -68,8 +71,34 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> bool:
         options.explore,
         failures_path=options.failures,
         reading=LENIENT if options.lenient else STRICT,
+        project_source=options.project_source,
         lists=not options.counts_only,
     )
+    return _report(run)
+
+
+def _harvest(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Check a server's spec, request its listed explores, and write the inventory."""
+    snapshots = API_SPECS.read(spark, options.data)
+    job = Harvest(spark, options.folder, options.lookup, options.concurrency)
+    try:
+        run = job.run(
+            MODEL_LISTING.read(spark, options.data),
+            snapshots.where(snapshots.server_name == options.server),
+            Baseline.from_table(SPEC_BASELINE.read(spark, options.data)),
+            options.output,
+            options.format,
+            options.model,
+            options.explore,
+            project_source=options.project_source,
+        )
+    except UnsupportedSpec as refusal:
+        print(refusal)
+        return False
+    return _report(run)
+
+
+def _report(run: Extraction) -> bool:
     print(f"{run.n_rows} rows of {run.n_definitions} definitions")
     print(f"{run.n_failed} of {run.n_pairs} explores failed")
     return True
@@ -91,6 +120,14 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> bool:
     return True
 
 
+def _history(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Add the responses to a history of field definitions, which begins at the stored inventory."""
+    history = FieldHistory(spark, options.folder)
+    history.start(STORED_FIELDS.read(spark, options.data))
+    history.load(EXPLORE_DOCS.read(spark, options.data))
+    return True
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run a streaming job until it has caught up or, given an interval, for good."""
     job_type, table = _STREAMS[options.job]
@@ -176,13 +213,20 @@ def _parser() -> argparse.ArgumentParser:
     format = option("-f", "--format", type=Format.named, default="jsonl", help=formats)
 
     extract = command("extract", _extract, data, output, format)
-    extract.add_argument("-m", "--model", help="only this model")
-    extract.add_argument("-e", "--explore", help="only explores of this name")
+    harvest = command("harvest", _harvest, data, folder, output, format)
+    for job, project_source in ((extract, "explore"), (harvest, "field")):
+        job.add_argument("-m", "--model", help="only this model")
+        job.add_argument("-e", "--explore", help="only explores of this name")
+        job.add_argument("--project-source", choices=("explore", "field"), default=project_source)
+    harvest.add_argument("server", help="the server's name in api_specs")
+    harvest.add_argument("lookup", type=pkgutil.resolve_name, help="module:function that asks it")
+    harvest.add_argument("--concurrency", type=int, default=10)
     extract.add_argument("--failures", help="the folder for failed explores")
     extract.add_argument("--lenient", action="store_true", help="read JSON nulls as missing keys")
     extract.add_argument("--counts-only", action="store_true", help="leave the seen-in lists empty")
 
     command("resume", _resume, data, folder).add_argument("--slices", type=int, default=16)
+    command("history", _history, data, folder)
     refresh = command("refresh", _refresh, data, folder, format)
     refresh.add_argument("--adopt", help="an earlier inventory to start from")
 
