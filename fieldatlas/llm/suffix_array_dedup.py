@@ -16,13 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldatlas.llm import repeats
-from fieldatlas.llm.arrays import Ragged, changes, offsets_of, ranges, rows_of, runs
+from fieldatlas.llm.arrays import Ragged, changes, offsets_of, ranges, rows_of, runs, slice_hashes
 from fieldatlas.llm.bwt import MAX_PREFIX, suffix_array
 from fieldatlas.llm.copies import Corpus
 from fieldatlas.llm.documents import KEY
 from fieldatlas.llm.shared_files import task_folder
 from fieldatlas.llm.tasks import Batches, annotate_wrapped, chunks, map_partitions, whole_groups
-from fieldatlas.llm.texts import binary_column, list_values, utf8
+from fieldatlas.llm.texts import binary_column, factorize, list_values, utf8
 from fieldatlas.operators.joins import lookup
 from fieldatlas.storage import Workspace
 
@@ -80,21 +80,52 @@ _BYTES = repeats.Alphabet(_read_bytes, _byte_windows)
 def _indexed_spans(segments: DataFrame, window: int, group_bytes: int, location: str) -> DataFrame:
     def run(batches: Batches):
         with task_folder(location) as folder:
-            for group in whole_groups(chunks(batches, group_bytes, "content"), "anchor"):
+            bounded = chunks(batches, group_bytes, "content", row_bytes=32)
+            for group in whole_groups(bounded, "anchor"):
                 yield _later_windows(group, window, folder)
                 yield _later_places(group)
 
-    together = segments.drop("lead").repartition("anchor").sortWithinPartitions("anchor")
+    together = segments.repartition("anchor").sortWithinPartitions("anchor")
     return map_partitions(together, run, repeats.SPANS)
 
 
+def _comparable(strings: Ragged, leads: np.ndarray, window: int) -> np.ndarray:
+    """Which of the distinct segments might have a window in common with another.
+
+    Such a window extends the anchor by at least half of its other bytes on one side or the other.
+    """
+    gram = repeats.anchor_length(window)
+    reach = (window - gram) // 2
+    found = np.zeros(len(leads), bool)
+    for starts in (leads - reach, leads):
+        rows = np.flatnonzero((starts >= 0) & (starts + gram + reach <= strings.lengths))
+        firsts = strings.offsets[rows] + starts[rows]
+        _, codes = factorize(slice_hashes(strings.values, firsts, firsts + gram + reach))
+        found[rows] |= np.bincount(codes)[codes] > 1
+    return found
+
+
+def _window_kinds(
+    strings: Ragged, leads: np.ndarray, window: int, folder: fs.FileSystem
+) -> np.ndarray:
+    """For each position, a number that just the positions with the same window have."""
+    chosen = _comparable(strings, leads, window)
+    positions = ranges(strings.offsets[:-1][chosen], strings.lengths[chosen])
+    collection = Ragged(strings.values[positions], offsets_of(strings.lengths[chosen]))
+    suffixes, common_prefixes = suffix_array(collection, folder)
+    in_order, opens_kind = positions[suffixes], common_prefixes < window
+    kinds = np.arange(len(strings.values), dtype=np.int32)
+    kinds[in_order] = in_order[opens_kind][np.cumsum(opens_kind) - 1]
+    return kinds
+
+
 def _later_windows(segments: pa.RecordBatch, window: int, folder: fs.FileSystem) -> dict:
     """The spans of all windows but the first of their kind. Equal segments are indexed once."""
     contents = segments["content"].dictionary_encode()
     strings = utf8(contents.dictionary)
-    suffixes, common_prefixes = suffix_array(strings, folder)
-    kind_at = np.empty(len(suffixes), np.int32)
-    kind_at[suffixes] = np.cumsum(common_prefixes < window, dtype=np.int32) - 1
+    leads = np.empty(len(contents.dictionary), np.int64)
+    leads[contents.indices.to_numpy()] = segments["lead"].to_numpy()
+    kind_at = _window_kinds(strings, leads, window, folder)
 
     places = list_values(segments["starts"])
     place = [segments[name].to_numpy() for name in KEY] + [places.values[places.offsets[:-1]]]
@@ -106,7 +137,7 @@ def _later_windows(segments: pa.RecordBatch, window: int, folder: fs.FileSystem)
     rows, steps = rows_of(n_windows), ranges(0, n_windows)
     kinds = kind_at[strings.offsets[contents.indices.to_numpy()][rows] + steps]
     moments = turns[rows] << 32 | steps
-    earliest = np.full(len(suffixes), moments.max())
+    earliest = np.full(len(kind_at), moments.max())
     np.minimum.at(earliest, kinds, moments)
 
     later = moments > earliest[kinds]
