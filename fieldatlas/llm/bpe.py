@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldatlas.llm.tasks import Batches, chunks, map_partitions
+from fieldatlas.llm.tasks import Batches, map_partitions
 from fieldatlas.llm.texts import list_column, list_values
 from fieldatlas.llm.vocabulary import Vocabulary, read_definition
 
@@ -60,9 +60,10 @@ class PrefixEncoder:
     def __call__(self, piece: str) -> list[int]:
         last_token, compatible = [None] * len(piece), self._compatible
         matches = self._suffixes.iter(_ended(piece) if self._marks_ends else piece)
+        # Suffixes come longest first, so a single symbol is the last candidate and needs no test.
         for end, (token, length) in matches:
             if last_token[end] is None and (
-                length > end or compatible(last_token[end - length], token)
+                length > end or length == 1 or compatible(last_token[end - length], token)
             ):
                 last_token[end] = token
         ids, end = [], len(piece) - 1
@@ -99,9 +100,7 @@ def encode(docs: DataFrame, tokenizer_path: str | None = None, decoded: bool = F
 
     def run(batches: Batches):
         vocabulary = Vocabulary(definition.value)
-        to_ids = vocabulary.encoder(PrefixEncoder(vocabulary))
-        for chunk in chunks(batches):
-            ids = to_ids(chunk["text"])
+        for chunk, ids in vocabulary.encode_chunks(batches, PrefixEncoder(vocabulary)):
             columns = {"doc_id": chunk["doc_id"], "ids": list_column(ids)}
             yield columns | ({"decoded": vocabulary.decode(ids)} if decoded else {})
 

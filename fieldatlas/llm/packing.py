@@ -59,11 +59,12 @@ def pack(
 
     def tokenize(batches: Batches):
         vocabulary = Vocabulary(shared.value)
-        merge = vocabulary.tokenizer.model.tokenize
-        to_ids = vocabulary.encoder(lambda piece: [token.id for token in merge(piece)])
-        curve = _Curve(n_ids, n_dimensions, seed)
-        for chunk in chunks(batches):
-            ids = to_ids(chunk["text"])
+        curve, model = _Curve(n_ids, n_dimensions, seed), vocabulary.tokenizer.model
+
+        def merge(piece: str) -> list[int]:
+            return [token.id for token in model.tokenize(piece)]
+
+        for chunk, ids in vocabulary.encode_chunks(batches, merge):
             ended = np.insert(ids.values.astype(id_type), ids.offsets[1:], end_id)
             yield {name: chunk[name] for name in ("doc_id", *KEY)} | {
                 "key": curve.keys(ids),

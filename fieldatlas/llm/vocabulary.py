@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from tokenizers import Tokenizer
 
 from fieldatlas.llm.arrays import Ragged, offsets_of
-from fieldatlas.llm.texts import byte_strings, list_column
+from fieldatlas.llm.tasks import Batches, chunks
+from fieldatlas.llm.texts import byte_strings, list_column, utf8
 
 DEFAULT_FILE = "word_bpe_49k.json"
 
@@ -39,8 +40,12 @@ _WORD_SPLITTERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
-_word_pieces = regex.compile(_WORD_PATTERN).findall
-_is_visible_latin = regex.compile(r"[!-~\xa1-\xff]+").fullmatch
+# Nearly every word is Latin-1 letters and perhaps some ASCII marks, and so is two pieces under
+# `_WORD_PATTERN` in any version of Unicode. All other words are left to the library's own steps.
+_PLAIN_WORD = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-/:-@]*)$"
+
+# Words are told apart within this much text, and each distinct one is encoded once.
+_BLOCK_BYTES = 8 << 20
 
 _MEMO_ENTRIES = 400_000
 _MEMO_KEY_LENGTH = 48
@@ -81,7 +86,7 @@ class Vocabulary:
         self._wordwise = (
             (config["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
             and config["pre_tokenizer"].get("pretokenizers") == _WORD_SPLITTERS
-            and all(map(_is_visible_latin, self._added))
+            and all(re.fullmatch(r"<\|\w+\|>", token) for token in self._added)
         )
         self._decodes_bytes = config["decoder"] is not None
         spellings = {number: token for token, number in (self.ids | self._added).items()}
@@ -93,11 +98,11 @@ class Vocabulary:
     def encoder(self, merge: Callable[[str], Iterable[int]]) -> Callable[[pa.Array], Ragged]:
         """A function from texts to their ids, given one that encodes a single piece.
 
-        Words and pieces recur, so `merge` is asked only for those that were not seen lately.
+        Pieces recur, so `merge` is asked only for those that were not seen lately.
         """
         added = sorted(self._added, key=len, reverse=True)
-        around_added = regex.compile(f"({'|'.join(map(regex.escape, added)) or '(?!)'})").split
-        of_piece = Memo(lambda piece: array("i", merge(piece)).tobytes()).__getitem__
+        around_added = re.compile(f"({'|'.join(map(re.escape, added)) or '(?!)'})").split
+        of_piece = Memo(lambda piece: array("i", merge(piece) if piece else ()).tobytes())
 
         def of_text(text: bytes) -> bytes:
             encoded = []
@@ -105,21 +110,48 @@ class Vocabulary:
                 if part in self._added:
                     encoded.append(array("i", [self._added[part]]))
                 else:
-                    encoded += map(of_piece, self._pieces(part))
+                    encoded += (of_piece[piece] for piece in self._pieces(part))
             return b"".join(encoded)
 
-        of_word = Memo(of_text).__getitem__
+        def of_texts(texts: pa.Array) -> pa.Array:
+            return pa.array(list(map(of_text, byte_strings(texts))), pa.binary())
+
+        def of_plain_pieces(pieces: pa.Array) -> pa.Array:
+            distinct = pieces.dictionary_encode()
+            spelled = map(_in_byte_symbols, distinct.dictionary.to_numpy(zero_copy_only=False))
+            encoded = pa.array([of_piece[piece] for piece in spelled], pa.binary())
+            return encoded.take(distinct.indices)
 
-        def word_by_word(text: bytes) -> bytes:
-            return b"".join(map(of_word, text.split()))
+        def of_words(words: pa.Array) -> pa.Array:
+            letters, marks = pc.extract_regex(words, _PLAIN_WORD).flatten()
+            halves = of_plain_pieces(pc.utf8_lower(letters)), of_plain_pieces(marks)
+            plain, is_other = pc.binary_join_element_wise(*halves, b""), letters.is_null()
+            return pc.replace_with_mask(plain, is_other, of_texts(words.filter(is_other)))
 
         def encode(texts: pa.Array) -> Ragged:
-            encoded = list(map(word_by_word if self._wordwise else of_text, byte_strings(texts)))
-            ids = np.frombuffer(b"".join(encoded), np.int32)
-            return Ragged(ids, offsets_of(list(map(len, encoded))) // ids.itemsize)
+            if self._wordwise:
+                words = pc.ascii_split_whitespace(texts.fill_null(""))
+                distinct = words.flatten().dictionary_encode()
+                packed, offsets = utf8(of_words(distinct.dictionary).take(distinct.indices))
+                offsets = offsets[offsets_of(words.value_lengths().to_numpy())]
+            else:
+                packed, offsets = utf8(of_texts(texts))
+            return Ragged(packed.view(np.int32), offsets // 4)
 
         return encode
 
+    def encode_chunks(
+        self, batches: Batches, merge: Callable[[str], Iterable[int]]
+    ) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
+        """Small chunks of rows, each with the ids of its `text`."""
+        encode = self.encoder(merge)
+        for block in chunks(batches, _BLOCK_BYTES):
+            ids, first = encode(block["text"]), 0
+            for chunk in chunks([block]):
+                offsets = ids.offsets[first : first + len(chunk) + 1]
+                yield chunk, Ragged(ids.values[offsets[0] : offsets[-1]], offsets - offsets[0])
+                first += len(chunk)
+
     def decode(self, ids: Ragged) -> pa.Array:
         """The text of each row of ids. A file without a decoder puts blanks between tokens."""
         tokens = list_column(Ragged(self._spellings.take(ids.values), ids.offsets))
@@ -130,17 +162,15 @@ class Vocabulary:
         return pa.array([text.decode(errors="replace") for text in raw], pa.string())
 
     def _pieces(self, text: str) -> list[str]:
-        """Unicode versions agree on Latin-1; beyond it, the library's own tables must decide."""
-        if self._wordwise and _is_visible_latin(text):
-            pieces = _word_pieces(text.lower())
-            if text.isascii():
-                return pieces
-            return [piece.encode().decode("latin-1").translate(_SYMBOL_OF_BYTE) for piece in pieces]
         if normalizer := self.tokenizer.normalizer:
             text = normalizer.normalize_str(text)
         return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
 
+def _in_byte_symbols(piece: str) -> str:
+    return piece if piece.isascii() else piece.encode().decode("latin-1").translate(_SYMBOL_OF_BYTE)
+
+
 def _check_supported(config: dict) -> None:
     model, splitter = config["model"], config["pre_tokenizer"] or {}
     steps = [step.get("type") for step in splitter.get("pretokenizers", [splitter])]
