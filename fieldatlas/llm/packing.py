@@ -80,7 +80,9 @@ def pack(
         tokenized = map_partitions(keyed(docs), tokenize, schema)
         tokenized = work.keep(tokenized.withColumn("row_id", F.monotonically_increasing_id()))
         positions = work.keep(_positions(tokenized, work))
-    placed = tokenized.select("row_id", "doc_id", "ids").join(positions, "row_id")
+    # Hashing the positions, which are a hundredth of the bytes, saves sorting the ids.
+    ids = tokenized.select("row_id", "doc_id", "ids")
+    placed = ids.join(positions.hint("shuffle_hash"), "row_id")
     return map_partitions(placed, cut, _PIECES)
 
 
