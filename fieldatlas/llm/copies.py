@@ -20,7 +20,7 @@ from fieldatlas.llm.documents import KEY, keyed
 from fieldatlas.llm.tasks import Batches, chunks, map_partitions
 from fieldatlas.llm.texts import binary_column, utf8
 from fieldatlas.operators.joins import lookup
-from fieldatlas.storage import Workspace
+from fieldatlas.storage import Workspace, in_few_files
 
 Marker = Callable[[pa.Array], Ragged]
 
@@ -45,7 +45,7 @@ class Corpus:
             F.count("*").alias("n_rows"),
         )
         numbered = firsts.withColumn("text_id", F.monotonically_increasing_id())
-        self.texts = work.store(numbered, "texts")
+        self.texts = work.store(in_few_files(numbered), "texts")
 
     def with_shared_marks(self, marker: Marker, how: str = "inner") -> DataFrame:
         """The `text` of each first document, with `text_id`, `KEY` and its `shared` marks.
@@ -59,7 +59,8 @@ class Corpus:
         n_buckets = max(math.ceil(n_bytes / _BLOCK_BYTES), 8 * n_cores)
         shared = _find_shared(self._docs.select("owner", "text"), marker, n_buckets)
         wanted = self.texts.select("text_id", *KEY).join(shared, "owner", how)
-        return lookup(self._docs.drop("doc_id"), self._work.store(wanted, "shared"), KEY)
+        wanted = self._work.store(in_few_files(wanted), "shared")
+        return lookup(self._docs.drop("doc_id"), wanted, KEY)
 
 
 def shared_marks(chunk: pa.RecordBatch) -> Ragged:

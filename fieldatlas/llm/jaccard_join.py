@@ -33,7 +33,7 @@ from fieldatlas.llm.tasks import Batches, map_chunks, map_partitions, whole_grou
 from fieldatlas.llm.texts import factorize, list_column, list_values, utf8, words
 from fieldatlas.operators.graph import components
 from fieldatlas.operators.joins import lookup
-from fieldatlas.storage import Workspace
+from fieldatlas.storage import Workspace, in_few_files
 
 # A set may have a share of 1 - threshold to itself. This many times that share is looked up.
 _MARKED_PER_SLACK = Fraction(7, 4)
@@ -118,7 +118,7 @@ def _classes(
         if count_links:
             by_text = links.groupBy(F.col("source").alias("text_id"))
             texts = texts.join(by_text.agg(F.sum("n_links").alias("n")), "text_id", "left")
-        texts = work.store(_with_roots(texts, roots), "roots")
+        texts = work.store(in_few_files(_with_roots(texts, roots)), "roots")
         firsts = texts.groupBy("root").agg(F.min(F.struct(*KEY, "doc_id")).alias("first"))
         labels = lookup(texts.drop(*KEY, "doc_id"), firsts, ["root"])
 
@@ -132,7 +132,7 @@ def _classes(
             n_others = F.col("n_rows") - 1 + F.coalesce("n", F.lit(0))
             added["n_links"] = F.when(is_empty, 0).otherwise(n_others)
         found = lookup(corpus.rows.distinct(), labels, ["digest"]).withColumns(added)
-        return work.keep(found.select(*KEY, "n_shingles", *added))
+        return work.keep(in_few_files(found.select(*KEY, "n_shingles", *added)))
 
 
 def _least_overlap(size: np.ndarray | Column, threshold: Fraction) -> np.ndarray | Column:
@@ -176,7 +176,7 @@ def _block_members(
     counted = held.groupBy("shingle").agg(
         F.count("*").alias("frequency"), F.min("text_id").alias("block")
     )
-    shared = work.store(counted.where(F.col("frequency") > 1), "frequencies")
+    shared = work.store(in_few_files(counted.where(F.col("frequency") > 1)), "frequencies")
     in_order = F.sort_array(F.collect_list(F.struct("frequency", "shingle", "block")))
     n_spare = F.size("ordered") - _least_overlap(F.col("n_shingles"), threshold).cast("int")
     positions = F.sequence(F.lit(0), F.size("blocks") - 1)
@@ -219,7 +219,7 @@ class _Join:
         sizes = self._members.groupBy("block").agg(
             F.count("*").alias("n_sets"), self._n_parts(F.sum("weight")).alias("n_parts")
         )
-        sizes = self._work.store(sizes.where(F.col("n_sets") > 1), "blocks")
+        sizes = self._work.store(in_few_files(sizes.where(F.col("n_sets") > 1)), "blocks")
         dealt = lookup(self._members, sizes, ["block"]).withColumn("part", _deal("n_parts"))
         part, reach = F.col("part"), F.col("n_parts") if count_links else 1
         nearby = F.greatest(part - reach, F.lit(0)), F.least(part + reach, F.col("n_parts") - 1)
@@ -243,7 +243,7 @@ class _Join:
             self._n_parts(F.max("weight")).alias("n_inner"),
             self._n_parts(F.sum("weight") - F.max("weight")).alias("n_outer"),
         )
-        split = self._work.store(split.where(F.col("n_outer") > 0), "outsiders")
+        split = self._work.store(in_few_files(split.where(F.col("n_outer") > 0)), "outsiders")
         if split.isEmpty():
             return None
         inside, n_outer = F.col("root") == F.col("main"), F.col("n_outer")
