@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -60,10 +60,14 @@ def in_few_files(rows: DataFrame) -> DataFrame:
 def materialize_measured(
     rows: DataFrame, purpose: str, **aggregates: Column
 ) -> tuple[DataFrame, dict[str, int]]:
-    """`materialize`, with some aggregates of the rows that are taken while they are written."""
-    observation = Observation()
+    """`materialize`, with some aggregates of the stored rows.
+
+    An `Observation` would save that read, but in Spark 4.1 it leaves the session unserializable,
+    and with it every fitted model that has a training summary.
+    """
+    stored = materialize(rows, purpose)
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    return materialize(rows.observe(observation, *named), purpose), observation.get
+    return stored, stored.agg(*named).first().asDict()
 
 
 class GrowingTable:
