@@ -14,6 +14,7 @@ from fieldatlas.functions.aggregates import total
 from fieldatlas.layout import GRAIN, PAIR, RECORD_COLUMNS
 from fieldatlas.operators.documents import STRICT, Reading
 from fieldatlas.operators.joins import spread
+from fieldatlas.operators.listing import listed_pairs
 from fieldatlas.operators.records import (
     field_records,
     is_first_of_response,
@@ -41,18 +42,19 @@ def listed_documents(
     return check_documents(listed_responses(listing, responses, model, explore), reading)
 
 
-def most_listed(documents: DataFrame) -> int:
-    """How often a pair is listed at most. No payload is read to find out."""
-    return documents.agg(F.max("n_listed")).first()[0] or 0
+def most_listed(listing: DataFrame) -> int:
+    """How often a pair is listed at most."""
+    return listed_pairs(listing).agg(F.max("n_listed")).first()[0] or 0
 
 
-def repeat_as_listed(records: DataFrame, most_copies: int) -> DataFrame:
-    """Each record once for every time that its pair is listed, which is at most `most_copies`.
+def repeat_as_listed(records: DataFrame, most_copies: int | None = None) -> DataFrame:
+    """Each record once for every time that its pair is listed.
 
-    If that exceeds `COPIES_PER_TASK`, a shuffle sees to it that no task writes all the copies.
+    A shuffle sees to it that no task writes all the copies. It is left out if `most_copies`, from
+    `most_listed`, shows that no pair has more than `COPIES_PER_TASK`.
     """
     copies = F.col("n_listed")
-    if most_copies > COPIES_PER_TASK:
+    if most_copies is None or most_copies > COPIES_PER_TASK:
         offsets = F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_TASK))
         shares = records.withColumn("_done", F.explode(offsets))
         records = spread(shares, "fetch_id", "position", "_done")
@@ -61,11 +63,14 @@ def repeat_as_listed(records: DataFrame, most_copies: int) -> DataFrame:
 
 
 def extract_fields(
-    documents: DataFrame, extracted_at: str | None = None, keep: Collection[str] = ()
+    documents: DataFrame,
+    extracted_at: str | None = None,
+    keep: Collection[str] = (),
+    most_copies: int | None = None,
 ) -> DataFrame:
     """Whole records without seen-in columns, followed by the documents' columns named in `keep`."""
     records = stamp_metadata(field_records(documents), extracted_at)
-    return repeat_as_listed(records, most_listed(documents)).select(*RECORD_COLUMNS, *keep)
+    return repeat_as_listed(records, most_copies).select(*RECORD_COLUMNS, *keep)
 
 
 def extraction_status(documents: DataFrame) -> DataFrame:
@@ -73,10 +78,10 @@ def extraction_status(documents: DataFrame) -> DataFrame:
     return documents.select(*PAIR, "fetch_id", "status", "n_fields")
 
 
-def resolve_project(documents: DataFrame) -> DataFrame:
+def resolve_project(documents: DataFrame, most_copies: int | None = None) -> DataFrame:
     """Attribute each record to the project that its field names, else to its explore's."""
     records = field_records(documents, ["field_name"]).withColumn("own_project", own_project())
-    resolved = repeat_as_listed(records, most_listed(documents)).select(
+    resolved = repeat_as_listed(records, most_copies).select(
         F.col("own_project").alias("project_name"),
         *PAIR,
         "field_name",

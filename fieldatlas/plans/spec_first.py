@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fieldatlas.operators.documents import Reading
 from fieldatlas.operators.drift import Baseline, schema_drift, startup_verdicts
-from fieldatlas.operators.extraction import extract_fields, listed_documents
+from fieldatlas.operators.extraction import extract_fields, listed_documents, most_listed
 from fieldatlas.operators.specs import (
     DEFAULT_DEFINITIONS,
     SNAPSHOT_ORDER,
@@ -97,5 +97,5 @@ def _extract(
     extracted_at: str | None,
 ) -> DataFrame:
     documents = listed_documents(listing, responses, reading=Reading(ignored_paths=unsupported))
-    records = extract_fields(documents, extracted_at)
+    records = extract_fields(documents, extracted_at, most_copies=most_listed(listing))
     return records.select(F.lit(spec_id).cast("long").alias("spec_id"), "*")

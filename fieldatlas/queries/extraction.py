@@ -110,7 +110,8 @@ def spec_driven_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all listed explores, before seen-in is added."""
-    return extraction.extract_fields(_documents(spark, data_dir), RUN_TIME)
+    documents = _documents(spark, data_dir)
+    return extraction.extract_fields(documents, RUN_TIME, most_copies=_most_listed(spark, data_dir))
 
 
 EXTRACT_FIELDS_SQL = f"WITH {DOCUMENTS} SELECT {RECORD} FROM listed_records"
@@ -119,7 +120,7 @@ EXTRACT_FIELDS_SQL = f"WITH {DOCUMENTS} SELECT {RECORD} FROM listed_records"
 def extract_fields_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same with JSON nulls read as missing keys; `rescued` marks the rows that this gains."""
     documents = _documents(spark, data_dir, LENIENT)
-    return extraction.extract_fields(documents, RUN_TIME, keep=["rescued"])
+    return extraction.extract_fields(documents, RUN_TIME, ["rescued"], _most_listed(spark, data_dir))
 
 
 def explore_context(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +185,8 @@ WITH {DOCUMENTS} SELECT DISTINCT model_name, explore_name, fetch_id, status, n_f
 
 def resolve_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record under the project that defines its field, and whether it is imported."""
-    return extraction.resolve_project(_documents(spark, data_dir, extraction.WITH_FIELD_PROJECT))
+    documents = _documents(spark, data_dir, extraction.WITH_FIELD_PROJECT)
+    return extraction.resolve_project(documents, _most_listed(spark, data_dir))
 
 
 RESOLVE_PROJECT_SQL = f"""
@@ -218,6 +220,10 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return MODEL_LISTING.read(spark, data_dir), EXPLORE_DOCS.read(spark, data_dir)
 
 
+def _most_listed(spark: SparkSession, data_dir: str) -> int:
+    return extraction.most_listed(MODEL_LISTING.read(spark, data_dir))
+
+
 def _documents(spark: SparkSession, data_dir: str, reading: Reading = STRICT) -> DataFrame:
     return extraction.listed_documents(*_inputs(spark, data_dir), reading=reading)
 
