@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from fieldatlas.llm.tasks import Batches, annotate, chunks, map_chunks, map_partitions
 from fieldatlas.llm.texts import character_table, code_points, utf8
+from fieldatlas.operators.joins import lookup
 from fieldatlas.operators.ranking import top_within
 from fieldatlas.storage import Workspace
 
@@ -67,8 +68,7 @@ def fit_language_model(
         F.col("lang").cast("string"), F.xxhash64("text").alias("draw"), "text"
     )
     with Workspace(labelled.sparkSession, "language") as work:
-        draws = usable.select("lang", "draw").distinct()
-        drawn = work.store(top_within(draws, texts_per_language, ["lang"], ["draw"]), "drawn")
+        drawn = work.store(_draw(usable, texts_per_language), "drawn")
         sizes = dict(drawn.groupBy("lang").count().orderBy("lang").take(n_landmarks + 1))
         if len(sizes) > n_landmarks:
             raise ValueError(f"There are more languages than the {n_landmarks} landmarks")
@@ -113,6 +113,18 @@ def kernel(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return shared / np.sqrt(np.outer(*sizes))
 
 
+def _draw(usable: DataFrame, n_texts: int) -> DataFrame:
+    """The `n_texts` smallest draws of each language, with their `rank`.
+
+    Draws are uniform, so a cut leaves a few times that many, and only those meet in one task.
+    """
+    draws = usable.select("lang", "draw").distinct()
+    counted = lookup(draws, draws.groupBy("lang").count(), ["lang"])
+    expected_rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
+    likely = counted.where(expected_rank <= 2 * n_texts + 100).drop("count")
+    return top_within(likely, n_texts, ["lang"], ["draw"])
+
+
 def _fold(character: str) -> int:
     """Letters in lower case; digits, punctuation and spacing all read as a blank."""
     return ord(character.lower()[0]) if character.isalpha() else _BLANK
