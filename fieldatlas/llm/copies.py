@@ -60,7 +60,7 @@ class Corpus:
         shared = _find_shared(self._docs.select("owner", "text"), marker, n_buckets)
         wanted = self.texts.select("text_id", *KEY).join(shared, "owner", how)
         wanted = self._work.store(in_few_files(wanted), "shared")
-        return lookup(self._docs.drop("doc_id"), wanted, KEY)
+        return lookup(self._docs.drop("doc_id"), wanted.hint("shuffle_hash"), KEY)
 
 
 def shared_marks(chunk: pa.RecordBatch) -> Ragged:

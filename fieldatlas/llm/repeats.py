@@ -205,8 +205,8 @@ def spans_by_document(spans: DataFrame, corpus: Corpus) -> DataFrame:
 
 
 def with_spans(docs: DataFrame, by_document: DataFrame) -> DataFrame:
-    """`docs`, wrapped, each with its `spans` or null."""
-    return attach(wrap(docs), by_document, identity())
+    """`docs`, wrapped, each with its `spans` or null. A hash join saves sorting the texts."""
+    return attach(wrap(docs), by_document.hint("shuffle_hash"), identity())
 
 
 def removal(spans: pa.Array, lengths: np.ndarray, window: int) -> Removal:
