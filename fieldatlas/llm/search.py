@@ -5,8 +5,10 @@ whole corpus first, so that all shards score alike and their best hits merge int
 Each task indexes one bounded shard at a time and streams the queries past it in batches (see
 `wand`). They are read from shared storage, so neither they nor the index pass through one place.
 
-A small first wave of shards gives every query a score that its k-th hit is sure to reach. All other
-shards start pruning from there.
+The shards are searched in waves, from a handful up, and each wave multiplies the documents seen.
+The hits so far give every query a score that its k-th hit is sure to reach, and the next wave
+starts pruning from there. A wave thus returns a few times k hits a query, however many shards it
+has, where shards searched all at once would return k each.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldatlas.llm.arrays import Ragged, offsets_of
@@ -33,7 +35,7 @@ from fieldatlas.operators.joins import lookup
 from fieldatlas.operators.ranking import top_within
 from fieldatlas.storage import Workspace
 
-_FIRST_WAVE_ONE_IN = 8
+_WAVE_GROWTH = 8
 _QUERIES_PER_BATCH = 256
 
 # A shard has at most one document per this many bytes, which bounds a batch's table of scores.
@@ -85,17 +87,31 @@ def search(
             shards = rows.repartition(max(1, math.ceil(1.1 * share * n_shards)))
             return _search_shards(shards, work.write(floored, "wave"), model, k, shard_bytes)
 
-        is_early = F.pmod(F.xxhash64("doc_rank"), F.lit(_FIRST_WAVE_ONE_IN)) == 0
-        share = 1 / _FIRST_WAVE_ONE_IN
-        early = search_wave(corpus.where(is_early), share, asked.withColumn("floor", F.lit(0.0)))
-        early = work.store(_merge(early, k), "early")
-        floors = early.where(F.col("rank") == k).select("query", F.col("score").alias("floor"))
-        floored = asked.join(floors, "query", "left").fillna(0.0, "floor")
-        late = search_wave(corpus.where(~is_early), 1 - share, floored)
-        hits = _merge(late.unionByName(early.drop("rank")), k)
+        first, *later = _waves(corpus, n_shards)
+        hits = _merge(search_wave(*first, asked.withColumn("floor", F.lit(0.0))), k)
+        for wave in later:
+            hits = work.store(hits, "hits")
+            floors = hits.where(F.col("rank") == k).select("query", F.col("score").alias("floor"))
+            floored = asked.join(floors, "query", "left").fillna(0.0, "floor")
+            hits = _merge(search_wave(*wave, floored).unionByName(hits.drop("rank")), k)
         return work.keep(hits.select("query_id", "rank", doc_id_of("doc_rank"), "score"))
 
 
+def _waves(corpus: DataFrame, n_shards: float) -> Iterator[tuple[DataFrame, float]]:
+    """Each wave's documents, drawn by a hash of their ids, and their share of the corpus."""
+
+    def one_in(n: int) -> Column:
+        return F.pmod(F.xxhash64("doc_rank"), F.lit(n)) == 0
+
+    seen = _WAVE_GROWTH
+    while n_shards / seen > _WAVE_GROWTH:
+        seen *= _WAVE_GROWTH
+    yield corpus.where(one_in(seen)), 1 / seen
+    while seen > 1:
+        before, seen = seen, seen // _WAVE_GROWTH
+        yield corpus.where(one_in(seen) & ~one_in(before)), 1 / seen - 1 / before
+
+
 def _fold(character: str) -> int:
     return ord(character.lower()[0]) if character.isalnum() else 0
 

@@ -9,7 +9,7 @@ import pytest
 
 from fieldatlas.llm import queries
 from fieldatlas.llm.arrays import Ragged
-from fieldatlas.llm.search import search
+from fieldatlas.llm.search import _waves, search
 from fieldatlas.llm.wand import BLOCK_SIZE, Shard
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import CLASHING, frame, id_order, odd_documents, pairs_of, prose
@@ -60,6 +60,24 @@ def test_search_finds_the_exact_best(spark, case):
     assert_same_rows(rows_of(found), list(_exhaustive(pairs, asked, 4)))
 
 
+def test_many_small_shards_give_the_same_best(spark):
+    pairs = [*_TIED, (None, _TIED[7][1]), *((-n, prose(-n, 20, 30)) for n in range(1, 200))]
+    asked = pairs[::37]
+    wanted = frame(spark, asked).withColumnRenamed("doc_id", "query_id")
+    found = search(frame(spark, pairs), wanted, k=4, shard_bytes=12_000)
+    assert_same_rows(rows_of(found), list(_exhaustive(pairs, asked, 4)))
+
+
+@pytest.mark.parametrize(("n_shards", "n_waves"), [(0, 2), (64, 2), (65, 3), (4000, 4)])
+def test_waves_start_small_and_hold_each_document_once(spark, n_shards, n_waves):
+    waves = list(_waves(spark.range(-2000, 2000).toDF("doc_rank"), n_shards))
+    held = [row.doc_rank for rows, _ in waves for row in rows.collect()]
+    shares = [share for _, share in waves]
+    assert sorted(held) == list(range(-2000, 2000))
+    assert (len(shares), sum(shares)) == (n_waves, 1)
+    assert shares[0] * n_shards <= 8
+
+
 def test_most_similar_documents(spark, data_dir, documents):
     pairs = pairs_of(documents)
     expected = _exhaustive(pairs, [pair for pair in pairs if pair[0] % 50 == 0], 10)
