@@ -14,13 +14,14 @@ from http import HTTPStatus
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fieldatlas.layout import PAIR
 from fieldatlas.operators.listing import enumerate_pairs, filter_pairs
+from fieldatlas.operators.ranking import rank_all
 from fieldatlas.sources.tables import EXPLORE_DOCS
 from fieldatlas.storage import list_paths, literal_glob, materialize
 
@@ -83,8 +84,9 @@ def fetch_pairs(
     enters it once, which is the place to log in and out. A retried task repeats its requests but
     not its rows.
 
-    Responses are stored slice by slice. With `resume`, the pairs that already have one in `path`
-    are not requested again.
+    Responses are stored slice by slice, in order of name, so a lookup that loads a model or a part
+    of an archive need not load it again for every slice. With `resume`, the pairs that already have
+    a response in `path` are not requested again.
     """
     if min(concurrency, policy.max_attempts, policy.pairs_per_commit) < 1:
         raise ValueError("concurrency, max_attempts and pairs_per_commit must be at least 1")
@@ -94,8 +96,8 @@ def fetch_pairs(
         pending = pending.join(_read(spark, path), list(PAIR), "left_anti")
 
     request_all = _requester(lookup, policy, to_arrow_schema(schema))
-    for part in _slices(pending, policy.pairs_per_commit):
-        queues = part.repartition(concurrency).sortWithinPartitions(*PAIR)
+    for part in _slices(pending, policy.pairs_per_commit, concurrency):
+        queues = part.select(*PAIR).sortWithinPartitions(*PAIR)
         queues.mapInArrow(request_all, schema).write.parquet(path, "append")
     return _read(spark, path)
 
@@ -116,13 +118,23 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(EXPLORE_DOCS.schema).parquet(literal_glob(path))
 
 
-def _slices(pairs: DataFrame, pairs_per_slice: int) -> list[DataFrame]:
-    n_slices = math.ceil(pairs.count() / pairs_per_slice)
+def _slices(pairs: DataFrame, pairs_per_slice: int, n_queues: int) -> Iterator[DataFrame]:
+    """Equally long runs of neighbouring pairs, each dealt into `n_queues` partitions."""
+    n_pairs = pairs.count()
+    n_slices = math.ceil(n_pairs / pairs_per_slice)
     if n_slices <= 1:
-        return [pairs]
-    numbered = pairs.withColumn("slice", F.pmod(F.xxhash64(*PAIR), n_slices))
+        yield pairs.repartition(n_queues)
+        return
+
+    def one_of(n_runs: int) -> Column:
+        return F.expr(f"(rank - 1) * {n_runs} DIV {n_pairs}")
+
+    places = {"slice": one_of(n_slices), "queue": one_of(n_slices * n_queues) % n_queues}
+    numbered = rank_all(pairs, PAIR).withColumns(places).select(*PAIR, *places)
     staged = materialize(numbered.hint("rebalance", "slice"), "requests", ["slice"])
-    return [staged.where(F.col("slice") == number).drop("slice") for number in range(n_slices)]
+    for number in range(n_slices):
+        part = staged.where(F.col("slice") == number)
+        yield part.repartitionById(n_queues, F.col("queue").cast("int"))
 
 
 def _requester(lookup: Lookup, policy: FetchPolicy, schema: pa.Schema) -> Callable:

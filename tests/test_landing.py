@@ -11,7 +11,7 @@ from fieldatlas.operators.listing import tidy_models
 from fieldatlas.operators.profiling import pick_attributes
 from fieldatlas.operators.responses import current_responses
 from fieldatlas.sources import landing
-from fieldatlas.sources.fetch import fetch_explores
+from fieldatlas.sources.fetch import FetchPolicy, fetch_explores
 from fieldatlas.sources.lines import read_lines
 from tests.builders import frame, model, read_rows, response
 from tests.comparing import assert_same_rows, final_plan, rows_of, tuples_of
@@ -93,6 +93,17 @@ def test_no_more_requests_overlap_than_allowed(spark, tmp_path, concurrency):
     assert max(sum(start <= t < end for start, end in spans) for t, _ in spans) <= concurrency
 
 
+def test_each_task_of_a_sliced_fetch_requests_neighbouring_names(spark, tmp_path):
+    names, policy = [f"e{number:02}" for number in range(24)], FetchPolicy(pairs_per_commit=8)
+    listing = frame(spark, "model_listing", [model(0, "m", *reversed(names), *names[:5])])
+    responses = fetch_explores(listing, lambda *_: "{}", str(tmp_path), None, None, 2, policy)
+    by_task = responses.groupBy("_metadata.file_name").agg(
+        F.sort_array(F.collect_list("explore_name")).alias("names")
+    )
+    runs = sorted(row.names for row in by_task.collect())
+    assert runs == [names[start : start + 4] for start in range(0, 24, 4)]
+
+
 def test_a_lookup_with_a_session_is_entered_and_a_later_fetch_is_current(spark, tmp_path):
     class Client:
         def __init__(self, answer):
