@@ -39,18 +39,16 @@ def match_equivalent_fields(inventory: DataFrame) -> DataFrame:
     in which a member agrees with that one, or is `indirect`, or `canonical` for the proposal.
     """
     variants = materialize(_variants(inventory), "variants")
-    clues = materialize(_clues(variants), "clues")
-    roots = components(clues.select(F.col("id").alias("source"), F.col("key").alias("target")))
+    clues = materialize(_mark_shared(materialize(_clues(variants), "clues")), "marked-clues")
     definitions = variants.groupBy("id", *_DEFINITION, "subject").agg(
         F.sum("times_used").alias("times_used")
     )
-    members = definitions.join(roots.toDF("id", "root"), "id", "left").withColumn(
-        "group_id", F.coalesce("root", "id")
-    )
+    members = materialize(definitions.join(_linked(clues), "id"), "members")
     most_used = F.struct((-F.col("times_used")).alias("rank"), *_DEFINITION, "id")
     groups = (
-        members.groupBy("group_id")
+        members.groupBy("root")
         .agg(
+            F.lower(F.hex(F.min("least"))).alias("group_id"),
             F.min(most_used).alias("canonical"),
             F.count("*").alias("group_size"),
             F.count_distinct("project_name").alias("n_projects"),
@@ -58,8 +56,8 @@ def match_equivalent_fields(inventory: DataFrame) -> DataFrame:
         )
         .where((F.col("n_projects") > 1) & F.col("names_differ"))
     )
-    matched = materialize(lookup(members, groups, ["group_id"]), "matched")
-    return matched.join(_evidence(matched, clues), "id", "left").select(
+    matched = materialize(lookup(members, groups, ["root"]).drop("root", "least"), "matched")
+    return matched.join(_evidence(matched, clues.where("is_shared")), "id", "left").select(
         "group_id",
         *_DEFINITION,
         "subject",
@@ -75,7 +73,7 @@ def match_equivalent_fields(inventory: DataFrame) -> DataFrame:
 
 
 def _digest(*parts: Column | str) -> Column:
-    return F.md5(F.to_json(F.array(*parts)))
+    return F.unhex(F.md5(F.to_json(F.array(*parts))))
 
 
 def _variants(inventory: DataFrame) -> DataFrame:
@@ -133,6 +131,30 @@ def _clues(variants: DataFrame) -> DataFrame:
     return lookup(clues.select("id", "kind", "key").distinct(), disputed, ["key"], "left_anti")
 
 
+def _mark_shared(clues: DataFrame) -> DataFrame:
+    """Add `is_shared`, which is true if another definition has the same key."""
+    shared = clues.groupBy("key").count().where(F.col("count") > 1)
+    counted = lookup(clues, shared, ["key"], "left")
+    return counted.withColumn("is_shared", F.isnotnull("count")).drop("count")
+
+
+def _linked(clues: DataFrame) -> DataFrame:
+    """Each `id` that shares a key, with its group's `root` and the `least` of its own digests.
+
+    Only the shared keys enter the search for components, each linked to the first shared key of
+    its definitions. Definitions that have the same keys thus cost the search no more than one.
+    """
+    anchors = clues.groupBy("id").agg(
+        F.min(F.when(F.col("is_shared"), F.col("key"))).alias("anchor"),
+        F.least("id", F.min("key")).alias("least"),
+    )
+    anchors = materialize(anchors.where(F.isnotnull("anchor")), "anchors")
+    links = lookup(clues.where("is_shared"), anchors, ["id"]).select("key", "anchor")
+    roots = components(links.toDF("source", "target")).toDF("anchor", "root")
+    rooted = lookup(anchors, roots, ["anchor"], "left")
+    return rooted.select("id", "least", F.coalesce("root", "anchor").alias("root"))
+
+
 def _evidence(matched: DataFrame, clues: DataFrame) -> DataFrame:
     """The kinds of key that each member shares with its canonical definition."""
     own = matched.select("id", F.col("canonical.id").alias("canonical_id")).join(clues, "id")

@@ -8,6 +8,7 @@ import pytest
 
 from fieldatlas.operators.cooccurrence import fields_used_together
 from fieldatlas.operators.equivalence import match_equivalent_fields
+from fieldatlas.operators.graph import components
 from fieldatlas.operators.similarity import near_duplicate_explores
 from tests.builders import event, frame, stored
 from tests.comparing import tuples_of
@@ -107,3 +108,18 @@ def test_equivalent_fields_are_grouped_around_the_most_used(spark):
         ("shop_orders.net_total", 10, "shop_orders.net_total", "canonical"),
         ("web_orders.income", 0, "shop_orders.net_total", "indirect"),
     ]
+
+
+def test_alike_and_unmatched_definitions_add_nothing_to_the_search_for_groups(spark, monkeypatch):
+    n_links = []
+
+    def counting(edges):
+        n_links.append(edges.where("source <> target").distinct().count())
+        return components(edges)
+
+    monkeypatch.setattr("fieldatlas.operators.equivalence.components", counting)
+    alike = [defined(f"p{n}", f"users.mail{n % 2}", "${TABLE}.mail") for n in range(100)]
+    unmatched = [defined("shop", f"users.own_{n}", f"${{TABLE}}.c{n}") for n in range(100)]
+    matches = match_equivalent_fields(frame(spark, "stored_fields", alike + unmatched))
+    assert tuples_of(matches, "group_size", "n_projects") == [(100, 100)] * 100
+    assert n_links == [2]
