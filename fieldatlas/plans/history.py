@@ -29,6 +29,7 @@ VERSION_COLUMNS = tuple(
     if column not in (*PAIR, "times_used", "extracted_at", "schema_version")
 )
 
+_SPAN = (*PAIR, "span")
 _OPENED = ("valid_from", "from_fetch_id")
 _CLOSED = ("valid_to", "to_fetch_id")
 _BOOKKEEPING = (
@@ -37,6 +38,9 @@ _BOOKKEEPING = (
 )
 _ISO_UTC = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"}
 
+# An explore with more rows than this is divided among tasks.
+_ROWS_PER_SHARE = 20_000
+
 
 class FieldHistory:
     """A table in `folder` with one row per explore, field version and unbroken time that it held.
@@ -44,7 +48,7 @@ class FieldHistory:
     An explore's *states* are its stored rows and then its valid responses in order of time. The
     table also notes each state, in a row without a version. So a response that arrives late finds
     its place and splits the periods that it contradicts, and one that is known changes nothing. A
-    load is a single commit of the explores that it touches.
+    load is a single commit, which revises just the explores that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -54,7 +58,8 @@ class FieldHistory:
     def start(self, stored: DataFrame) -> None:
         """Open a period for each version in an inventory, unless the history has already begun."""
         if not self._table.commits():
-            versions = stored.select(*PAIR, *VERSION_COLUMNS).distinct()
+            versions = _with_share(stored.select(*PAIR, *VERSION_COLUMNS))
+            versions = versions.repartition("share").distinct()
             unbounded = dict.fromkeys(_OPENED + _CLOSED, F.lit(None))
             rows = versions.withColumns({"version": _version(), **unbounded})
             self._table.replace_all(rows.to(self._table.schema.toNullable()))
@@ -66,18 +71,22 @@ class FieldHistory:
             {"fetched_at": "valid_from", "fetch_id": "from_fetch_id"}
         )
         records = records.select(*PAIR, *_OPENED, "position", *VERSION_COLUMNS)
-        records = materialize(records.withColumn("version", _version()), "arrivals")
+        records = materialize(records, "arrivals")
         arrived = records.where(is_first_of_response()).select(*PAIR, *_OPENED)
-        held = materialize(self._table.read_keys(arrived.select(*PAIR).distinct()), "held")
-
-        known = held.where(F.isnull("version")).select(*PAIR, *_OPENED)
-        states = _numbered_states(known, arrived)
-        periods, records = held.where(F.isnotnull("version")), records.where(is_record())
-        key = [*PAIR, "version"]
-        contents = periods.unionByName(records, allowMissingColumns=True)
-        contents = contents.select(*key, *VERSION_COLUMNS).distinct()
-        revised = lookup(_periods(_steps(periods, records, states), states), contents, key)
-        self._table.upsert(revised.unionByName(states, allowMissingColumns=True))
+        touched = materialize(arrived.select(*PAIR).distinct(), "touched")
+        held = self._table.read_keys(touched).withColumn("is_period", F.isnotnull("version"))
+        held = materialize(held.drop("version"), "held")
+
+        states = _numbered_states(held.where(~F.col("is_period")).select(*PAIR, *_OPENED), arrived)
+        periods = held.where("is_period").withColumn("span", _span("to_fetch_id"))
+        sightings = records.where(is_record()).withColumn("span", _span("from_fetch_id"))
+        spans = periods.select(*_SPAN, "from_fetch_id", "to_fetch_id").distinct()
+        pieces = materialize(_pieces(_steps(spans, states), states), "pieces")
+        columns = (*_SPAN, *VERSION_COLUMNS)
+        versions = _with_share(periods.select(*columns).union(sightings.select(*columns)))
+        revised = _joined_up(_cut_up(versions, pieces))
+        rows = revised.unionByName(states, allowMissingColumns=True)
+        self._table.replace_keys(touched, rows, n_replaced=held.count())
 
     def read(self) -> DataFrame:
         """All periods. They begin at null for stored rows, and end at null while they last."""
@@ -99,6 +108,23 @@ def _version() -> Column:
     return F.unhex(F.sha2(F.to_json(F.struct(*VERSION_COLUMNS)), 256))
 
 
+def _span(last_fetch_id: str) -> Column:
+    """Names a period's two ends, or one response twice. A load treats a span's versions alike."""
+    return F.array("from_fetch_id", last_fetch_id).cast("string")
+
+
+def _with_share(versions: DataFrame) -> DataFrame:
+    """Add `share` to shuffle by: a whole explore, or a part of a large one. Equal versions meet.
+
+    An explore's rows are much alike, and take far less space in shuffles and files as long as they
+    stay together.
+    """
+    large = versions.groupBy(*PAIR).count().where(F.col("count") > _ROWS_PER_SHARE)
+    part = F.pmod(F.xxhash64(*VERSION_COLUMNS), F.ceil(F.col("count") / _ROWS_PER_SHARE))
+    sized = lookup(versions, F.broadcast(large), PAIR, "left")
+    return sized.withColumn("share", F.xxhash64(*PAIR, part)).drop("count")
+
+
 def _as_text(time: str) -> Column:
     """`date_format` goes through the session's time zone, and shifts an hour that it skips."""
     return F.when(F.isnotnull(time), F.to_csv(F.struct(time), _ISO_UTC))
@@ -114,13 +140,13 @@ def _numbered_states(known: DataFrame, arrived: DataFrame) -> DataFrame:
     return materialize(among_alike.withColumn("n_new", n_new).drop("rank", "group_size"), "states")
 
 
-def _steps(periods: DataFrame, records: DataFrame, states: DataFrame) -> DataFrame:
-    """Each version's presence as steps: +1 at a `state` where it comes, -1 where it goes.
+def _steps(spans: DataFrame, states: DataFrame) -> DataFrame:
+    """Where each span's versions are held, as steps: +1 at a `state` where they come, else -1.
 
-    A known period steps up and down at its ends, and leaves a gap for each new state within it.
-    Each version in a new state fills just that state. Steps that meet cancel out.
+    A known span steps up and down at its ends, and leaves a gap for each new state within it.
+    The span of a new state fills just that state. Steps that meet cancel out.
     """
-    key, new = [*PAIR, "version"], states.where("is_new")
+    new = states.where("is_new")
 
     def end(fetch_id: str, name: str) -> DataFrame:
         places = states.select(*PAIR, "from_fetch_id", F.struct("state", "n_new"))
@@ -128,15 +154,15 @@ def _steps(periods: DataFrame, records: DataFrame, states: DataFrame) -> DataFra
 
     def up_and_down(rows: DataFrame, up: Column, down: Column) -> DataFrame:
         both = F.explode(F.create_map(F.lit(1), up, F.lit(-1), down))
-        return rows.select(*key, both.alias("step", "state"))
+        return rows.select(*_SPAN, both.alias("step", "state"))
 
-    placed = lookup(periods, end("from_fetch_id", "first"), [*PAIR, "from_fetch_id"], "left")
+    placed = lookup(spans, end("from_fetch_id", "first"), [*PAIR, "from_fetch_id"], "left")
     placed = lookup(placed, end("to_fetch_id", "after"), [*PAIR, "to_fetch_id"], "left")
     placed = lookup(placed, states.groupBy(*PAIR).agg(F.max("n_new").alias("all_new")), PAIR)
     lowest, highest = F.coalesce("first.n_new", F.lit(0)) + 1, F.coalesce("after.n_new", "all_new")
     within = F.explode(F.when(lowest <= highest, F.sequence(lowest, highest)))
-    gaps = placed.select(*key, within.alias("n_new")).join(new, [*PAIR, "n_new"])
-    sightings = records.select(*key, "from_fetch_id").distinct().join(new, [*PAIR, "from_fetch_id"])
+    gaps = placed.select(*_SPAN, within.alias("n_new")).join(new, [*PAIR, "n_new"])
+    sightings = new.withColumn("span", _span("from_fetch_id"))
 
     state = F.col("state")
     return (
@@ -144,18 +170,53 @@ def _steps(periods: DataFrame, records: DataFrame, states: DataFrame) -> DataFra
         .union(up_and_down(gaps, state + 1, state))
         .union(up_and_down(sightings, state, state + 1))
         .where(state.isNotNull())
-        .groupBy(*key, "state")
+        .groupBy(*_SPAN, "state")
         .agg(F.sum("step").alias("step"))
         .where(F.col("step") != 0)
     )
 
 
-def _periods(steps: DataFrame, states: DataFrame) -> DataFrame:
-    """Pair each step up with the next step down, and name the responses at both."""
-    next_step = F.lead("state").over(Window.partitionBy(*PAIR, "version").orderBy("state"))
-    spans = steps.withColumn("after", next_step).where(F.col("step") > 0)
+def _pieces(steps: DataFrame, states: DataFrame) -> DataFrame:
+    """Pair each step up with the next step down, `after`, and name the responses at both."""
+    next_step = F.lead("state").over(Window.partitionBy(*_SPAN).orderBy("state"))
+    pieces = steps.withColumn("after", next_step).where(F.col("step") > 0).drop("step")
     opening = states.select(*PAIR, "state", *_OPENED)
     # A gap in the last state is followed by a step up into a state that has not happened.
     has_happened = (F.col("state") == 0) | F.isnotnull("from_fetch_id")
-    opened = lookup(spans, opening, [*PAIR, "state"], "left").where(has_happened)
+    opened = lookup(pieces, opening, [*PAIR, "state"], "left").where(has_happened)
     return lookup(opened, opening.toDF(*PAIR, "after", *_CLOSED), [*PAIR, "after"], "left")
+
+
+def _cut_up(versions: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Each version once for every piece of its span, partitioned by `share`.
+
+    A join by span would shuffle the wide rows once more. Instead, a span's pieces go to its shares
+    in a row of their own, which is sorted ahead of its versions.
+    """
+    piece = F.struct("state", "after", *_OPENED, *_CLOSED)
+    lists = pieces.groupBy(*_SPAN).agg(F.collect_list(piece).alias("pieces"))
+    heads = lookup(versions.select("share", *_SPAN).distinct(), lists, _SPAN)
+    head_first = Window.partitionBy("share", *_SPAN).orderBy(F.isnull("pieces"))
+    so_far = head_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        versions.unionByName(heads, allowMissingColumns=True)
+        .repartition("share")
+        .withColumn("own_pieces", F.first("pieces").over(so_far))
+        .where(F.isnull("pieces"))
+        .select("share", *PAIR, *VERSION_COLUMNS, F.inline("own_pieces"))
+    )
+
+
+def _joined_up(pieces: DataFrame) -> DataFrame:
+    """One period for each run of a version's pieces that touch or repeat one another."""
+    in_time = Window.partitionBy("share", *PAIR, "field_name", "version").orderBy("state")
+    continues = (F.lag("after").over(in_time) >= F.col("state")).eqNullSafe(True)
+    goes_on = (F.lead("state").over(in_time) <= F.col("after")).eqNullSafe(True)
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        pieces.withColumn("version", _version())
+        .withColumns({"opening": F.when(~continues, F.struct(*_OPENED)), "is_last": ~goes_on})
+        .withColumn("opening", F.last("opening", ignorenulls=True).over(so_far))
+        .where("is_last")
+        .select(*PAIR, *VERSION_COLUMNS, "version", "opening.*", *_CLOSED)
+    )

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from fieldatlas.operators.joins import lookup, with_keys_in
+from fieldatlas.operators.joins import lookup, with_keys_in, without_keys_in
 from fieldatlas.storage import folder_size, list_paths, literal_glob
 
 _MARKER = re.compile(r"(?P<folder>.*/(?P<number>\d+)-(?P<kind>part|whole)-\w+)/_SUCCESS")
@@ -27,6 +27,9 @@ _ROWS_PER_PAGE = 512
 # More keys than this would leave few pages out, and are not worth sending to the scan.
 _MAX_PUSHED_KEYS = 10_000
 
+# Once an update replaces this share of the rows, copying the rest costs less than one resolving.
+_BULK_SHARE = 0.25
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -125,6 +128,17 @@ class KeyedTable(CommitLog):
                 self.replace_all(self.read(), commits[-1].number)
         return stored
 
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, n_replaced: int) -> None:
+        """`upsert` for `rows` whose distinct `keys` are known to hold `n_replaced` rows so far.
+
+        If that is much of the table, it is written whole, which spares each later read a shuffle.
+        """
+        if n_replaced < _BULK_SHARE * self._scan(self.commits()).count():
+            self.upsert(rows)
+        else:
+            others = without_keys_in(self.read(), keys.select(*self.key))
+            self.replace_all(others.union(rows.select(*self.schema.names)))
+
     def read(self, before: int | None = None) -> DataFrame:
         return self._current(before, F.lit(True))
 

@@ -25,3 +25,11 @@ def stages_run(spark):
         stored = [task.outputMetrics().recordsWritten() for task in metrics]
         n_read = sum(task.inputMetrics().recordsRead() for task in metrics)
         stages.append(Stage(n_read, sum(shuffled), list(map(max, shuffled, stored))))
+
+
+def bytes_shuffled(spark):
+    """How much the session's tasks have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    executors = context.statusStore().executorList(True)
+    return sum(executors.apply(index).totalShuffleWrite() for index in range(executors.size()))

@@ -1,6 +1,7 @@
 """The run from listing to inventory, and the history of fields. The servers are plain functions."""
 
 import dataclasses
+import random
 from collections import Counter
 from datetime import timedelta
 
@@ -24,6 +25,7 @@ from tests.builders import (
     stored,
 )
 from tests.comparing import tuples_of
+from tests.measuring import bytes_shuffled
 
 
 def _server(log, scripts):
@@ -117,3 +119,23 @@ def test_a_late_response_splits_a_period_of_the_history(spark, tmp_path):
         ("A", 2, 3, "2025-12-01T03:00:00.000000+00:00"),
     ]
     assert tuples_of(history.as_of(START + timedelta(hours=2)), "label") == [("A",)]
+
+
+def test_a_history_moves_texts_once_a_load_and_never_for_a_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("fieldatlas.plans.history._ROWS_PER_SHARE", 50, raising=False)
+    # The descriptions are noise that cannot be compressed, made up for the test.
+    texts = {f"v.f{n:03}": random.Random(n).randbytes(20_000).hex() for n in range(200)}
+    old, new = list(texts)[:150], list(texts)[50:]
+    rows = [stored("m", "e", name, description=texts[name]) for name in old]
+    fields = [field(name, description=texts[name]) for name in [*new, new[0], new[-1]]]
+    history, before = FieldHistory(spark, str(tmp_path)), bytes_shuffled(spark)
+    history.start(frame(spark, "stored_fields", rows))
+    history.load(frame(spark, "explore_docs", [response(1, "m", "e", document("e", *fields))]))
+
+    periods = tuples_of(history.read(), "field_name", "description", "from_fetch_id", "to_fetch_id")
+    assert periods == [
+        (name, text, None if name in old else 1, None if name in new else 1)
+        for name, text in texts.items()
+    ]
+    # Each text is moved once to drop repeated input, and once in the load.
+    assert bytes_shuffled(spark) - before < 2.2 * 40_000 * (len(rows) + len(fields))

@@ -72,3 +72,15 @@ def test_a_large_table_is_compacted_only_once_its_updates_outgrow_it(spark, tmp_
     table.upsert(_rows(spark, (10, 70_000), 2), 2)
     assert len(table.commits()) == 1
     assert tuples_of(table.read().groupBy("value").count()) == [(0, 9), (1, 1), (2, 69_990)]
+
+
+def test_a_bulk_update_is_written_whole_and_a_small_one_alone(spark, tmp_path):
+    def rows(n_keys, value):
+        return spark.range(n_keys).selectExpr("id AS key", f"{value} AS value")
+
+    table = KeyedTable(spark, str(tmp_path), "key bigint, value int", ["key"])
+    table.replace_all(rows(10, 0))
+    table.replace_keys(rows(5, 1), rows(5, 1), n_replaced=5)
+    table.replace_keys(rows(1, 2), rows(1, 2), n_replaced=1)
+    assert [(c.number, c.is_whole) for c in table.commits()] == [(1, True), (2, False)]
+    assert tuples_of(table.read()) == list(enumerate([2, 1, 1, 1, 1, 0, 0, 0, 0, 0]))
