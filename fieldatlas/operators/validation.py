@@ -22,11 +22,15 @@ INVALID = "invalid"
 MALFORMED = "malformed"
 FETCH_ERROR = "fetch_error"
 
+_NOT_AN_OBJECT = "the payload is not one JSON object"
 _NOT_PARSED = (
-    "the payload is not one JSON object, or exceeds the parser's limits"
+    f"{_NOT_AN_OBJECT}, or exceeds the parser's limits"
     " of 1,000 levels and 20 million characters per text"
 )
 
+# Each level takes a byte, so a shorter payload cannot have met either limit.
+_BYTES_TO_MEET_A_LIMIT = 1000
+
 FAILURE_COLUMNS = (*PAIR, "fetch_id", "status", "reason")
 FAILURE_SCHEMA = (
     "model_name string, explore_name string, fetch_id bigint, status string, reason string"
@@ -39,8 +43,9 @@ def check_documents(responses: DataFrame, reading: Reading = STRICT) -> DataFram
     `rescued` is true where the document is valid only because nulls are read as missing.
     """
     fault = F.col("fault")
+    is_short = F.octet_length("payload") < _BYTES_TO_MEET_A_LIMIT
     documents = (
-        open_documents(responses, reading)
+        open_documents(responses.withColumn("_is_short", is_short), reading)
         .withColumn("fault", computed_once(_first_fault(reading, allow_nulls=False)))
         .withColumn("rescued", fault.isNotNull())
     )
@@ -59,7 +64,7 @@ def check_documents(responses: DataFrame, reading: Reading = STRICT) -> DataFram
     )
     reason = (
         F.when(unanswered, F.coalesce("error", F.lit("no response")))
-        .when(unparsed, _NOT_PARSED)
+        .when(unparsed, F.when(F.col("_is_short"), _NOT_AN_OBJECT).otherwise(_NOT_PARSED))
         .otherwise(F.concat(F.lit("unusable value at "), fault))
     )
     verdict = {
@@ -68,7 +73,7 @@ def check_documents(responses: DataFrame, reading: Reading = STRICT) -> DataFram
         "n_fields": n_fields.cast("long"),
         "rescued": F.col("rescued") & fault.isNull(),
     }
-    return documents.withColumns(verdict).drop("json", "answered", "fault")
+    return documents.withColumns(verdict).drop("json", "answered", "fault", "_is_short")
 
 
 def is_valid() -> Column:

@@ -211,3 +211,11 @@ def test_documents_of_any_size_give_all_their_fields(spark, sizes):
     )
     counts = extract_fields(documents).groupBy("category").agg(F.count_distinct("field_name"))
     assert dict(tuples_of(counts)) == {name: len(items) for name, items in arrays.items() if items}
+
+
+def test_the_reason_for_a_payload_that_is_too_deep_names_the_limits(spark):
+    body = '{"joins": ' + "[" * 1001 + "]" * 1001 + "}"
+    checked = check_documents(frame(spark, "explore_docs", [response(1, "m", "e", body)]))
+    ((status, reason),) = tuples_of(checked, "status", "reason")
+    assert status == "malformed"
+    assert "exceeds the parser's limits of 1,000 levels" in reason
