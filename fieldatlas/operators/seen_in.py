@@ -91,13 +91,25 @@ def enrich_and_count(
         n_keys=F.count("*"),
         most_rows=or_zero(F.max("count")),
     )
-    if lists and measured["most_rows"] > ROWS_PER_SALT:
+    has_long_lists = lists and measured["most_rows"] > ROWS_PER_SALT
+    return stamp_seen_in(records, summary, has_long_lists, key), measured["n_keys"]
+
+
+def stamp_seen_in(
+    records: DataFrame, summary: DataFrame, has_long_lists: bool, key: str = "field_name"
+) -> DataFrame:
+    """Bring records to layout 1.1.0 from their stored summary, which has each key's `count`.
+
+    With `has_long_lists`, the rows of frequent keys are dealt over several tasks.
+    """
+    plain = records.drop(*SEEN_IN_COLUMNS)
+    if has_long_lists:
         enriched = salted_join(plain, summary.drop("count"), key, counts=summary)
     else:
         enriched = lookup(plain, summary.drop("count").hint("merge"), [key])
     upgraded = pad_seen_in(enriched).withColumn("schema_version", F.lit(SCHEMA_VERSION))
     others = [column for column in records.columns if column not in INVENTORY_COLUMNS]
-    return upgraded.select(*INVENTORY_COLUMNS, *others), measured["n_keys"]
+    return upgraded.select(*INVENTORY_COLUMNS, *others)
 
 
 def with_seen_in_counts(rows: DataFrame, key: str = "field_name") -> DataFrame:

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from fieldatlas.layout import INVENTORY_COLUMNS, INVENTORY_SCHEMA, RECORD_COLUMNS
+from fieldatlas.layout import INVENTORY_COLUMNS, INVENTORY_SCHEMA, RECORD_COLUMNS, SEEN_IN_COLUMNS
 from fieldatlas.operators.extraction import listed_documents
-from fieldatlas.operators.joins import with_keys_in
+from fieldatlas.operators.joins import ROWS_PER_SALT, with_keys_in
 from fieldatlas.operators.outcomes import REQUESTED_PAIR, failures_in, outcome_rows, records_in
-from fieldatlas.operators.seen_in import enrich_seen_in, pad_seen_in
+from fieldatlas.operators.seen_in import pad_seen_in, seen_in_summary, stamp_seen_in
 from fieldatlas.operators.validation import FAILURE_SCHEMA, is_valid
 from fieldatlas.sources.commits import CommitLog
 from fieldatlas.storage import materialize
 
-_TABLE_SCHEMA = StructType([*INVENTORY_SCHEMA, StructField("requested_explore", StringType())])
+# A row with a `count` is no record, but the seen-in summary of that many records of one name.
+_BOOKKEEPING = (StructField("requested_explore", StringType()), StructField("count", LongType()))
+_TABLE_SCHEMA = StructType([*INVENTORY_SCHEMA, *_BOOKKEEPING])
 
 
 class RefreshedInventory:
@@ -24,6 +26,9 @@ class RefreshedInventory:
     Seen-in can change on any row, so each merge commits a whole new version. Until then readers
     see the old one, and a stopped merge is simply run again. Each row remembers the explore name
     that was requested: a document that calls itself otherwise still replaces its own rows.
+
+    A name in n explores has an n-element list on n rows. A merge therefore stores each name's
+    seen-in values once, in the same commit as the records, and `read` puts them on the rows.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -32,8 +37,8 @@ class RefreshedInventory:
 
     def adopt(self, inventory: DataFrame) -> None:
         """Make an existing inventory, in either layout, the table's content."""
-        rows = pad_seen_in(inventory).withColumn("requested_explore", F.col("explore_name"))
-        self._table.replace_all(rows)
+        own = {"requested_explore": F.col("explore_name"), "count": F.lit(None).cast("long")}
+        self._table.replace_all(pad_seen_in(inventory).withColumns(own))
 
     def merge(
         self, listing: DataFrame, responses: DataFrame, extracted_at: str | None = None
@@ -45,11 +50,17 @@ class RefreshedInventory:
         kept = with_keys_in(self._table.read(), failed_pairs)
         columns = (*RECORD_COLUMNS, "requested_explore")
         merged = records_in(outcomes).select(*columns).union(kept.select(*columns))
+        summary = seen_in_summary(merged, count=F.count("*"))
         self._stale.replace_all(failures_in(outcomes))
-        self._table.replace_all(enrich_seen_in(merged))
+        self._table.replace_all(merged.unionByName(summary, allowMissingColumns=True))
 
     def read(self) -> DataFrame:
-        return self._table.read().select(*INVENTORY_COLUMNS)
+        """The inventory as last merged, in layout 1.1.0, or else as it was adopted."""
+        stored = self._table.read()
+        records = stored.where(F.isnull("count")).select(*INVENTORY_COLUMNS)
+        summary = stored.where(F.isnotnull("count")).select("field_name", "count", *SEEN_IN_COLUMNS)
+        most_rows = summary.agg(F.max("count")).first()[0]
+        return stamp_seen_in(records, summary, most_rows > ROWS_PER_SALT) if most_rows else records
 
     def stale(self) -> DataFrame:
         """The explores that the last merge could not refresh, with the reason."""

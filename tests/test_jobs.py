@@ -158,6 +158,20 @@ def test_a_merge_replaces_keeps_and_deletes_whole_explores(spark, listing, respo
     assert ("a", "down", 5, "fetch_error", "500 server error") in tuples_of(inventory.stale())
 
 
+def test_a_merge_stores_each_seen_in_list_once(spark, tmp_path):
+    names = [f"e{number:03}" for number in range(600)]
+    inventory = RefreshedInventory(spark, str(tmp_path))
+    inventory.adopt(frame(spark, "stored_fields", [stored("m", name, "v.id") for name in names]))
+    assert tuples_of(inventory.read(), "seen_in_explore_count") == [(0,)] * len(names)
+
+    listing = frame(spark, "model_listing", [model(0, "m", *names)])
+    inventory.merge(listing, frame(spark, "explore_docs", []), RUN_TIME)
+    lists = inventory.read().groupBy("seen_explores").count().collect()
+    assert lists == [([f"m::{name}" for name in names], len(names))]
+    files = spark.read.parquet(f"{tmp_path}/inventory/*")
+    assert files.selectExpr("explode(seen_explores)").count() == len(names)
+
+
 def test_fresh_output_passes_and_each_fault_is_found(spark, listing, responses, tmp_path):
     output, tampered = str(tmp_path / "fields"), str(tmp_path / "tampered")
     run_extraction(listing, responses, output, "csv")
