@@ -73,6 +73,7 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> bool:
         reading=LENIENT if options.lenient else STRICT,
         project_source=options.project_source,
         lists=not options.counts_only,
+        **_sink_options(options),
     )
     return _report(run)
 
@@ -91,6 +92,7 @@ def _harvest(spark: SparkSession, options: argparse.Namespace) -> bool:
             options.model,
             options.explore,
             project_source=options.project_source,
+            **_sink_options(options),
         )
     except UnsupportedSpec as refusal:
         print(refusal)
@@ -98,6 +100,10 @@ def _harvest(spark: SparkSession, options: argparse.Namespace) -> bool:
     return _report(run)
 
 
+def _sink_options(options: argparse.Namespace) -> dict[str, str]:
+    return {"compression": options.compression} if options.compression else {}
+
+
 def _report(run: Extraction) -> bool:
     print(f"{run.n_rows} rows of {run.n_definitions} definitions")
     print(f"{run.n_failed} of {run.n_pairs} explores failed")
@@ -218,6 +224,7 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("-m", "--model", help="only this model")
         job.add_argument("-e", "--explore", help="only explores of this name")
         job.add_argument("--project-source", choices=("explore", "field"), default=project_source)
+        job.add_argument("--compression", help="the output's codec; zstd suits large JSON Lines")
     harvest.add_argument("server", help="the server's name in api_specs")
     harvest.add_argument("lookup", type=pkgutil.resolve_name, help="module:function that asks it")
     harvest.add_argument("--concurrency", type=int, default=10)

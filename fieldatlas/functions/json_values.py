@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _BODY = "$[1]"
+_RENDERED = "rendered_as_json"
 
 _WRONG_CHARSET = (
     "This JVM's default charset is not UTF-8, so reading JSON would damage non-ASCII text."
@@ -82,6 +83,15 @@ def text_map(entries: Mapping[str, str]) -> Column:
     return F.from_json(F.lit(dumps(entries)), "map<string, string>")
 
 
+def rendered(name: str) -> Column:
+    """A column as JSON text, marked so that a writer can tell it from ordinary text."""
+    return F.to_json(name).alias(name, metadata={_RENDERED: True})
+
+
+def rendered_columns(rows: DataFrame) -> list[str]:
+    return [field.name for field in rows.schema if _RENDERED in field.metadata]
+
+
 def json_type(value: Column) -> Column:
     """One of string, boolean, null, array, object and number."""
     schema = F.schema_of_variant(value)

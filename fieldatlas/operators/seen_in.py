@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldatlas.functions.aggregates import or_zero, percentage, sorted_set
+from fieldatlas.functions.json_values import rendered, rendered_columns
 from fieldatlas.functions.names import pair_label
 from fieldatlas.functions.sketches import approx_distinct
 from fieldatlas.layout import (
@@ -16,6 +17,7 @@ from fieldatlas.layout import (
     PAIR,
     SCHEMA_VERSION,
     SEEN_IN_COLUMNS,
+    SEEN_IN_LISTS,
     Origin,
     attributes_from,
 )
@@ -23,6 +25,9 @@ from fieldatlas.operators.joins import ROWS_PER_SALT, lookup, salted_join
 from fieldatlas.operators.ranking import top
 from fieldatlas.storage import materialize_measured
 
+# A reader cannot split a compressed text file, so long lists are dealt evenly over all files.
+_ROWS_PER_TEXT_SHARE = 40
+
 
 def seen_in_summary(inventory: DataFrame, key: str = "field_name", **extra: Column) -> DataFrame:
     """One row per `key` with the five seen-in columns, after any `extra` aggregates.
@@ -77,11 +82,14 @@ def enrich_seen_in(records: DataFrame, key: str = "field_name", lists: bool = Tr
 
 
 def enrich_and_count(
-    records: DataFrame, key: str = "field_name", lists: bool = True
+    records: DataFrame, key: str = "field_name", lists: bool = True, may_render: bool = False
 ) -> tuple[DataFrame, int]:
     """`enrich_seen_in` and the number of distinct keys.
 
     The summary is stored once. It also tells which keys are hot and how many keys there are.
+
+    With `may_render`, both list columns are `rendered` if any key is hot. A list on its way to a
+    text file then becomes JSON once, and not again for each of its rows.
     """
     plain = records.drop(*SEEN_IN_COLUMNS)
     summarize = seen_in_summary if lists else seen_in_counts
@@ -92,6 +100,9 @@ def enrich_and_count(
         most_rows=or_zero(F.max("count")),
     )
     has_long_lists = lists and measured["most_rows"] > ROWS_PER_SALT
+    if has_long_lists and may_render:
+        others = [column for column in summary.columns if column not in SEEN_IN_LISTS]
+        summary = summary.select(*others, *map(rendered, SEEN_IN_LISTS))
     return stamp_seen_in(records, summary, has_long_lists, key), measured["n_keys"]
 
 
@@ -104,7 +115,9 @@ def stamp_seen_in(
     """
     plain = records.drop(*SEEN_IN_COLUMNS)
     if has_long_lists:
-        enriched = salted_join(plain, summary.drop("count"), key, counts=summary)
+        size = _ROWS_PER_TEXT_SHARE if rendered_columns(summary) else ROWS_PER_SALT
+        table = summary.drop("count")
+        enriched = salted_join(plain, table, key, rows_per_salt=size, counts=summary)
     else:
         enriched = lookup(plain, summary.drop("count").hint("merge"), [key])
     upgraded = pad_seen_in(enriched).withColumn("schema_version", F.lit(SCHEMA_VERSION))

@@ -5,6 +5,9 @@ from datetime import date
 # Fixed rather than read from the clock, so that a query gives the same rows every time.
 RUN_TIME = "2026-01-01T00:00:00.000000+00:00"
 
+# JSON Lines repeat a name's seen-in lists on each of its rows, which takes little room with zstd.
+JSONL_COMPRESSION = "zstd"
+
 PROJECT = "harbor"
 MODEL = "harbor_core"
 EXPLORE = "shipments"

@@ -14,7 +14,7 @@ from fieldatlas.operators.validation import OK
 from fieldatlas.plans.extract import run_acceptance, run_extraction
 from fieldatlas.plans.resume import ResumableExtraction
 from fieldatlas.plans.spec_first import extract_supported
-from fieldatlas.queries.defaults import EXPLORE, MODEL, RUN_TIME
+from fieldatlas.queries.defaults import EXPLORE, JSONL_COMPRESSION, MODEL, RUN_TIME
 from fieldatlas.queries.sql_parts import (
     DOCUMENTS,
     GRAIN,
@@ -39,7 +39,7 @@ _CONTEXT_COLUMNS = columns_from(Origin.DOCUMENT)
 
 def field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: every field of every listed explore, with seen-in, written as JSON Lines."""
-    return _extract_and_reload(spark, data_dir, Format.JSONL)
+    return _extract_and_reload(spark, data_dir, Format.JSONL, compression=JSONL_COMPRESSION)
 
 
 FIELD_INVENTORY_SQL = f"WITH {DOCUMENTS} {enriched('listed_records')}"
@@ -69,7 +69,9 @@ WITH {DOCUMENTS}, chosen AS (FROM listed_records WHERE requested_explore = '{EXP
 
 def extract_and_accept(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract, write, reload and compare, then accept or reject each model."""
-    return run_acceptance(*_inputs(spark, data_dir), scratch_path(spark, "inventory"), RUN_TIME)
+    output = scratch_path(spark, "inventory")
+    listing, responses = _inputs(spark, data_dir)
+    return run_acceptance(listing, responses, output, RUN_TIME, compression=JSONL_COMPRESSION)
 
 
 EXTRACT_AND_ACCEPT_SQL = f"""
@@ -229,11 +231,11 @@ def _documents(spark: SparkSession, data_dir: str, reading: Reading = STRICT) ->
 
 
 def _extract_and_reload(
-    spark: SparkSession, data_dir: str, format: Format, **filters: str
+    spark: SparkSession, data_dir: str, format: Format, **options: str
 ) -> DataFrame:
     output = scratch_path(spark, "inventory")
     listing, responses = _inputs(spark, data_dir)
-    run = run_extraction(listing, responses, output, format, extracted_at=RUN_TIME, **filters)
+    run = run_extraction(listing, responses, output, format, extracted_at=RUN_TIME, **options)
     if not run.written:
         return spark.createDataFrame([], INVENTORY_SCHEMA)
     return read_inventory(spark, output, format)

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import itertools
 import logging
+from collections.abc import Collection, Mapping
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fieldatlas.functions.json_values import rendered_columns
 from fieldatlas.layout import ATTRIBUTES, INVENTORY_SCHEMA, Kind
 from fieldatlas.operators.listing import filter_pairs
 from fieldatlas.sources.replacement import load_table, replacing
-from fieldatlas.storage import literal_glob
+from fieldatlas.storage import change_extension, literal_glob
 
 logger = logging.getLogger(__name__)
 
@@ -26,6 +29,12 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Spark reads zstd text as it is, but Hadoop's codec needs a native library to write it.
+_ZSTD_CODEC = "org.apache.parquet.hadoop.codec.ZstandardCodec"
+
+# The options that mean the same to Spark's text writer as to its JSON writer.
+_LINE_OPTIONS = frozenset({"compression", "lineSep", "maxRecordsPerFile"})
+
 _NULLABLE = frozenset(a.column for a in ATTRIBUTES if a.kind is Kind.OPTIONAL_TEXT)
 
 
@@ -63,6 +72,9 @@ def write_inventory(
     often a failed run than an empty server; JSON Lines and CSV are emptied. Pass `is_empty` if it
     is known, to save the check. `options` go to Spark's writer; for a table, `path` places it and
     `provider` chooses its data source.
+
+    JSON Lines also take `compression="zstd"`. Unlike gzip, it looks back far enough to find a long
+    seen-in list in the line before. Lists may come `rendered` if `takes_rendered_lists`.
     """
     format = Format.named(format)
     is_guarded = format in (Format.PARQUET, Format.TABLE)
@@ -77,13 +89,18 @@ def write_inventory(
         if format is Format.PARQUET:
             rows.write.options(**options).parquet(folder, "append")
         elif format is Format.JSONL:
-            rows.write.options(**options).json(folder, "append", ignoreNullFields=False)
+            _write_json_lines(rows, folder, **options)
         else:
             lists = {f.name: F.to_json(f.name) for f in rows.schema if _is_list(f)}
             rows.withColumns(lists).write.options(**_CSV_DIALECT | options).csv(folder, "append")
     return True
 
 
+def takes_rendered_lists(format: Format, options: Mapping[str, str]) -> bool:
+    """Whether `write_inventory` writes the same for a list that is `rendered` already."""
+    return format is Format.CSV or (format is Format.JSONL and options.keys() <= _LINE_OPTIONS)
+
+
 def read_inventory(
     spark: SparkSession,
     source: str,
@@ -121,6 +138,31 @@ def _is_list(field: T.StructField) -> bool:
     return isinstance(field.dataType, T.ArrayType)
 
 
+def _write_json_lines(rows: DataFrame, folder: str, **options: str) -> None:
+    if options.get("compression") == "zstd":
+        options["compression"] = _ZSTD_CODEC
+    rendered = rendered_columns(rows)
+    if not rendered:
+        rows.write.options(**options).json(folder, "append", ignoreNullFields=False)
+        return
+    rows.select(_json_line(rows, rendered)).write.options(**options).mode("append").text(folder)
+    change_extension(rows.sparkSession, folder, ".txt", ".json")
+
+
+def _json_line(rows: DataFrame, rendered: Collection[str]) -> Column:
+    """A row as one JSON object, into which its `rendered` columns are copied as they are."""
+    pieces = []
+    for is_rendered, names in itertools.groupby(rows.columns, lambda name: name in rendered):
+        if is_rendered:
+            for name in names:
+                pieces += [F.lit(","), F.lit(f'"{name}":'), F.coalesce(name, F.lit("null"))]
+        else:
+            # Cutting the braces off as bytes saves counting the characters between them.
+            whole = F.to_json(F.struct(*names), {"ignoreNullFields": "false"}).cast("binary")
+            pieces += [F.lit(","), F.substring(whole, 2, F.length(whole) - 2).cast("string")]
+    return F.concat(F.lit("{"), *pieces[1:], F.lit("}"))
+
+
 def _read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Take the cells as text, by the header's names, so that either layout can be read."""
 

@@ -54,6 +54,13 @@ def test_extract_then_verify(run, tmp_path, capsys):
     assert "3 rows of 2 definitions" in capsys.readouterr().out
 
 
+def test_compressed_output_can_be_verified(run, tmp_path):
+    inventory = ("--output", tmp_path / "fields")
+    assert run("extract", "--compression", "zstd", *inventory) == 0
+    assert {part.suffix for part in tmp_path.glob("fields/part-*")} == {".zstd"}
+    assert run("verify", "sales", "orders", *inventory) == 0
+
+
 def test_info_and_spec_check(run, tmp_path, capsys):
     assert run("info") == 0
     assert "1 models with 2 explores" in capsys.readouterr().out
