@@ -21,7 +21,13 @@ from fieldatlas.layout import (
     Origin,
     attributes_from,
 )
-from fieldatlas.operators.joins import ROWS_PER_SALT, lookup, salted_join
+from fieldatlas.operators.joins import (
+    ROWS_PER_SALT,
+    lookup,
+    salted_join,
+    with_keys_in,
+    without_keys_in,
+)
 from fieldatlas.operators.ranking import top
 from fieldatlas.storage import materialize_measured
 
@@ -114,10 +120,10 @@ def stamp_seen_in(
     With `has_long_lists`, the rows of frequent keys are dealt over several tasks.
     """
     plain = records.drop(*SEEN_IN_COLUMNS)
-    if has_long_lists:
-        size = _ROWS_PER_TEXT_SHARE if rendered_columns(summary) else ROWS_PER_SALT
-        table = summary.drop("count")
-        enriched = salted_join(plain, table, key, rows_per_salt=size, counts=summary)
+    if has_long_lists and rendered_columns(summary):
+        enriched = _join_frequent_apart(plain, summary, key)
+    elif has_long_lists:
+        enriched = salted_join(plain, summary.drop("count"), key, counts=summary)
     else:
         enriched = lookup(plain, summary.drop("count").hint("merge"), [key])
     upgraded = pad_seen_in(enriched).withColumn("schema_version", F.lit(SCHEMA_VERSION))
@@ -191,5 +197,20 @@ def field_name_conflicts(inventory: DataFrame) -> DataFrame:
     return variants.where(most > 1)
 
 
+def _join_frequent_apart(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Join frequent keys in tasks of their own, so that their long lines get files of their own."""
+    is_frequent = F.col("count") > ROWS_PER_SALT
+    frequent, rare = summary.where(is_frequent), summary.where(~is_frequent).hint("merge")
+    keys = frequent.select(key)
+    dealt = salted_join(
+        with_keys_in(rows, keys),
+        frequent.drop("count"),
+        key,
+        rows_per_salt=_ROWS_PER_TEXT_SHARE,
+        counts=frequent,
+    )
+    return dealt.unionByName(lookup(without_keys_in(rows, keys), rare.drop("count"), [key]))
+
+
 def _total_usage() -> Column:
     return F.sum("times_used").alias("total_times_used")

@@ -238,4 +238,4 @@ def _extract_and_reload(
     run = run_extraction(listing, responses, output, format, extracted_at=RUN_TIME, **options)
     if not run.written:
         return spark.createDataFrame([], INVENTORY_SCHEMA)
-    return read_inventory(spark, output, format)
+    return read_inventory(spark, output, format, long_lists=run.has_long_lists)

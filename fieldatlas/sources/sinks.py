@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from fieldatlas.functions.json_values import rendered_columns
 from fieldatlas.layout import ATTRIBUTES, INVENTORY_SCHEMA, Kind
 from fieldatlas.operators.listing import filter_pairs
+from fieldatlas.sources.long_lines import read_long_lines
 from fieldatlas.sources.replacement import load_table, replacing
 from fieldatlas.storage import change_extension, literal_glob
 
@@ -108,11 +109,15 @@ def read_inventory(
     schema: T.StructType = INVENTORY_SCHEMA,
     model: str | None = None,
     explore: str | None = None,
+    long_lists: bool = False,
 ) -> DataFrame:
     """Read what `write_inventory` wrote, optionally for one model or explore name.
 
     A damaged row fails the read; `operators.exports` salvages damaged JSON Lines. CSV has one empty
     cell for null and "", which comes back as null in nullable columns and as "" in the others.
+
+    `long_lists` is for the JSON Lines of a run that `has_long_lists`. It gives the same rows, but
+    scans the files straight away in order to parse each long list only once.
     """
     format = Format.named(format)
     reader = spark.read.schema(schema)
@@ -120,6 +125,8 @@ def read_inventory(
         rows = spark.table(source).to(schema)
     elif format is Format.PARQUET:
         rows = reader.parquet(literal_glob(source))
+    elif format is Format.JSONL and long_lists:
+        rows = read_long_lines(spark, literal_glob(source), schema)
     elif format is Format.JSONL:
         rows = reader.json(literal_glob(source), mode="FAILFAST")
     else:

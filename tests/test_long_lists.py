@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from fieldatlas.layout import INVENTORY_COLUMNS
 from fieldatlas.operators.joins import ROWS_PER_SALT
 from fieldatlas.operators.seen_in import enrich_seen_in
 from fieldatlas.plans import extract
@@ -13,6 +14,7 @@ from fieldatlas.sources.sinks import read_inventory, write_inventory
 from fieldatlas.storage import folder_size
 from tests.builders import document, field, frame, model, response
 from tests.comparing import assert_same_rows, rows_of
+from tests.measuring import bytes_shuffled
 
 N_EXPLORES = 2 * ROWS_PER_SALT
 AWKWARD = '{é📦\\\n\x00,"seen_models":[]}'
@@ -78,6 +80,56 @@ def test_lists_that_are_rendered_once_give_the_same_lines(
     assert lines("once") == lines("each")
 
 
+def test_long_lines_are_scanned_once_and_share_their_lists(spark, catalog, tmp_path):
+    output = tmp_path / "out [1]"
+    run = run_extraction(*catalog, str(output))
+    before = bytes_shuffled(spark)
+    reloaded = read_inventory(spark, str(output), long_lists=run.has_long_lists)
+    assert bytes_shuffled(spark) - before < folder_size(spark, str(output)) / 20
+
+    # Deliberate damage, made up for the test: a second scan of these files would fail on it.
+    long_files = [part for part in output.glob("part-*") if b'"v.id"' in part.read_bytes()]
+    assert long_files
+    for part in long_files:
+        part.write_bytes(b"{" * part.stat().st_size)
+    assert_same_rows(rows_of(reloaded), rows_of(enrich_seen_in(run.records)))
+
+
+def _line(without=None, **values):
+    row = {name: values.get(name) for name in INVENTORY_COLUMNS if name != without}
+    return json.dumps(row, separators=(",", ":"), ensure_ascii=False)
+
+
+def test_shared_lists_give_the_rows_of_the_plain_reader(spark, tmp_path):
+    decoy = f'{AWKWARD},"explore_label":'
+    many = [f"{decoy}{n}" for n in range(1000)]
+    long = _line(field_name="v.id", label=decoy, seen_explores=many, explore_label=decoy)
+    mixed = [
+        long,
+        _line(field_name="v.id", seen_explores=many[1:]),
+        _line(seen_models=[None, *many], seen_explores=[]),
+        _line(without="seen_models", seen_explores=many),
+        _line(without="explore_label", seen_explores=many),
+        _line(description="".join(many)),
+        " \t",
+        "{}",
+    ]
+    for name, lines in {"short": [_line()] * 2, "long": [long] * 2, "mixed é": mixed}.items():
+        (tmp_path / f"{name}.json").write_text("\n".join(lines), encoding="utf-8")
+        shared = rows_of(read_inventory(spark, str(tmp_path), long_lists=True))
+        assert_same_rows(shared, rows_of(read_inventory(spark, str(tmp_path))))
+    assert len(shared) == 11
+
+
+@pytest.mark.parametrize("lost", ['"label":', '"m.e7"', "}"])
+def test_a_damaged_long_line_fails_the_read(spark, tmp_path, lost):
+    # The line is deliberately corrupted, and made up for the test.
+    line = _line(seen_explores=[f"m.e{n}" for n in range(5000)]).replace(lost, "")
+    (tmp_path / "part.json").write_text(line)
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        rows_of(read_inventory(spark, str(tmp_path), long_lists=True))
+
+
 def test_parsing_is_not_merged_into_a_few_long_tasks(spark, settings, tmp_path):
     size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     settings({size: "64m", "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"})
